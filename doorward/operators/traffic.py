@@ -1,0 +1,276 @@
+"""All kinds of request replayed together, each seeing the effects of every earlier one.
+
+Captured calls cannot know a token or an id that the replay hands out. Influence therefore runs one way,
+and each stage is a set of joins against the stages before it:
+
+1. Logouts, updates and deletions depend only on each other (`doorward.operators.replay`).
+2. Sign-ups depend on deletions, which free emails.
+3. Logins depend on both.
+4. Reads depend on everything and change nothing.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from doorward.functions.arrays import or_empty, sorted_set
+from doorward.functions.outcomes import with_outcome
+from doorward.functions.secrets import PasswordScheme
+from doorward.operators.authorization import endpoint_permission, refusal_or, token_refusal
+from doorward.operators.deletions import deletion_changes
+from doorward.operators.grants import accounts, permission_details
+from doorward.operators.logins import (
+    accounts_by_email,
+    audit_rows,
+    issue_sessions,
+    judge_logins,
+    logged_events,
+    revoke_sessions,
+)
+from doorward.operators.paging import USERS_PER_PART, page_info
+from doorward.operators.registration import decide_registrations, registration_changes
+from doorward.operators.replay import (
+    CHANGING_ENDPOINTS,
+    HANDLING_ORDER,
+    with_account_state,
+    with_presumed_caller,
+    with_standing,
+)
+from doorward.operators.reports import HISTORY_DEPTH, login_histories, user_profiles
+from doorward.operators.responses import user_object
+from doorward.operators.updates import EDITABLE, update_changes
+from doorward.plans.groups import union_all
+from doorward.plans.joins import lookup
+from doorward.plans.lineage import materialize
+from doorward.plans.ordered import number_rows, with_preceding
+from doorward.sources.documents import JSON_OPTIONS
+from doorward.tables import Changes, Tables
+
+READING_ENDPOINTS = ("profile", "logs", "list_users", "get_user", "user_permissions")
+_FAN_OUT = 32
+
+
+def last_id_clear_of_calls(tables: Tables) -> int:
+    """A last user id after which the batch's sign-ups get no id that one of its calls already names."""
+    last_id, needed = tables.last_id("users"), tables.registrations.count()
+    while True:
+        in_the_way = tables.api_calls.where(F.col("target_id").between(last_id + 1, last_id + needed))
+        if (highest := in_the_way.agg(F.max("target_id")).first()[0]) is None:
+            return last_id
+        last_id = highest
+
+
+def replay_signups(tables: Tables, edits: DataFrame, scheme: PasswordScheme) -> DataFrame:
+    """Answer sign-ups given the replayed `edits`: the email of a deleted account is free from then on."""
+    deletions = edits.where("outcome = 'deleted'").select("user_id", F.struct(*HANDLING_ORDER).alias("deleted"))
+    held_emails = (
+        accounts(tables, "email")
+        .join(deletions, "user_id", "left")
+        .groupBy("email")
+        .agg(F.expr("IF(every(deleted IS NOT NULL), max(deleted), NULL) AS released"))
+    )
+    return decide_registrations(tables, tables.registrations, scheme, held_emails)
+
+
+def replay_logins(tables: Tables, edits: DataFrame, signups: DataFrame, schemes: Sequence[PasswordScheme]) -> DataFrame:
+    """Answer login attempts against whichever account had the email at that moment, as it then stood."""
+    attempts = tables.login_attempts.distinct()
+    stored = lookup(attempts, accounts_by_email(tables, "active", "password_hash"), ["email"])
+    # The as-of join passes through a scratch table, so the passwords stay out of it.
+    states = with_account_state(
+        stored.select("user_id", *HANDLING_ORDER).dropna(), edits.where("status = 200"), "user_id"
+    ).select("request_id", "edit", "gone")
+    created = signups.where("outcome = 'created'").selectExpr(
+        "email", "struct(ts, request_id) AS since", "struct(user_id, true AS active, password_hash) AS created"
+    )
+    account = """CASE
+        WHEN NOT gone THEN struct(user_id, IF(edit IS NULL, active, edit.active) AS active, password_hash)
+        WHEN since < struct(ts, request_id) THEN created END"""
+    matched = lookup(stored, created, ["email"]).join(states, "request_id", "left").withColumn("account", F.expr(account))
+    return judge_logins(matched.select(*attempts.columns, "account.*"), schemes)
+
+
+@dataclass(frozen=True)
+class Replay:
+    """The saved outcomes of the requests that write, from which the rest of a replay follows."""
+
+    tables: Tables
+    edits: DataFrame
+    signups: DataFrame
+    logins: DataFrame
+
+    def final_tables(self) -> Tables:
+        """The stored tables after the last request."""
+        tables = self.tables
+        traffic = Changes(
+            replaced={"sessions": revoke_sessions(tables.sessions, self.edits)},
+            appended={"sessions": issue_sessions(self._events, tables.last_id("sessions")), "login_logs": self._log_rows},
+        )
+        tables = tables.apply(traffic)
+        tables = tables.apply(update_changes(tables, self.edits))
+        tables = tables.apply(registration_changes(tables, self.signups))
+        return tables.apply(deletion_changes(tables, self.edits))
+
+    def responses(self) -> DataFrame:
+        """Every request's outcome, status, caller and, where it has one, JSON `response`.
+
+        Pages and histories list ids. A page of more than `USERS_PER_PART` users continues in further `part`s.
+        """
+        reads = materialize(self._screen_reads())
+        unguarded = self.tables.api_calls.where(
+            ~F.coalesce("endpoint", F.lit("")).isin(*CHANGING_ENDPOINTS, *READING_ENDPOINTS)
+        )
+        answers = [
+            *self._write_responses(),
+            _answer(reads.where("endpoint = 'access'"), "allowed"),
+            _answer(unguarded.select("request_id", "ts", "endpoint", F.lit(None).alias("refusal")).distinct(), "ok"),
+            *self._account_responses(reads),
+            self._history_responses(reads.where("endpoint = 'logs'")),
+            self._page_responses(reads.where("endpoint = 'list_users'")),
+        ]
+        shown = ["endpoint", "request_id", "part", "ts", "outcome", "status", "caller_id", "response"]
+        stacked = union_all(rows.select(*(column for column in shown if column in rows.columns)) for rows in answers)
+        return stacked.select(*shown).fillna({"part": 0})
+
+    @cached_property
+    def _effects(self) -> DataFrame:
+        return self.edits.where("status = 200")
+
+    @cached_property
+    def _events(self) -> DataFrame:
+        logouts = self.edits.where("outcome = 'logged_out'").select("request_id", "ts", "outcome", "user_id")
+        return logged_events(union_all([self.logins, lookup(logouts, accounts(self.tables, "email"), ["user_id"])]))
+
+    @cached_property
+    def _log_rows(self) -> DataFrame:
+        return audit_rows(self._events, self.tables.last_id("login_logs"))
+
+    def _write_responses(self) -> list[DataFrame]:
+        created = _response("user_id", "email", "last_name", "first_name", "created_at")
+        edited = F.when(F.col("outcome") == "updated", _response("user_id", *EDITABLE, "updated_at"))
+        return [
+            self.signups.withColumns({"endpoint": F.lit("register"), "response": created}),
+            self.logins.withColumns(
+                {
+                    "endpoint": F.lit("login"),
+                    "caller_id": F.expr("IF(status = 200, user_id, NULL)"),
+                    "response": _response("user_id", "token", "expires_at"),
+                }
+            ),
+            self.edits.withColumn("response", edited.otherwise(_response("user_id"))),
+        ]
+
+    def _screen_reads(self) -> DataFrame:
+        calls = self.tables.api_calls.where(F.col("endpoint").isin(*READING_ENDPOINTS)).drop(*EDITABLE)
+        reads = union_all(
+            [calls.withColumns(endpoint_permission()), self.tables.access_requests.withColumn("endpoint", F.lit("access"))]
+        )
+        judged = with_standing(with_presumed_caller(self.tables, reads.distinct()), self._effects)
+        refusal = (
+            token_refusal(F.col("authenticated"))
+            .when(F.expr("resource IS NOT NULL AND NOT granted"), "forbidden")
+            .when(F.expr("endpoint IN ('get_user', 'user_permissions') AND target_id IS NULL"), "invalid")
+        )
+        caller_id = F.expr("IF(authenticated, caller_id, NULL) AS caller_id")
+        return judged.select(
+            "request_id", "ts", "endpoint", "target_id", "page_text", "limit_text", caller_id, refusal.alias("refusal")
+        )
+
+    def _account_responses(self, reads: DataFrame) -> list[DataFrame]:
+        asking = reads.where("endpoint IN ('profile', 'get_user', 'user_permissions')")
+        subject = F.expr("IF(endpoint = 'profile', caller_id, target_id)")
+        placed = with_account_state(asking.withColumn("user_id", subject), self._effects, "user_id")
+
+        current = {name: F.expr(f"IF(edit IS NULL, {name}, edit.{name})") for name in (*EDITABLE, "updated_at")}
+        profiles = lookup(
+            placed.where("endpoint <> 'user_permissions'"), user_profiles(self.tables, "updated_at"), ["user_id"]
+        )
+        found = F.expr("IF(gone OR roles IS NULL, 'not_found', 'ok')")
+        shown = F.when(F.col("endpoint") == "profile", _response(user_object())).otherwise(_response(user_object("updated_at")))
+
+        targets = reads.where("endpoint = 'user_permissions'").selectExpr("target_id AS user_id")
+        held = lookup(placed.where("endpoint = 'user_permissions'"), permission_details(self.tables, targets), ["user_id"])
+        still_held = _response("user_id", F.expr("IF(gone, array(), permissions) AS permissions"))
+        return [_answer(profiles.withColumns(current), found, shown), _answer(held, "ok", still_held)]
+
+    def _history_responses(self, calls: DataFrame) -> DataFrame:
+        """Merge each caller's newest stored log rows with the newest that the replay had added by then."""
+        asking = calls.where("refusal IS NULL").selectExpr("caller_id AS user_id", *HANDLING_ORDER)
+        timeline = with_preceding(
+            union_all([asking, self._log_rows.select("user_id", *HANDLING_ORDER, "id")]),
+            ["user_id"],
+            [*HANDLING_ORDER, "id"],
+            totals={"earlier": F.isnotnull("id").cast("int")},
+        )
+        wanted = timeline.where("id IS NULL AND earlier > 0").selectExpr(
+            "request_id", "user_id", f"explode(sequence(greatest(earlier - {HISTORY_DEPTH}, 0), earlier - 1)) AS earlier"
+        )
+        added = lookup(wanted, timeline.where("id IS NOT NULL").drop("request_id"), ["user_id", "earlier"], "inner")
+        newest = login_histories(self.tables.login_logs.select("user_id", "ts", "id"))
+        stored = lookup(asking.drop("ts"), newest, ["user_id"], "inner")
+        newest_first = F.sort_array(F.collect_list(F.struct(F.isnull("ts"), "ts", "id")), asc=False)
+        lists = union_all([added, stored]).groupBy("request_id").agg(F.slice(newest_first["id"], 1, HISTORY_DEPTH).alias("log_ids"))
+        return _answer(calls.join(lists, "request_id", "left"), "ok", _response(or_empty("log_ids")))
+
+    def _page_responses(self, calls: DataFrame) -> DataFrame:
+        created = self.signups.where("outcome = 'created'").select("user_id", *HANDLING_ORDER, F.lit(1).alias("step"))
+        deleted = self.edits.where("outcome = 'deleted'").select("user_id", *HANDLING_ORDER, F.lit(-1).alias("step"))
+        counted = with_preceding(
+            union_all([calls, created, deleted]), [], [*HANDLING_ORDER, "step"], totals={"growth": F.col("step")}
+        )
+        stored = self.tables.users.count()
+        pages = materialize(page_info(counted.where("step IS NULL").drop("user_id", "step"), F.col("growth") + stored))
+
+        # New ids rise with time, so accounts that do not exist yet always lie beyond the end of the list.
+        positions = number_rows(union_all([accounts(self.tables), created.select("user_id")]), ["user_id"], "position")
+        listed = _listed_positions(
+            pages.where("refusal IS NULL AND listed > 0"), deleted.join(positions, "user_id"), stored + created.count()
+        )
+        parts = (
+            lookup(listed, positions, ["position"], "inner")
+            .groupBy("request_id", F.expr(f"place div {USERS_PER_PART}").alias("part"))
+            .agg(sorted_set("user_id").alias("user_ids"))
+        )
+        outcome = F.expr("IF(pagination IS NULL, 'invalid', 'ok')")
+        return _answer(pages.join(parts, "request_id", "left"), outcome, _response("pagination", or_empty("user_ids")))
+
+
+def _listed_positions(pages: DataFrame, deletions: DataFrame, positions: int) -> DataFrame:
+    """`(request_id, place, position)` of the users on each page, given the deletions before its request.
+
+    All pages descend a tree of position ranges together. At each level a page counts the survivors in
+    the sub-ranges as of its own moment, and keeps those that overlap the ranks `low` to `high` it wants.
+    """
+    span = 1
+    while span < positions:
+        span *= _FAN_OUT
+    ranges = pages.selectExpr(*HANDLING_ORDER, "0L AS block", "skipped AS low", "skipped + listed AS high")
+    siblings = Window.partitionBy("request_id", "parent").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    while span > 1:
+        span //= _FAN_OUT
+        first = F.col("parent") * _FAN_OUT
+        children = ranges.withColumnRenamed("block", "parent").withColumn("block", F.explode(F.sequence(first, first + _FAN_OUT - 1)))
+        removals = deletions.selectExpr(*HANDLING_ORDER, f"position div {span} AS block", "step")
+        counted = with_preceding(
+            union_all([children, removals]), ["block"], [*HANDLING_ORDER, "step"], totals={"change": F.col("step")}
+        )
+        ranges = (
+            counted.where("step IS NULL")
+            .withColumn("survivors", F.col("change") + span)
+            .withColumn("ahead", F.zeroifnull(F.sum("survivors").over(siblings)))
+            .where("greatest(low, ahead) < least(high, ahead + survivors)")
+            .selectExpr(*HANDLING_ORDER, "block", "low - ahead AS low", "high - ahead AS high")
+        )
+    return ranges.selectExpr("request_id", "-low AS place", "block AS position")
+
+
+def _response(*fields: Column | str) -> Column:
+    """The fields as a JSON object, for a request that succeeded."""
+    return F.when(F.col("status") < 300, F.to_json(F.struct(*fields), JSON_OPTIONS))
+
+
+def _answer(reads: DataFrame, outcome: Column | str, response: Column | None = None) -> DataFrame:
+    return with_outcome(reads, refusal_or(outcome)).withColumn("response", F.lit(response).cast("string"))
