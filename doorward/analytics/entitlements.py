@@ -12,14 +12,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.analytics.usage import used_permissions
+from doorward.analytics.usage import permission_use
 from doorward.functions.arrays import or_empty, sorted_set
 from doorward.functions.log_events import is_login
 from doorward.functions.times import day_of, timestamp
 from doorward.operators.authorization import live_sessions
 from doorward.operators.grants import (
     accounts,
-    held_permissions,
+    permission_lists,
     permissions,
     role_grants,
     role_sets,
@@ -42,13 +42,9 @@ def access_review(tables: Tables, as_of: datetime, dormant_after: timedelta = DO
     An account is `privileged` if it may change or delete users, and `dormant` if it is active but
     was neither created nor logged into within `dormant_after`.
     """
-    rights = (
-        held_permissions(tables, accounts(tables))
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("permission_count"),
-            F.expr("any(resource = 'users' AND action IN ('write', 'delete'))").alias("privileged"),
-        )
+    over_users = F.expr("resource = 'users' AND action IN ('write', 'delete')").alias("over_users")
+    rights = permission_lists(tables, F.struct("permission_id", over_users)).selectExpr(
+        "user_id", "bigint(size(held)) AS permission_count", "array_contains(held.over_users, true) AS privileged"
     )
     past_login = is_login() & (F.col("ts") <= timestamp(as_of))
     logged = (
@@ -111,15 +107,12 @@ def permission_holders(tables: Tables, as_of: datetime) -> DataFrame:
 
 def unused_permissions(tables: Tables, requests: DataFrame) -> DataFrame:
     """For each active user with permissions: how many they hold and used, and which they never used."""
-    return (
-        used_permissions(tables, requests, how="left")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("held"),
-            F.count("last_used").alias("used"),
-            sorted_set(F.expr("IF(last_used IS NULL, permission, NULL)")).alias("unused"),
-            F.max("last_used").alias("last_used"),
-        )
+    return permission_use(tables, requests).selectExpr(
+        "user_id",
+        "bigint(size(held)) AS held",
+        "bigint(size(used)) AS used",
+        "sort_array(filter(held, p -> NOT array_contains(used.permission_id, p.permission_id)).permission) AS unused",
+        "array_max(used.last_used) AS last_used",
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from doorward.analytics.usage import asked_for
 from doorward.functions.arrays import sorted_set
-from doorward.plans.groups import count_by, last_per_key, union_all
+from doorward.plans.groups import count_by, last_per_key, spread, union_all
 from doorward.plans.joins import lookup
 from doorward.plans.lineage import materialize
 from doorward.plans.ordered import number_rows
@@ -103,7 +103,8 @@ def _prefix_pairs(probes: DataFrame, profiles: DataFrame, threshold: Fraction) -
     salted = rare_items(probes).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     most_shared = F.least("left", "peer_left")
     reachable = _at_least(most_shared, threshold, F.col("set_size") + F.col("peer.set_size") - most_shared)
-    return salted.join(index.hint("merge"), ["item", "salt"]).where(reachable & (F.col("peer.first") != F.col("first")))
+    pairs = spread(salted, "item", "salt").join(spread(index, "item", "salt").hint("merge"), ["item", "salt"])
+    return pairs.where(reachable & (F.col("peer.first") != F.col("first")))
 
 
 def _as_peer() -> Column:

@@ -2,18 +2,22 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorward.analytics.entitlements import role_catalog
-from doorward.analytics.usage import used_permissions
+from doorward.analytics.usage import permission_use
 from doorward.functions.arrays import sorted_set
 from doorward.operators.grants import permissions
-from doorward.plans.groups import count_by, first_per_key
+from doorward.plans.groups import count_by, spread
 from doorward.plans.joins import lookup
 from doorward.plans.lineage import materialize
+from doorward.sources.literals import literal_rows
 from doorward.tables import Tables
 
+# Dearer pairs than these wait for a later pass.
+_PAIRS_PER_PASS = 5000
+
 
 class MinedRoles(NamedTuple):
     """A proposed catalog, `(role, permissions)`, and its assignments, `(user_id, role, needed, surplus)`."""
@@ -24,7 +28,8 @@ class MinedRoles(NamedTuple):
 
 def user_needs(tables: Tables, requests: DataFrame) -> DataFrame:
     """`(user_id, needs)`: the sorted ids of the permissions that each active user needs, if any."""
-    return materialize(used_permissions(tables, requests).groupBy("user_id").agg(sorted_set("permission_id").alias("needs")))
+    needs = permission_use(tables, requests).selectExpr("user_id", "used.permission_id AS needs")
+    return materialize(needs).where("size(needs) > 0")
 
 
 def right_size_roles(tables: Tables, requests: DataFrame) -> DataFrame:
@@ -36,8 +41,7 @@ def right_size_roles(tables: Tables, requests: DataFrame) -> DataFrame:
     needs = user_needs(tables, requests)
     offers = role_catalog(tables).selectExpr("role_id", "role", "size(grants) AS size", "explode(grants) AS need")
     options = (
-        needs.select("needs")
-        .distinct()
+        spread(needs.select("needs").distinct(), "needs")
         .withColumn("need", F.explode("needs"))
         .join(offers, "need")
         .groupBy("needs", "role_id", "role", "size")
@@ -57,23 +61,20 @@ def mine_roles(tables: Tables, requests: DataFrame, target_roles: int = 32) -> M
     """Design a catalog of about `target_roles` roles that covers every need with little surplus.
 
     Each needed permission starts as a role of its own, and users get every role that holds a need of
-    theirs. Roles are then merged in pairs, first those that grant the least surplus per assignment saved.
-    Roles that nobody needs together are never merged, so more than `target_roles` may remain.
+    theirs. Roles are then merged in pairs, first those whose union hands out the fewest unneeded
+    permissions. Roles that nobody needs together are never merged, so more than `target_roles` may remain.
     """
     needs = user_needs(tables, requests)
     demand = materialize(count_by(needs, ["needs"], "users")).withColumn("permission_id", F.explode("needs"))
-    singles = demand.selectExpr("permission_id", "permission_id AS role_id").distinct()
-    grouping = materialize(singles)
-    role_count = grouping.count()
-    while role_count > target_roles:
-        # Merging a bounded share per pass lets a grown role compete for partners in the next.
-        merges = _best_merges(demand, grouping).limit(min(role_count - target_roles, role_count // 3 + 1))
-        merged = grouping.join(merges, "role_id", "left").selectExpr("permission_id", "coalesce(into, role_id) AS role_id")
-        grouping = materialize(merged)
-        left = grouping.where("permission_id = role_id").count()
-        if left == role_count:
-            break
-        role_count = left
+    grouping = materialize(demand.selectExpr("permission_id", "permission_id AS role_id", "1 AS size").distinct())
+    excess = grouping.count() - target_roles
+    while excess > 0 and (merges := _best_merges(demand, grouping)[:excess]):
+        moves = [(role, kept, size) for kept, absorbed, size in merges for role in (kept, absorbed)]
+        moved = grouping.join(literal_rows(needs.sparkSession, moves, "role_id bigint, kept bigint, grown int"), "role_id", "left")
+        grouping = materialize(
+            moved.selectExpr("permission_id", "coalesce(kept, role_id) AS role_id", "coalesce(grown, size) AS size")
+        )
+        excess -= len(merges)
 
     catalog = materialize(
         grouping.join(permissions(tables), "permission_id")
@@ -109,29 +110,31 @@ def _choose_next(cover: Column) -> Column:
     return F.coalesce(F.get(F.transform(best, take), 0), cover)
 
 
-def _best_merges(demand: DataFrame, grouping: DataFrame) -> DataFrame:
-    """`(role_id, into)` for the pairs of roles that are each other's cheapest partner, the cheapest first."""
-    role_sets = demand.join(grouping, "permission_id").groupBy("needs", "users").agg(sorted_set("role_id").alias("role_ids"))
-    together = materialize(
-        role_sets.groupBy("role_ids")
-        .agg(F.sum("users").alias("users"))
-        .withColumn("one", F.explode("role_ids"))
-        .withColumn("other", F.explode("role_ids"))
-        .groupBy("one", "other")
-        .agg(F.sum("users").alias("both"))
+def _best_merges(demand: DataFrame, grouping: DataFrame) -> list[tuple[int, int, int]]:
+    """Pairs of roles that are each other's cheapest partner, with their joint size, the cheapest first."""
+    role_sets = (
+        demand.join(grouping, "permission_id")
+        .groupBy("needs", "users")
+        .agg(F.collect_set(F.struct("role_id", "size")).alias("roles"))
     )
-    members = together.where("one = other").selectExpr("one AS role_id", "both AS users")
-    totals = members.join(count_by(grouping, ["role_id"], "size"), "role_id").select("role_id", F.struct("users", "size"))
-    priced = (
-        together.where("one <> other")
-        .join(totals.toDF("one", "a"), "one")
-        .join(totals.toDF("other", "b"), "other")
-        .selectExpr(
-            "one",
-            "(a.size * (b.users - both) + b.size * (a.users - both)) / both AS price",
-            "least(one, other) AS into",
-            "greatest(one, other) AS role_id",
-        )
+    together = (
+        role_sets.withColumn("a", F.explode("roles"))
+        .withColumn("b", F.explode("roles"))
+        .groupBy("a", "b")
+        .agg(F.sum("users").alias("shared"))
+    )
+    # A role shares the most members with itself, so that maximum is its number of members.
+    only_a, only_b = (F.max("shared").over(Window.partitionBy(role)) - F.col("shared") for role in "ab")
+    cheapest = (
+        together.withColumn("surplus", F.col("a.size") * only_b + F.col("b.size") * only_a)
+        .where("a.role_id < b.role_id")
+        .orderBy("surplus", "a", "b")
+        .take(_PAIRS_PER_PASS)
     )
-    proposals = count_by(first_per_key(priced, ["one"], ["price", "into", "role_id"]), ["price", "into", "role_id"], "votes")
-    return proposals.where("votes = 2").orderBy("price", "into").select("role_id", "into")
+    merges, has_cheaper_pair = [], set()
+    for pair in cheapest:
+        role_ids = (pair.a.role_id, pair.b.role_id)
+        if has_cheaper_pair.isdisjoint(role_ids):
+            merges.append((*role_ids, pair.a.size + pair.b.size))
+        has_cheaper_pair.update(role_ids)
+    return merges

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.operators.grants import active_accounts, held_permissions
+from doorward.functions.arrays import or_empty, sorted_set
+from doorward.operators.grants import active_accounts, permission_lists, permissions
 from doorward.plans.joins import lookup
 from doorward.tables import Tables
 
@@ -19,19 +20,28 @@ def asked_for(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     return with_token_owner(sessions, asks).select("user_id", "resource", "action").distinct()
 
 
-def used_permissions(tables: Tables, requests: DataFrame, how: str = "inner") -> DataFrame:
-    """The permissions that active users hold and asked for with a live session, and when they `last_used` each.
+def permission_use(tables: Tables, requests: DataFrame) -> DataFrame:
+    """For each active user with permissions, what they hold and what of it they asked for with a live session.
 
-    With `how="left"` the unused ones are there too, with a null `last_used`.
+    `held` lists `(permission_id, permission)` and `used` lists `(permission_id, last_used)`, both sorted.
     """
-    sessions = tables.sessions.where("active").groupBy("token", "user_id").agg(F.max("expires_at").alias("expires_at"))
-    asked = (
-        lookup(requests.select("token", "ts", "resource", "action").dropna(), sessions, ["token"], "inner")
+    sessions = tables.sessions.where(F.col("active") & (F.col("expires_at") > requests.select(F.min("ts")).scalar()))
+    lifetimes = sessions.groupBy("token", "user_id").agg(F.max("expires_at").alias("expires_at"))
+    latest = (
+        lookup(requests.select("token", "ts", "resource", "action").dropna(), lifetimes, ["token"], "inner")
         .where("expires_at > ts")
         .groupBy("user_id", "resource", "action")
         .agg(F.max("ts").alias("last_used"))
     )
-    held = held_permissions(tables, active_accounts(tables))
-    return held.join(asked, ["user_id", "resource", "action"], how).select(
-        "user_id", "permission_id", "permission", "last_used"
+    asked = (
+        lookup(latest, permissions(tables), ["resource", "action"], "inner")
+        .groupBy("user_id")
+        .agg(sorted_set(F.struct("permission_id", "last_used")).alias("asked"))
+    )
+    used = F.filter(or_empty("asked"), lambda ask: F.array_contains("held.permission_id", ask.permission_id))
+    return (
+        active_accounts(tables)
+        .join(permission_lists(tables, F.struct("permission_id", "permission")), "user_id")
+        .join(asked, "user_id", "left")
+        .select("user_id", "held", used.alias("used"))
     )

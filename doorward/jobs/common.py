@@ -8,7 +8,7 @@ from doorward.functions.secrets import SHA256
 from doorward.sources import files
 
 # The defaults describe the service's January 2024 export: when it was taken and how it hashes passwords.
-# The command line defaults to the current time and to scrypt instead.
+# The command line instead asks for the clock and hashes new passwords with scrypt.
 EXPORT_CLOCK = datetime(2024, 1, 30, 12)
 EXPORT_SCHEME = SHA256
 EXPORT_SCHEMES = (EXPORT_SCHEME,)

@@ -84,9 +84,11 @@ def run_access_reports(
     """
     folder = output_folder(spark, output_dir, "run_access_reports", source=source, clock=clock)
     tables = open_tables(spark, source)
+    # A user's permissions come out of one task, so ordering them takes no shuffle.
+    held = grants.effective_permissions(tables).sortWithinPartitions("user_id", "resource", "action")
     wanted = {
         "user_profiles": reports.user_profiles(tables),
-        "effective_permissions": sort_report(grants.effective_permissions(tables), ["user_id", "resource", "action"]),
+        "effective_permissions": held,
         "users_per_role": reports.users_per_role(tables),
         "users_with_all_roles": reports.users_with_all_roles(tables, STAFF_ROLES),
         "failed_logins_per_day": sort_report(reports.failed_logins_per_day(tables.login_logs, clock), ["-day"]),

@@ -6,7 +6,7 @@ broadcast hint: Spark broadcasts them while their measured size allows it.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorward.functions.arrays import or_empty, sorted_set
@@ -74,37 +74,37 @@ def user_role_pairs(tables: Tables, how: str = "left") -> DataFrame:
     return pairs.select("user_id", "email", "role", "assigned_at")
 
 
-def held_permissions(tables: Tables, users: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """One row per user in `users` and permission held, with the columns of both.
+def permission_lists(tables: Tables, entry: Column, only: DataFrame | None = None) -> DataFrame:
+    """`(user_id, held)`: the sorted distinct values of `entry` over the `permissions` that roles give a user.
 
-    Users are shuffled with just their role ids. The fan-out to permissions and the removal of those
-    held twice happen afterwards, inside the partition that the user is already in.
+    Memberships are shuffled as bare id pairs. Each role's list is attached afterwards, inside the
+    partition that the user is already in, so the fan-out to permissions never crosses the network.
     """
-    grants = role_grants(tables)
+    granted = tables.role_permissions.join(permissions(tables), "permission_id")
+    per_role = granted.groupBy("role_id").agg(F.collect_set(entry).alias("entries"))
+    links = lookup(memberships(tables, only), role_grants(tables).select("role_id"), ["role_id"], "left_semi")
     return (
-        users.join(role_sets(tables, grants, only), "user_id")
-        .withColumn("role_id", F.explode("role_ids"))
-        .join(grants, "role_id")
-        .select(*users.columns, "permission_id")
-        .distinct()
-        .join(permissions(tables), "permission_id")
+        lookup(links.select("user_id", "role_id").repartition("user_id"), per_role, ["role_id"])
+        .groupBy("user_id")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("entries")))).alias("held"))
     )
 
 
 def effective_permissions(tables: Tables, only: DataFrame | None = None) -> DataFrame:
     """Each permission of each user, or of those in `only.user_id`. Inactive users are included."""
-    held = held_permissions(tables, accounts(tables, "email"), only)
-    return held.select("user_id", "email", "permission", "resource", "action")
+    lists = permission_lists(tables, F.struct("permission_id", "permission", "resource", "action"), only)
+    held = accounts(tables, "email").join(lists, "user_id")
+    return held.select("user_id", "email", F.inline("held")).drop("permission_id")
 
 
 def with_permission_details(users: DataFrame, tables: Tables, only: DataFrame | None = None) -> DataFrame:
     """Add the list `permissions`, ordered by resource, action and name, to rows with distinct `user_id`s."""
+    lists = permission_lists(tables, F.struct("resource", "action", "permission", "description"), only)
     shown = F.transform(
-        sorted_set(F.struct("resource", "action", "permission", "description")),
-        lambda held: F.struct(held.permission.alias("name"), held.resource, held.action, held.description),
+        "held", lambda held: F.struct(held.permission.alias("name"), held.resource, held.action, held.description)
     )
-    lists = held_permissions(tables, accounts(tables), only).groupBy("user_id").agg(shown.alias("permissions"))
-    return users.join(lists, "user_id", "left").withColumn("permissions", or_empty("permissions"))
+    stored = lists.join(accounts(tables), "user_id", "left_semi").select("user_id", shown.alias("permissions"))
+    return users.join(stored, "user_id", "left").withColumn("permissions", or_empty("permissions"))
 
 
 def permission_details(tables: Tables, user_ids: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 They are SQL functions, so Spark inlines each call and runs it as a join, not as a lookup per row.
 """
 
-from doorward.operators.grants import active_accounts, held_permissions
+from pyspark.sql import functions as F
+
+from doorward.operators.grants import active_accounts, permission_lists
 from doorward.plans.joins import lookup
 from doorward.tables import Tables
 
@@ -27,7 +29,8 @@ RETURN EXISTS (
 
 def register_permission_check(tables: Tables) -> None:
     """Define `user_has_permission(user_id, resource, action)` over `tables`. A null argument gives false."""
-    held = held_permissions(tables, active_accounts(tables)).select("user_id", "resource", "action")
+    lists = active_accounts(tables).join(permission_lists(tables, F.struct("resource", "action")), "user_id")
+    held = lists.select("user_id", F.inline("held"))
     held.createOrReplaceTempView("doorward_usable_permissions")
     held.sparkSession.sql(_USER_HAS_PERMISSION)
 

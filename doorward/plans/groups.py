@@ -27,5 +27,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows over all shuffle partitions, by `key` or evenly, ahead of a step that is costly per row.
+
+    Left to itself Spark sizes tasks by bytes, which would pack such work into a few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def _ordered_row(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(*order, *(column for column in rows.columns if column not in (*key, *order)))

@@ -1,11 +1,13 @@
 """Joining many rows to the few that describe their key."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_SALTS_PER_TASK = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,3 +22,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     key_hash = F.hash(*(F.col(column).cast(table.schema[column].dataType.simpleString()) for column in on))
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], rows_per_task: int) -> DataFrame:
+    """A left `lookup` that deals distinct `rows` evenly over tasks, for a `table` with large values.
+
+    Adaptive execution goes by the bytes that enter a join. It would leave millions of short requests
+    for one long answer in a single task. Here a common key is salted, and its row in `table` is copied
+    once per salt. `rows` is read three times, so it should be materialized.
+    """
+    total = rows.count()
+    tasks = max(ceil(total / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    rows_per_salt = total // (tasks * _SALTS_PER_TASK) + 1
+    # Fewer than `tasks * _SALTS_PER_TASK` keys can be this common.
+    common = F.broadcast(
+        rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        salted = side.join(common, list(on), "left").select(*side.columns, salt.alias("_salt"))
+        return salted.repartition(tasks, *on, "_salt")
+
+    copies = dealt(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return dealt(rows, F.pmod(F.xxhash64(*rows.columns), salts)).join(copies, [*on, "_salt"], "left").drop("_salt")
