@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorward.functions.log_events import is_login, is_logout
-from doorward.functions.times import day_of, interval, seconds_between
+from doorward.functions.times import day_of, interval, seconds_between, week_of
 from doorward.operators.logins import SESSION_LIFETIME
 from doorward.plans.groups import count_by, union_all
 from doorward.plans.ordered import with_preceding
@@ -59,20 +59,24 @@ def reconcile_sessions_with_log(sessions: DataFrame, logs: DataFrame) -> DataFra
     """The `(user_id, ts)` at which the sessions created and the logins logged differ in number."""
     created = sessions.selectExpr("user_id", "created_at AS ts", "1 AS session").dropna()
     logged = dated_logins(logs).selectExpr("user_id", "ts", "1 AS login")
-    problem = "CASE WHEN login_count = 0 THEN 'no_login' WHEN session_count = 0 THEN 'no_session' ELSE 'count_differs' END"
+    problem = (
+        F.when(F.col("login_count") == 0, "no_login")
+        .when(F.col("session_count") == 0, "no_session")
+        .otherwise("count_differs")
+    )
     return (
         union_all([created, logged])
         .groupBy("user_id", "ts")
         .agg(F.count("session").alias("session_count"), F.count("login").alias("login_count"))
         .where("session_count <> login_count")
-        .withColumn("problem", F.expr(problem))
+        .withColumn("problem", problem)
     )
 
 
 def signup_retention(users: DataFrame, logs: DataFrame) -> DataFrame:
-    """Of the accounts created in each week, how many logged in in each week from then on. Weeks start on Monday."""
-    cohorts = users.select(F.col("id").alias("user_id"), F.trunc(day_of("created_at"), "week").alias("cohort_week")).dropna()
-    active_weeks = dated_logins(logs).select("user_id", F.trunc(day_of("ts"), "week").alias("week")).distinct()
+    """Of the accounts created in each week, how many logged in during that week and each later one."""
+    cohorts = users.select(F.col("id").alias("user_id"), week_of("created_at").alias("cohort_week")).dropna()
+    active_weeks = dated_logins(logs).select("user_id", week_of("ts").alias("week")).distinct()
     returns = active_weeks.join(cohorts, "user_id").where("week >= cohort_week")
     week_number = F.expr("int(datediff(week, cohort_week) div 7)").alias("week_number")
     return (

@@ -197,7 +197,7 @@ def frequent_role_bundles(tables: Tables, min_share: Fraction = Fraction(1, 200)
     threshold = max(min_users, ceil(total * min_share))
     held = with_role_names(accounts(tables), tables).where("size(roles) > 1").select("roles")
     baskets = materialize(held)
-    # FP-growth takes a fraction and rounds it up to a count; half a user less keeps that count exact.
+    # FP-growth takes a fraction and uses the ceiling of its count; half a user less keeps that count exact.
     miner = FPGrowth(itemsCol="roles", minSupport=(threshold - 0.5) / max(baskets.count(), threshold))
     bundles = miner.fit(baskets).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= threshold))
     return bundles.select(
@@ -222,5 +222,6 @@ def access_decision_rollup(decisions: DataFrame) -> DataFrame:
     return (
         union_all([levels, nothing])
         .groupBy("level", "day", "resource")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts), F.count_distinct("denied_user").alias("denied_users"))
+        .agg(*(F.sum(name).alias(name) for name in counts), F.count_distinct("denied_user").alias("denied_users"))
+        .fillna(0)
     )

@@ -1,6 +1,6 @@
 """Emails that differ from one another only by case or by a slip of the hand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorward.analytics.activity import dated_logins
@@ -31,18 +31,21 @@ def mistyped_emails(users: DataFrame, logs: DataFrame) -> DataFrame:
     when at most one character is deleted from each, so they are joined on hashes of such deletions.
     Unlike blocking on a domain or a prefix, this brings together only texts that are nearly equal.
     """
-    failures = logs.where(is_failure()).groupBy("attempted_email").agg(
-        F.count("*").alias("failures"), F.min("id").alias("text_id")
+    failures = (
+        logs.where(is_failure())
+        .groupBy("attempted_email")
+        .agg(F.count("*").alias("failures"), F.min("id").alias("text_id"))
     )
     known = users.selectExpr("id AS user_id", "email").withColumn("meant", fold_case(F.trim("email")))
     unknown = materialize(
         failures.join(users.selectExpr("email AS attempted_email").distinct(), "attempted_email", "left_anti")
         .withColumn("typed", fold_case(F.trim("attempted_email")))
-        .where(F.char_length("typed") <= known.select(F.max(F.char_length("meant")) + 1).scalar())
+        .where(_within_reach("typed", known, "meant"))
     )
     # Spellings that fold to one text are searched once, under the lowest id among them.
     typed = unknown.groupBy("typed").agg(F.min("text_id").alias("text_id"))
-    meant = known.groupBy("meant").agg(F.min("user_id").alias("meant_id"))
+    reachable = known.where(_within_reach("meant", unknown, "typed"))
+    meant = reachable.groupBy("meant").agg(F.min("user_id").alias("meant_id"))
     candidates = (
         _deletions(typed, "typed", "text_id")
         .join(_deletions(meant, "meant", "meant_id"), "deletion")
@@ -62,6 +65,11 @@ def mistyped_emails(users: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(column: str, others: DataFrame, their_column: str) -> Column:
+    """Whether a text is short enough to be one edit from any of the others. Junk can be very long."""
+    return F.char_length(column) <= others.select(F.max(F.char_length(their_column)) + 1).scalar()
+
+
 def _deletions(texts: DataFrame, column: str, id_column: str) -> DataFrame:
     """A hash of each text whole, and of the text less each one of its characters."""
     cuts = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.char_length(column))))

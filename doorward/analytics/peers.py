@@ -47,7 +47,8 @@ def similar_usage_peers(
         shared = F.size(F.array_intersect("items", "peer.items"))
         similarity = shared / (F.col("set_size") + F.col("peer.set_size") - shared)
         scored = pairs.select("first", similarity.alias("similarity"), F.col("peer.first").alias("peer_id"))
-        return last_per_key(scored.where(F.col("similarity") >= float(acceptable)), ["first"], ["similarity", "peer_id"])
+        good = scored.where(F.col("similarity") >= float(acceptable))
+        return last_per_key(good, ["first"], ["similarity", "peer_id"])
 
     twins = profiles.where("first <> last").withColumn("peer", _as_peer())
     quick = materialize(best_of(union_all([twins, _anchor_pairs(profiles)])))
@@ -93,13 +94,15 @@ def _prefix_pairs(probes: DataFrame, profiles: DataFrame, threshold: Fraction) -
     """
 
     def rare_items(sets: DataFrame) -> DataFrame:
-        placed = sets.selectExpr("*", "posexplode(items) AS (place, item)").withColumn("left", F.expr("size(items) - place"))
-        return placed.where(_at_least(F.col("left"), threshold, F.col("set_size")))
+        return (
+            sets.selectExpr("*", "posexplode(items) AS (place, item)")
+            .withColumn("left", F.expr("size(items) - place"))
+            .where(_at_least(F.col("left"), threshold, F.col("set_size")))
+        )
 
     # There are few distinct items, so each one's list is salted over many tasks.
-    index = rare_items(profiles).select(
-        "item", F.pmod(F.hash("first"), F.lit(_SALTS)).alias("salt"), F.col("left").alias("peer_left"), _as_peer().alias("peer")
-    )
+    salt = F.pmod(F.hash("first"), F.lit(_SALTS)).alias("salt")
+    index = rare_items(profiles).select("item", salt, F.col("left").alias("peer_left"), _as_peer().alias("peer"))
     salted = rare_items(probes).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     most_shared = F.least("left", "peer_left")
     reachable = _at_least(most_shared, threshold, F.col("set_size") + F.col("peer.set_size") - most_shared)

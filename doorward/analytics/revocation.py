@@ -19,6 +19,7 @@ BITS_PER_TOKEN = 14
 PROBES = 8
 # The size of the bitmaps that `bitmap_construct_agg` builds.
 _MAX_SHARD_BYTES = 4096
+_BYTES_PER_FILE = 64 * 2**20
 
 
 def build_filter(sessions: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def build_filter(sessions: DataFrame) -> DataFrame:
         set_bits.unionByName(every_shard, allowMissingColumns=True)
         .groupBy("shard")
         .agg(F.substring(F.bitmap_construct_agg("bit"), 1, shard_bytes).alias("bits"))
+        .repartition(ceil(size / _BYTES_PER_FILE), "shard")
     )
 
 

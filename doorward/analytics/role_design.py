@@ -69,11 +69,7 @@ def mine_roles(tables: Tables, requests: DataFrame, target_roles: int = 32) -> M
     grouping = materialize(demand.selectExpr("permission_id", "permission_id AS role_id", "1 AS size").distinct())
     excess = grouping.count() - target_roles
     while excess > 0 and (merges := _best_merges(demand, grouping)[:excess]):
-        moves = [(role, kept, size) for kept, absorbed, size in merges for role in (kept, absorbed)]
-        moved = grouping.join(literal_rows(needs.sparkSession, moves, "role_id bigint, kept bigint, grown int"), "role_id", "left")
-        grouping = materialize(
-            moved.selectExpr("permission_id", "coalesce(kept, role_id) AS role_id", "coalesce(grown, size) AS size")
-        )
+        grouping = materialize(_merged(grouping, merges))
         excess -= len(merges)
 
     catalog = materialize(
@@ -85,7 +81,8 @@ def mine_roles(tables: Tables, requests: DataFrame, target_roles: int = 32) -> M
     needed = needs.select("user_id", F.explode("needs").alias("permission_id")).join(grouping, "permission_id")
     assignments = lookup(count_by(needed, ["user_id", "role_id"], "needed"), catalog, ["role_id"], "inner")
     return MinedRoles(
-        catalog.drop("role_id"), assignments.selectExpr("user_id", "role", "needed", "size(permissions) - needed AS surplus")
+        catalog.drop("role_id"),
+        assignments.selectExpr("user_id", "role", "needed", "size(permissions) - needed AS surplus"),
     )
 
 
@@ -102,7 +99,8 @@ def _choose_next(cover: Column) -> Column:
             (option["size"] - F.size(option.covers)).cast("bigint").alias("surplus"),
         )
         return F.struct(
-            F.array_except(cover.open, option.covers).alias("open"), F.array_append(cover.chosen, choice).alias("chosen")
+            F.array_except(cover.open, option.covers).alias("open"),
+            F.array_append(cover.chosen, choice).alias("chosen"),
         )
 
     useful = F.filter("options", lambda option: F.arrays_overlap(option.covers, cover.open))
@@ -110,6 +108,14 @@ def _choose_next(cover: Column) -> Column:
     return F.coalesce(F.get(F.transform(best, take), 0), cover)
 
 
+def _merged(grouping: DataFrame, merges: list[tuple[int, int, int]]) -> DataFrame:
+    moves = [(role_id, kept, size) for kept, absorbed, size in merges for role_id in (kept, absorbed)]
+    moved = literal_rows(grouping.sparkSession, moves, "role_id bigint, kept bigint, grown int")
+    return grouping.join(moved, "role_id", "left").selectExpr(
+        "permission_id", "coalesce(kept, role_id) AS role_id", "coalesce(grown, size) AS size"
+    )
+
+
 def _best_merges(demand: DataFrame, grouping: DataFrame) -> list[tuple[int, int, int]]:
     """Pairs of roles that are each other's cheapest partner, with their joint size, the cheapest first."""
     role_sets = (

@@ -22,7 +22,8 @@ def daily_source_sketches(logs: DataFrame, precision: int = HLL_PRECISION) -> Da
         F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), precision).alias(name)
         for name, column in _SKETCHED.items()
     ]
-    return logs.where("ts IS NOT NULL").groupBy(day_of("ts").alias("day")).agg(F.count("*").alias("row_count"), *sketches)
+    by_day = logs.where("ts IS NOT NULL").groupBy(day_of("ts").alias("day"))
+    return by_day.agg(F.count("*").alias("row_count"), *sketches)
 
 
 def distinct_sources_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
@@ -38,8 +39,8 @@ def trailing_distinct_sources(sketches: DataFrame, days: int = 7) -> DataFrame:
         .groupBy(F.date_add("day", F.col("age")).alias("day"))
         .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_{days}d") for name in _SKETCHED))
     )
-    daily = sketches.select("day", "row_count", *(F.hll_sketch_estimate(name).alias(f"{name}_1d") for name in _SKETCHED))
-    return daily.join(trailing, "day")
+    daily = [F.hll_sketch_estimate(name).alias(f"{name}_1d") for name in _SKETCHED]
+    return sketches.select("day", "row_count", *daily).join(trailing, "day")
 
 
 def token_age_quantiles(sessions: DataFrame, requests: DataFrame, rank_error: float = 0.0005) -> DataFrame:

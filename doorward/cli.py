@@ -80,8 +80,6 @@ def _option(parameter: inspect.Parameter) -> dict:
     default = parameter.default
     if parameter.name in special:
         return {"default": default, **special[parameter.name]}
-    if isinstance(default, bool):
-        return {"action": "store_true"}
     shape = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
     return {"default": default, "help": "default: %(default)s", **shape}
 

@@ -51,6 +51,11 @@ def day_of(column: str) -> Column:
     return F.col(column).cast("date")
 
 
+def week_of(column: str) -> Column:
+    """The Monday of a timestamp's week."""
+    return F.trunc(day_of(column), "week")
+
+
 def to_instant(moment: Column) -> Column:
     """A zoneless timestamp read as UTC. Watermarks accept only such instants."""
     return F.timestamp_micros(_epoch_micros(moment))

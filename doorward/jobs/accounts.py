@@ -15,21 +15,18 @@ from doorward.operators.reports import public_users
 from doorward.operators.rows import detach
 from doorward.plans.groups import count_by
 from doorward.plans.joins import lookup
-from doorward.sources.documents import read_requests
 from doorward.sources.parquet import save_step, save_table
 from doorward.sources.snapshots import Committed, Snapshot, Source, open_tables
 
 
-def decode_request_bodies(
-    spark: SparkSession, source: Source, output_dir: str | None = None, json_lines: bool = False
-) -> DataFrame:
+def decode_request_bodies(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Turn raw sign-up bodies into typed columns, and set the ids of unreadable ones aside in `quarantine/`.
 
-    With `json_lines`, `source` is a folder of JSON files of the requests. Passwords are never shown.
+    The requests are in `registrations.parquet` or a folder `registrations.json`. No password is written.
     """
     folder = output_folder(spark, output_dir, "decode_request_bodies", source=source)
-    requests = read_requests(spark, source, "registrations") if json_lines else open_tables(spark, source).registrations
-    typed = registration.decode_bodies(requests).withColumn("has_password", ~is_missing("password")).drop("password")
+    bodies = registration.decode_bodies(open_tables(spark, source).registrations)
+    typed = bodies.withColumn("has_password", ~is_missing("password")).drop("password")
     decoded = save_table(typed, f"{folder}/decoded")
     save_table(decoded.where("NOT readable").select("request_id", "ts"), f"{folder}/quarantine")
     return decoded

@@ -43,6 +43,6 @@ def approx_distinct_sources(spark: SparkSession, source: Source, output_dir: str
 
 
 def approx_token_age_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """How old tokens are when they are used, per resource, to judge whether sessions could be shorter."""
+    """How old tokens are when they are used, per resource, to see whether sessions could be shorter."""
     tables = open_tables(spark, source)
     return sketches.token_age_quantiles(tables.sessions, tables.access_requests)

@@ -61,7 +61,9 @@ def right_size_roles(spark: SparkSession, source: Source) -> DataFrame:
     return role_design.right_size_roles(tables, tables.access_requests)
 
 
-def mine_new_roles(spark: SparkSession, source: Source, output_dir: str | None = None, target_roles: int = 32) -> DataFrame:
+def mine_new_roles(
+    spark: SparkSession, source: Source, output_dir: str | None = None, target_roles: int = 32
+) -> DataFrame:
     """Design a small role catalog that covers all observed use, written to `catalog/` and `assignments/`.
 
     Returns one row per proposed assignment: the role's permissions, and how many are `needed` and `surplus`.

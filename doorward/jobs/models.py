@@ -58,7 +58,8 @@ def forecast_login_load(
     spark: SparkSession, source: Source, clock: datetime = EXPORT_CLOCK, held_out_days: int = 7
 ) -> DataFrame:
     """Forecast logins per hour for the week from the start of the held-out days, to plan capacity."""
-    return load_forecast.forecast_login_load(open_tables(spark, source).login_logs, midnight_before(clock, held_out_days))
+    start = midnight_before(clock, held_out_days)
+    return load_forecast.forecast_login_load(open_tables(spark, source).login_logs, start)
 
 
 def score_unusual_logins(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,15 +6,16 @@ obviously right rather than fast, and the tests hold the Spark jobs to them.
 
 from importlib.resources import files
 
-_SHARED = "shared_terms.sql"
+_SHARED = "shared_terms"
 
 
-def statements() -> dict[str, str]:
-    """A self-contained statement for each job that has one, by job name."""
-    folder = files(__name__)
-    shared = folder.joinpath(_SHARED).read_text("utf-8")
-    return {
-        path.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{path.read_text('utf-8')})"
-        for path in sorted(folder.iterdir(), key=str)
-        if path.name.endswith(".sql") and path.name != _SHARED
-    }
+def statement(name: str) -> str:
+    """The self-contained statement of one job."""
+    shared, own = (files(__name__).joinpath(f"{stem}.sql").read_text("utf-8") for stem in (_SHARED, name))
+    return f"{shared}SELECT * FROM (\n{own})"
+
+
+def names() -> list[str]:
+    """The jobs that have a statement."""
+    stems = {path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql")}
+    return sorted(stems - {_SHARED})

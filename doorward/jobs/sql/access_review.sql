@@ -10,7 +10,8 @@ WITH facts AS (
             WHERE user_id = u.id AND s.active AND expires_at > TIMESTAMP '2024-01-30 12:00:00'
         ) AS live_sessions,
         (
-            SELECT count(*) FROM login_logs WHERE user_id = u.id AND NOT success AND ts >= TIMESTAMP '2024-01-23 00:00:00'
+            SELECT count(*) FROM login_logs
+            WHERE user_id = u.id AND NOT success AND ts >= TIMESTAMP '2024-01-23 00:00:00'
         ) AS recent_failures
     FROM users u
 )

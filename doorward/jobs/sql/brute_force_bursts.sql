@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY attempted_email ORDER BY ts, id) + INTERVAL 5 MINUTE, true) AS opens
+    SELECT *,
+        coalesce(ts > lag(ts) OVER (PARTITION BY attempted_email ORDER BY ts, id) + INTERVAL 5 MINUTE, true) AS opens
     FROM login_logs WHERE NOT success AND ts IS NOT NULL
 )
 SELECT attempted_email, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS failures,

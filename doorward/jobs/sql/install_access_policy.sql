@@ -7,7 +7,9 @@ WITH all_roles AS (
     SELECT id, name, resource, action FROM permissions
     UNION ALL
     SELECT NULL, s.action || '_' || s.resource, s.resource, s.action
-    FROM (SELECT resource, unnest(['read', 'write', 'delete']) AS action FROM (VALUES ('users'), ('posts')) r(resource)) s
+    FROM (
+        SELECT resource, unnest(['read', 'write', 'delete']) AS action FROM (VALUES ('users'), ('posts')) r(resource)
+    ) s
     WHERE NOT EXISTS (
         SELECT 1 FROM permissions p
         WHERE p.name = s.action || '_' || s.resource OR (p.resource = s.resource AND p.action = s.action)

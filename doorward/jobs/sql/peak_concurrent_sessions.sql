@@ -5,5 +5,6 @@ WITH starts AS (
     WHERE a.expires_at > a.created_at
     GROUP BY a.id, a.user_id, a.created_at
 )
-SELECT user_id, count(*) AS session_count, max(open) AS peak, first(created_at ORDER BY open DESC, created_at) AS peak_at
+SELECT user_id, count(*) AS session_count, max(open) AS peak,
+    first(created_at ORDER BY open DESC, created_at) AS peak_at
 FROM starts GROUP BY user_id

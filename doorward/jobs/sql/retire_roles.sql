@@ -7,5 +7,6 @@ WITH links AS (
     SELECT user_id, permission_id, name FROM links JOIN grants USING (role_id) WHERE NOT retired
 )
 SELECT user_id, count(*) FILTER (retired) AS roles_removed, count(*) FILTER (NOT retired) AS roles_left,
-    coalesce((SELECT list_sort(list(DISTINCT name)) FROM lost WHERE lost.user_id = links.user_id), []) AS permissions_lost
+    coalesce((SELECT list_sort(list(DISTINCT name)) FROM lost WHERE lost.user_id = links.user_id), [])
+        AS permissions_lost
 FROM links GROUP BY user_id HAVING bool_or(retired)

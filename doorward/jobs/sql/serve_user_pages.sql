@@ -6,7 +6,8 @@ WITH written AS (
 ), numbers AS (
     SELECT request_id,
         CASE WHEN regexp_full_match(page_digits, '[+-]?0*') THEN 1 ELSE try_cast(page_digits AS BIGINT) END AS page,
-        CASE WHEN regexp_full_match(size_digits, '[+-]?0*') THEN 10 ELSE try_cast(size_digits AS BIGINT) END AS page_size,
+        CASE WHEN regexp_full_match(size_digits, '[+-]?0*') THEN 10 ELSE try_cast(size_digits AS BIGINT) END
+            AS page_size,
         (page::HUGEINT - 1) * page_size AS skipped,
         coalesce(refusal, CASE
             WHEN page > 0 AND page_size > 0 AND skipped <= 9223372036854775807 THEN 'ok' ELSE 'invalid'

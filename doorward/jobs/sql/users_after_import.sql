@@ -1,6 +1,7 @@
 WITH taken AS (
     SELECT * REPLACE (
-        left(password_hash, 255) AS password_hash, left(last_name, 100) AS last_name, left(first_name, 100) AS first_name
+        left(password_hash, 255) AS password_hash, left(last_name, 100) AS last_name,
+        left(first_name, 100) AS first_name
     )
     FROM import_outcomes WHERE outcome IN ('inserted', 'updated')
 )

@@ -18,7 +18,6 @@ from doorward.sources.daily_log import read_daily_log
 from doorward.sources.snapshots import Snapshot, Source, added_path, outcomes_path
 from doorward.streaming import login_log, requests, sessions
 from doorward.streaming.runner import DEFAULT_OPTIONS, StreamOptions
-from doorward.tables import Tables
 
 
 def stream_authorize(
@@ -46,7 +45,8 @@ def stream_logins(
     requests.stream_logins(snapshot, arriving, folder, schemes, options).awaitTermination()
 
     batches = requests.published_snapshots(spark, folder)
-    outcomes = spark.read.schema("request_id bigint, outcome string, user_id bigint").parquet(*map(outcomes_path, batches))
+    answers = spark.read.schema("request_id bigint, outcome string, user_id bigint")
+    outcomes = answers.parquet(*map(outcomes_path, batches))
     logged = _added(spark, batches, "login_logs", "request_id bigint, id bigint")
     issued = _added(spark, batches, "sessions", "request_id bigint, expires_at timestamp_ntz")
     return (
@@ -77,7 +77,7 @@ def stream_registrations(
 
     batches = requests.published_snapshots(spark, folder)
     users = _added(spark, batches, "users", "id bigint, email string, request_id bigint, active boolean")
-    links = Tables.of(user_roles=_added(spark, batches, "user_roles", USER_ROLES.ddl), access_roles=snapshot.tables.access_roles)
+    links = snapshot.tables.replacing(user_roles=_added(spark, batches, "user_roles", USER_ROLES.ddl))
     created = with_role_names(users.withColumnRenamed("id", "user_id"), links)
     return created.select("email", "user_id", "request_id", "active", "roles")
 
@@ -123,7 +123,8 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Alert when one address makes `min_failures` failed attempts within ten minutes."""
     folder = output_folder(spark, output_dir, "stream_failure_alerts", source=source, min_failures=min_failures)
-    login_log.stream_failure_alerts(_log_stream(spark, source, options), folder, min_failures, options).awaitTermination()
+    arriving = _log_stream(spark, source, options)
+    login_log.stream_failure_alerts(arriving, folder, min_failures, options).awaitTermination()
     return login_log.failure_alerts(spark, folder).compact()
 
 

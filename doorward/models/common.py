@@ -20,7 +20,8 @@ def with_daily_history(
     Events are counted per day first, so even the busiest key brings one row per day to the window.
     A key with a null in it has no history.
     """
-    per_day = events.groupBy(*key, "day").agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    tallies = [F.count_if(condition).alias(name) for name, condition in counts.items()]
+    per_day = events.groupBy(*key, "day").agg(*tallies)
     earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     history = per_day.withColumns({name: F.sum(name).over(earlier) for name in counts})
     return lookup(rows, history, [*key, "day"]).fillna(0, subset=list(counts))

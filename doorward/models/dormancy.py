@@ -37,7 +37,9 @@ def account_features(users: DataFrame, logs: DataFrame, cutoff: datetime, horizo
     )
 
 
-def fit_dormancy_model(users: DataFrame, logs: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) -> PipelineModel:
+def fit_dormancy_model(
+    users: DataFrame, logs: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON
+) -> PipelineModel:
     """Learn from the accounts as they stood one horizon before `cutoff`, whose fate was known by then."""
     examples = materialize(account_features(users, logs, cutoff - horizon, horizon))
     return fit_risk_model(examples, FEATURES, "went_dormant")

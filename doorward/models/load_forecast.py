@@ -24,8 +24,9 @@ def forecast_login_load(logs: DataFrame, start: datetime, history_weeks: int = 8
     origin, end = timestamp(start - timedelta(weeks=history_weeks)), timestamp(start + timedelta(weeks=1))
     logins = logs.where(is_login() & (F.col("ts") >= origin) & (F.col("ts") < end))
     elapsed = F.floor(seconds_between(origin, F.col("ts")) / 3600)
-    weeks_ago = history_weeks - F.floor(elapsed / HOURS_PER_WEEK)
-    hourly = materialize(count_by(logins, [weeks_ago.alias("weeks_ago"), (elapsed % HOURS_PER_WEEK).alias("hour")], "logins"))
+    weeks_ago = (history_weeks - F.floor(elapsed / HOURS_PER_WEEK)).alias("weeks_ago")
+    hour_of_week = (elapsed % HOURS_PER_WEEK).alias("hour")
+    hourly = materialize(count_by(logins, [weeks_ago, hour_of_week], "logins"))
 
     # The weights add up to 1 over the weeks since the log began.
     past = hourly.where("weeks_ago > 0")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doorward.functions.arrays import or_empty
 from doorward.operators.grants import accounts, named_links, roles
 from doorward.operators.registration import DEFAULT_ROLE
-from doorward.plans.groups import count_by
+from doorward.plans.groups import count_by, union_all
 from doorward.plans.joins import lookup
 from doorward.plans.lineage import materialize
 from doorward.tables import Tables
@@ -21,7 +21,8 @@ def suggest_roles(holdings: DataFrame, catalog: DataFrame, count: int = 3) -> Da
     """
     sets = materialize(count_by(holdings, ["held"], "users"))
     members = sets.withColumn("role", F.explode("held"))
-    popularity = catalog.select("role").distinct().join(members, "role", "left").groupBy("role").agg(F.zeroifnull(F.sum("users")).alias("holders"))
+    known = union_all([members, catalog.selectExpr("role", "0 AS users")])
+    popularity = known.groupBy("role").agg(F.sum("users").alias("holders"))
     affinity = (
         members.withColumn("candidate", F.explode(F.array_remove("held", F.col("role"))))
         .groupBy("role", "candidate")
@@ -30,7 +31,7 @@ def suggest_roles(holdings: DataFrame, catalog: DataFrame, count: int = 3) -> Da
         .selectExpr("role", "candidate", "CAST(votes / holders AS DECIMAL(12, 9)) AS affinity")
     )
     voted = (
-        members.join(affinity, "role")
+        lookup(members, affinity, ["role"], "inner")
         .where("NOT array_contains(held, candidate)")
         .groupBy("held", "candidate")
         .agg(F.sum("affinity").alias("score"))

@@ -15,9 +15,8 @@ from doorward.tables import Tables
 
 def usage_profiles(tables: Tables, requests: DataFrame, min_requests: int = 10) -> DataFrame:
     """Per user with enough requests for known resources, their number and the map of `shares` by resource."""
-    known = lookup(
-        requests.select("request_id", "token", "resource"), tables.permissions.select("resource"), ["resource"], "left_semi"
-    )
+    asks = requests.select("request_id", "token", "resource")
+    known = lookup(asks, tables.permissions.select("resource"), ["resource"], "left_semi")
     return (
         count_by(with_token_owner(tables.sessions, known.distinct()), ["user_id", "resource"], "asked")
         .groupBy("user_id")

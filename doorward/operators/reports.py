@@ -48,9 +48,8 @@ def users_per_role(tables: Tables) -> DataFrame:
     counted = roles(tables).join(members, "role_id", "left").fillna({"user_count": 0})
     # The ranking sees one row per role, however many memberships there are.
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("user_count"), "role", "user_count")))
-    return counted.agg(ranking.alias("ranking")).select(F.posexplode("ranking")).selectExpr(
-        "col.role", "col.user_count", "pos + 1 AS position"
-    )
+    ranked = counted.agg(ranking.alias("ranking")).select(F.posexplode("ranking"))
+    return ranked.selectExpr("col.role", "col.user_count", "pos + 1 AS position")
 
 
 def users_with_all_roles(tables: Tables, names: Collection[str]) -> DataFrame:

@@ -32,6 +32,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], rows_per
     once per salt. `rows` is read three times, so it should be materialized.
     """
     total = rows.count()
+    if total <= rows_per_task:
+        return lookup(rows, table, on)
     tasks = max(ceil(total / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
     rows_per_salt = total // (tasks * _SALTS_PER_TASK) + 1
     # Fewer than `tasks * _SALTS_PER_TASK` keys can be this common.

@@ -9,6 +9,11 @@ from doorward.sources import files
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def is_json(path: str) -> bool:
+    """Whether a table's path names JSON lines rather than Parquet."""
+    return path.endswith(".json")
+
+
 def save_documents(documents: DataFrame, path: str) -> DataFrame:
     """Write rows as JSON unless an earlier run did, and return them as read back with their schema."""
     spark = documents.sparkSession

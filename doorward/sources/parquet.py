@@ -5,7 +5,6 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorward.plans.groups import union_all
 from doorward.schema import SPECS
 from doorward.sources import files
 
@@ -17,25 +16,10 @@ class SchemaError(ValueError):
 def read_table(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
     """Read the declared columns of table `name` from Parquet files or folders."""
     for path in paths:
-        _check_columns(spark, path, name, files.modified_at(spark, path))
+        check_columns(spark, path, name)
     return spark.read.schema(SPECS[name].ddl).parquet(*paths).select(*SPECS[name].columns)
 
 
-def read_stream(spark: SparkSession, paths: Sequence[str], name: str, files_per_batch: int) -> DataFrame:
-    """Read table `name` as a stream of the files that are in `paths` or arrive there."""
-
-    def stream(path: str) -> DataFrame:
-        if files.list_names(spark, path):
-            _check_columns(spark, path, name, files.modified_at(spark, path))
-        # The file source refuses the plain path of a single file, but accepts a pattern that matches it.
-        parent, _, leaf = path.rpartition("/")
-        reader = spark.readStream.schema(SPECS[name].ddl).option("maxFilesPerTrigger", files_per_batch)
-        # Without a long maxFileAge, a file copied in with an old modification time is silently skipped.
-        return reader.option("maxFileAge", "36500d").parquet(f"{parent}/{{{leaf}}}")
-
-    return union_all(stream(path).select(*SPECS[name].columns) for path in paths)
-
-
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` to `path` unless an earlier run did, and return what the folder holds."""
     files.write_once(rows.sparkSession, path, rows.write.parquet)
@@ -47,9 +31,13 @@ def save_step(spark: SparkSession, path: str, compute: Callable[[], DataFrame])
     return spark.read.parquet(path) if files.exists(spark, path) else save_table(compute(), path)
 
 
+def check_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Fail where Spark would silently read a missing column as null. Unchanged paths are checked once."""
+    _check_version(spark, path, name, files.modified_at(spark, path))
+
+
 @lru_cache(maxsize=1024)
-def _check_columns(spark: SparkSession, path: str, name: str, modified_at: int) -> None:
-    """Fail where Spark would silently read a missing column as null. Each version is checked once."""
+def _check_version(spark: SparkSession, path: str, name: str, modified_at: int) -> None:
     found = dict(spark.read.parquet(path).dtypes)
     if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "false":
         found = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in found.items()}

@@ -1,7 +1,8 @@
 """Consistent versions of the stored tables.
 
 Jobs start from an *export*, a folder with one `NAME.parquet` per table, or from a *snapshot*, a
-folder whose `_snapshot.json` lists the Parquet folders of each table and the last issued ids.
+folder whose `_snapshot.json` lists the Parquet folders of each table and the last issued ids. An
+incoming table may also be a folder `NAME.json` of JSON lines.
 
 A change writes only the tables or rows that differ and points at the earlier files for the rest.
 The list is written last, so readers see all of a change or none of it.
@@ -17,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from doorward.plans.concurrency import run_together
 from doorward.schema import INCOMING, SPECS, STORED, TableSpec
 from doorward.sources import files
-from doorward.sources.parquet import read_stream, read_table, save_step, save_table
+from doorward.sources.documents import is_json, read_requests
+from doorward.sources.parquet import read_table, save_step, save_table
+from doorward.sources.streams import read_stream
 from doorward.tables import Changes, Tables
 
 MANIFEST = "_snapshot.json"
@@ -56,14 +59,14 @@ class Snapshot:
         """Open an export or a finished snapshot, together with any incoming tables."""
         folders = source if isinstance(source, Folders) else Folders(source, source)
         state, requests = (files.qualified(spark, str(path)) for path in (folders.state, folders.requests))
-        parts, last_ids = _exported(spark, requests, INCOMING), {}
+        parts, last_ids = _exported(spark, requests, INCOMING, "parquet", "json"), {}
         if is_snapshot(spark, state):
             manifest = files.read_note(spark, f"{state}/{MANIFEST}")
             last_ids = manifest["last_ids"]
             for name, paths in manifest["tables"].items():
                 parts[name] = [path if "/" in path else f"{state}/{path}" for path in paths]
         else:
-            parts |= _exported(spark, state, STORED)
+            parts |= _exported(spark, state, STORED, "parquet")
         if not parts:
             raise FileNotFoundError(f"{state} holds neither a finished snapshot nor exported tables")
         return cls(spark, state, parts, last_ids)
@@ -71,8 +74,7 @@ class Snapshot:
     @cached_property
     def tables(self) -> Tables:
         """The tables as DataFrames."""
-        loaders = {name: partial(read_table, self.spark, paths, name) for name, paths in self.parts.items()}
-        return Tables(loaders, self.last_ids)
+        return Tables({name: partial(self._read, name) for name in self.parts}, self.last_ids)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """One table as a streaming DataFrame."""
@@ -123,6 +125,10 @@ class Snapshot:
             return Committed(Snapshot.open(self.spark, folder), outcomes)
         return Committed(self.publish(changes(self.tables, outcomes), folder), outcomes)
 
+    def _read(self, name: str) -> DataFrame:
+        paths = self.parts[name]
+        return read_requests(self.spark, paths[0], name) if is_json(paths[0]) else read_table(self.spark, paths, name)
+
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of an export or snapshot."""
@@ -155,6 +161,12 @@ def _added(name: str) -> str:
     return f"{name}_added"
 
 
-def _exported(spark: SparkSession, folder: str, specs: tuple[TableSpec, ...]) -> dict[str, list[str]]:
+def _exported(spark: SparkSession, folder: str, specs: tuple[TableSpec, ...], *formats: str) -> dict[str, list[str]]:
+    """The path of each table that `folder` holds, in the first of `formats` that it comes in."""
     present = files.list_names(spark, folder)
-    return {spec.name: [f"{folder}/{spec.name}.parquet"] for spec in specs if f"{spec.name}.parquet" in present}
+    return {
+        spec.name: [f"{folder}/{spec.name}.{suffix}"]
+        for suffix in reversed(formats)
+        for spec in specs
+        if f"{spec.name}.{suffix}" in present
+    }

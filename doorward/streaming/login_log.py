@@ -25,7 +25,9 @@ def daily_failures(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(f"{folder}/counts", ["day"], literal_rows(spark, [], "day date, failed_attempts bigint"))
 
 
-def stream_failed_logins_per_day(logs: DataFrame, folder: str, options: StreamOptions = DEFAULT_OPTIONS) -> StreamingQuery:
+def stream_failed_logins_per_day(
+    logs: DataFrame, folder: str, options: StreamOptions = DEFAULT_OPTIONS
+) -> StreamingQuery:
     """Keep the failures per day current. The state is one number per day, so no row is ever too late."""
     counts = daily_failures(logs.sparkSession, folder)
     return for_each_batch(failures_by_day(logs), folder, counts.upsert, options, "update")
@@ -40,7 +42,8 @@ def stream_failure_alerts(
     logs: DataFrame, folder: str, min_failures: int = 10, options: StreamOptions = DEFAULT_OPTIONS
 ) -> StreamingQuery:
     """Keep one alert per address and sliding window with at least `min_failures` failed attempts."""
-    failures = logs.where(is_failure()).dropna(subset=["ts", "ip_address"]).withColumn("instant", to_instant(F.col("ts")))
+    failures = logs.where(is_failure()).dropna(subset=["ts", "ip_address"])
+    failures = failures.withColumn("instant", to_instant(F.col("ts")))
     if options.state_horizon:
         failures = failures.withWatermark("instant", options.state_horizon)
     alerts = (
@@ -51,7 +54,7 @@ def stream_failure_alerts(
             F.max("ts").alias("last_failure_at"),
         )
         .where(F.col("failures") >= min_failures)
-        .withColumns({"window_start": from_instant(F.col("window.start")), "window_end": from_instant(F.col("window.end"))})
+        .withColumns({f"window_{edge}": from_instant(F.col(f"window.{edge}")) for edge in ("start", "end")})
         .drop("window")
     )
     return for_each_batch(alerts, folder, failure_alerts(logs.sparkSession, folder).upsert, options, "update")

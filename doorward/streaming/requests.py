@@ -8,16 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doorward.functions.secrets import ALL_SCHEMES, SCRYPT, PasswordScheme
 from doorward.operators.authorization import authorize
+from doorward.operators.grants import memberships
 from doorward.operators.logins import decide_logins, login_changes
-from doorward.operators.registration import decide_registrations, registration_changes
+from doorward.operators.registration import decide_registrations, decode_bodies, emails_held_by, registration_changes
+from doorward.operators.reports import find_users
 from doorward.operators.updates import EDITABLE, decide_updates, last_updates
+from doorward.plans.lineage import materialize
 from doorward.sources.parquet import save_table
 from doorward.sources.snapshots import Snapshot, is_snapshot
 from doorward.streaming.runner import DEFAULT_OPTIONS, StreamOptions, for_each_batch, once_per_request
 from doorward.streaming.sinks import KeyedTable, batch_ids, batch_path, read_batches
 from doorward.tables import Changes, Tables
 
-_DECISIONS = "request_id bigint, ts timestamp_ntz, resource string, action string, outcome string, status int, user_id bigint"
+# Up to this many requests, a batch's keys are few enough for Spark to broadcast.
+SMALL_BATCH = 50_000
+_DECISIONS = (
+    "request_id bigint, ts timestamp_ntz, resource string, action string, outcome string, status int, user_id bigint"
+)
 
 
 def stream_authorize(
@@ -26,7 +33,7 @@ def stream_authorize(
     """Authorize each access request once, against fixed tables and at its own `ts`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        save_table(authorize(tables, batch), batch_path(f"{folder}/decisions", batch_id))
+        save_table(authorize(_touched_by(batch, tables), batch), batch_path(f"{folder}/decisions", batch_id))
 
     return for_each_batch(once_per_request(requests, options), folder, handle, options)
 
@@ -46,6 +53,8 @@ def stream_logins(
     """Decide each login attempt once. Every batch publishes a snapshot with its sessions and log rows."""
 
     def decide(tables: Tables, batch: DataFrame) -> DataFrame:
+        if _is_small(batch):
+            tables = tables.replacing(users=find_users(tables.users, batch, "email"))
         return decide_logins(tables, batch, schemes)
 
     return _commit_batches(snapshot, attempts, folder, decide, login_changes, options)
@@ -61,7 +70,8 @@ def stream_registrations(
     """Create accounts from sign-ups. Each batch starts from the last one's snapshot, so emails stay unique."""
 
     def decide(tables: Tables, batch: DataFrame) -> DataFrame:
-        return decide_registrations(tables, batch, scheme)
+        users = find_users(tables.users, decode_bodies(batch), "email") if _is_small(batch) else tables.users
+        return decide_registrations(tables, batch, scheme, emails_held_by(users))
 
     return _commit_batches(snapshot, registrations, folder, decide, registration_changes, options)
 
@@ -88,7 +98,8 @@ def stream_user_updates(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         held = users.read().withColumnRenamed("updated_at", "held_at").drop(*EDITABLE)
-        offered = held.join(last_updates(decide_updates(tables, batch)), "id")
+        latest = materialize(last_updates(decide_updates(_touched_by(batch, tables), batch)))
+        offered = held.join(latest, "id")
         newer = offered.where(
             "last_request_id IS NULL OR updated_at > held_at OR (updated_at = held_at AND request_id > last_request_id)"
         )
@@ -97,6 +108,22 @@ def stream_user_updates(
     return for_each_batch(api_calls.where("endpoint = 'update_user'"), folder, handle, options)
 
 
+def _is_small(batch: DataFrame) -> bool:
+    return batch.count() <= SMALL_BATCH
+
+
+def _touched_by(batch: DataFrame, tables: Tables) -> Tables:
+    """For a small batch, just the sessions and accounts that it names: the rest are scanned but never shuffled."""
+    if not _is_small(batch):
+        return tables
+    sessions = materialize(tables.sessions.join(batch.select("token").distinct(), "token", "left_semi"))
+    named = sessions.select("user_id")
+    if "target_id" in batch.columns:
+        named = named.union(batch.select("target_id"))
+    users = find_users(tables.users, named.toDF("id"), "id")
+    return tables.replacing(sessions=sessions, users=users, user_roles=memberships(tables, named))
+
+
 def _commit_batches(
     initial: Snapshot,
     requests: DataFrame,

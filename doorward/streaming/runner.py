@@ -42,8 +42,12 @@ def once_per_request(requests: DataFrame, options: StreamOptions) -> DataFrame:
     if options.state_horizon is None:
         return requests.dropDuplicates(["request_id"])
     # The watermark follows arrival rather than `ts`, so no request is dropped for being late.
-    arrived = requests.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", options.state_horizon)
-    return arrived.dropDuplicatesWithinWatermark(["request_id"]).drop("arrived_at")
+    return (
+        requests.withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", options.state_horizon)
+        .dropDuplicatesWithinWatermark(["request_id"])
+        .drop("arrived_at")
+    )
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, options: StreamOptions) -> StreamingQuery:

@@ -38,8 +38,8 @@ def states_at_use(uses: DataFrame, events: DataFrame) -> DataFrame:
     An issue without a time counts as earlier than everything. A logout counts only within the
     session's life.
     """
-    issues = first_per_key(events.where("kind = 'issue'").select("token", "ts", "id", "expires_at"), ["token"], ["ts", "id"])
-    issues = issues.withColumnsRenamed({"id": "session_id", "ts": "issued_at"})
+    issued = events.where("kind = 'issue'").selectExpr("token", "ts AS issued_at", "id AS session_id", "expires_at")
+    issues = first_per_key(issued, ["token"], ["issued_at", "session_id"])
     revocations = (
         lookup(events.where("kind = 'logout'").select("token", "ts"), issues, ["token"], "inner")
         .where("(issued_at IS NULL OR issued_at <= ts) AND ts < expires_at")
@@ -82,7 +82,8 @@ def stream_session_state(events: DataFrame, folder: str, options: StreamOptions
             # Only uses from the oldest news on can change, which lets the scan skip most of the history.
             oldest = news.select(F.min(F.coalesce("ts", timestamp(datetime.min)))).scalar()
             earlier = history.where((F.col("kind") == "use") & (F.col("batch") < batch_id) & (F.col("ts") >= oldest))
-            uses = materialize(union_all([uses, lookup(earlier, news.select("token").distinct(), ["token"], "left_semi")]))
+            overturnable = lookup(earlier, news.select("token").distinct(), ["token"], "left_semi")
+            uses = materialize(union_all([uses, overturnable]))
             history = lookup(history, uses.select("token").distinct(), ["token"], "left_semi")
         states.upsert(states_at_use(uses, history), batch_id)
 

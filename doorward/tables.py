@@ -52,7 +52,11 @@ class Tables:
     @classmethod
     def of(cls, **frames: DataFrame) -> "Tables":
         """Bundle DataFrames that come from anywhere, such as a catalog or a database."""
-        return cls({name: partial(frames.get, name) for name in frames})
+        return cls({}).replacing(**frames)
+
+    def replacing(self, **frames: DataFrame) -> "Tables":
+        """The same bundle with other DataFrames for some tables."""
+        return Tables(self._loaders | {name: partial(frames.get, name) for name in frames}, self._last_ids)
 
     def __contains__(self, name: str) -> bool:
         return name in self._loaders

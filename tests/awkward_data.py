@@ -30,7 +30,7 @@ _BOUNDARIES = [
     datetime(2023, 11, 5, 1, 55),
     datetime(1970, 1, 1),
 ]
-_STEPS = [timedelta(0)] * 3 + [timedelta(microseconds=n) for n in (-1, 1)] + [timedelta(minutes=n) for n in (-5, 5, 10, 60)]
+_STEPS = [timedelta(seconds=seconds) for seconds in (0, 0, 0, -1e-6, 1e-6, -300, 300, 600, 3600)]
 
 
 def awkward_rows(seed=7):
@@ -83,9 +83,13 @@ def _users(rng):
 
 
 def _catalog(rng):
-    names = ["admin", "moderator", "user", "Admin", "legacy_a", "legacy_b", "legacyx", "équipe", "twin", "idle", "empty"]
+    names = [
+        "admin", "moderator", "user", "Admin", "legacy_a", "legacy_b", "legacyx", "équipe", "twin", "idle", "empty"
+    ]
     roles = [{"id": key, "name": name, "description": None, "created_at": None} for key, name in enumerate(names, 1)]
-    pairs = [(resource, action) for resource in ("users", "docs", "") for action in ("read", "write", "delete", "export")]
+    pairs = [
+        (resource, action) for resource in ("users", "docs", "") for action in ("read", "write", "delete", "export")
+    ]
     named = [(f"{action}_{resource}", resource, action) for resource, action in pairs]
     named += [("read_docs_again", "docs", "read"), ("browse_posts", "posts", "read"), ("write_posts", "blog", "write")]
     permissions = [
@@ -129,14 +133,18 @@ def _log(rng, users):
         user_id = _some_user(rng)
         message = rng.choices([LOGIN, LOGOUT, WRONG_PASSWORD, None], [25, 12, 60, 3])[0]
         address = rng.choice(["192.0.2.1", f"198.51.100.{user_id % 100 // 2 + (user_id % 6 == 1) * rng.randrange(2)}"])
-        row = log_row(log_id, user_id, _sometimes(rng, _moment(rng)), message, attempted_email=emails.get(user_id, "gone@x"))
+        row = log_row(
+            log_id, user_id, _sometimes(rng, _moment(rng)), message, attempted_email=emails.get(user_id, "gone@x")
+        )
         if message == WRONG_PASSWORD and rng.random() < 0.4:
             row |= {"user_id": None, "attempted_email": rng.choice(slips)(row["attempted_email"])}
         if rng.random() < (0.4 if message == WRONG_PASSWORD else 0.01):
             address = "2001:db8::bad"
         if message is None:
             row["success"] = rng.random() < 0.5
-        rows.append(row | {"ip_address": _sometimes(rng, address), "user_agent": rng.choice([None, "", "a/1", "a/2", "b" * 3000])})
+        row["ip_address"] = _sometimes(rng, address)
+        row["user_agent"] = rng.choice([None, "", "a/1", "a/2", "b" * 3000])
+        rows.append(row)
     return rows
 
 
@@ -155,7 +163,8 @@ def _token(rng, sessions):
 
 
 def _new_email(rng):
-    return rng.choice([f"new{rng.randrange(25)}@x.example", f"u{rng.randrange(1, 37)}@x.example"] * 3 + [None, rng.choice(_BAD_EMAILS)])
+    fresh, stored = f"new{rng.randrange(25)}@x.example", f"u{rng.randrange(1, 37)}@x.example"
+    return rng.choice([fresh, stored] * 3 + [None, rng.choice(_BAD_EMAILS)])
 
 
 def _body(rng):
@@ -169,14 +178,18 @@ def _body(rng):
     }
     kept = {key: fields[key] for key in rng.sample(list(fields), len(fields)) if rng.random() < 0.95}
     text = json.dumps(kept, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
-    return rng.choices([text, None, "", text[:-2], f"[{text}]", f"{text} x", text * 2, "null"], [86, 2, 2, 2, 2, 2, 2, 2])[0]
+    unreadable = [None, "", text[:-2], f"[{text}]", f"{text} x", text * 2, "null"]
+    return rng.choices([text, *unreadable], [86] + [2] * len(unreadable))[0]
 
 
 def _attempt(rng, users):
     account = users[1] if rng.random() < 0.3 else rng.choice(users)
     typed = [account["email"], account["email"].upper(), None, "e" * 256, "e" * 255 + "  ", _new_email(rng)]
     passwords = [f"pw-{account['id']}", rng.choice(_WEAK_PASSWORDS), "made-up-new", "", None]
-    return {"email": rng.choices(typed, [60, 4, 2, 2, 2, 30])[0], "password": rng.choices(passwords, [50, 15, 31, 2, 2])[0]}
+    return {
+        "email": rng.choices(typed, [60, 4, 2, 2, 2, 30])[0],
+        "password": rng.choices(passwords, [50, 15, 31, 2, 2])[0],
+    }
 
 
 def _access(rng, sessions):
@@ -218,5 +231,7 @@ def _import_line(rng, line_id):
         "first_name": rng.choice(_NAMES),
         "active": rng.choice(_FLAGS),
         "updated_at": _sometimes(rng, _moment(rng)),
-        "role_names": _sometimes(rng, rng.choices(["user", "admin", "Admin", "USER", "équipe", None], k=rng.randrange(4))),
+        "role_names": _sometimes(
+            rng, rng.choices(["user", "admin", "Admin", "USER", "équipe", None], k=rng.randrange(4))
+        ),
     }

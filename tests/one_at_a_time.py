@@ -29,12 +29,14 @@ class Directory:
 
     def __init__(self, rows, last_user_id=10**6):
         self.tables = {spec.name: [_whole(spec.name, row) for row in rows.get(spec.name, [])] for spec in STORED}
-        self.last_ids = {name: max([0, *(row["id"] for row in self.tables[name])]) for name in ("sessions", "login_logs")}
+        self.last_ids = {
+            name: max([0, *(row["id"] for row in self.tables[name])]) for name in ("sessions", "login_logs")
+        }
         self.last_ids["users"] = last_user_id
 
     def answer(self, request, judged_by=None):
         """`(outcome, caller_id, response)`. With `judged_by`, the caller is checked against those other tables."""
-        endpoint, judge = request["endpoint"], judged_by or self
+        endpoint, known = request["endpoint"], judged_by or self
         if endpoint in ("register", "login"):
             outcome, response = getattr(self, endpoint)(request)
             return outcome, response["user_id"] if outcome == "logged_in" else None, response
@@ -42,10 +44,10 @@ class Directory:
             return "ok", None, None
         if not request["token"]:
             return "missing_token", None, None
-        if (caller := judge.caller(request)) is None:
+        if (caller := known.caller(request)) is None:
             return "invalid_token", None, None
         needed = ("users", _NEEDS[endpoint]) if endpoint in _NEEDS else (request.get("resource"), request.get("action"))
-        if needed[0] is not None and needed not in [(p["resource"], p["action"]) for p in judge.held(caller)]:
+        if needed[0] is not None and needed not in [(p["resource"], p["action"]) for p in known.held(caller)]:
             return "forbidden", caller, None
         if endpoint in ("get_user", "user_permissions", "update_user", "delete_user") and request["target_id"] is None:
             return "invalid", caller, None
@@ -82,11 +84,14 @@ class Directory:
     def shown(self, account, *extra):
         role_ids = self.role_ids(account["id"])
         roles = sorted(row["name"] for row in self.tables["access_roles"] if row["id"] in role_ids)
-        return _pick(account, "id", "email", "last_name", "first_name", "active", "created_at", *extra) | {"roles": roles}
+        public = _pick(account, "id", "email", "last_name", "first_name", "active", "created_at", *extra)
+        return public | {"roles": roles}
 
     def log(self, request, user_id, email, message):
         success = message in (LOGIN, LOGOUT)
-        self.insert("login_logs", user_id=user_id, attempted_email=email, ts=request["ts"], success=success, message=message)
+        self.insert(
+            "login_logs", user_id=user_id, attempted_email=email, ts=request["ts"], success=success, message=message
+        )
 
     def register(self, request):
         try:
@@ -103,7 +108,9 @@ class Directory:
         if names is None or len(email) > 255 or not _EMAIL.fullmatch(email):
             return "invalid", None
         fields = {"email": email, **names, "created_at": request["ts"]}
-        user_id = self.insert("users", **fields, password_hash=sha256_hash(password), active=True, updated_at=request["ts"])
+        user_id = self.insert(
+            "users", **fields, password_hash=sha256_hash(password), active=True, updated_at=request["ts"]
+        )
         for role in self.select("access_roles", name="user"):
             self.tables["user_roles"].append({"user_id": user_id, "role_id": role["id"], "assigned_at": request["ts"]})
         return "created", {"user_id": user_id, **fields}
@@ -143,7 +150,9 @@ class Directory:
         return "ok", {"user": self.shown(self.select("users", id=caller)[0])}
 
     def logs(self, request, caller):
-        oldest_first = sorted(self.select("login_logs", user_id=caller), key=lambda row: (row["ts"] or datetime.max, row["id"]))
+        oldest_first = sorted(
+            self.select("login_logs", user_id=caller), key=lambda row: (row["ts"] or datetime.max, row["id"])
+        )
         return "ok", {"log_ids": [row["id"] for row in reversed(oldest_first)][:50]}
 
     def list_users(self, request, caller):

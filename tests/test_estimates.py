@@ -65,16 +65,23 @@ def test_peers(spark, export):
 def test_peers_are_found_in_a_crowd_of_near_misses(spark):
     rng = random.Random(2)
     sets = {user_id: {*range(4), *rng.sample(range(4, 120), 4)} for user_id in range(400)}
-    asks = [request(0, token=f"t-{user_id}", resource=str(item), action="") for user_id, items in sets.items() for item in items]
+    asks = [
+        request(0, token=f"t-{user_id}", resource=str(item), action="")
+        for user_id, items in sets.items()
+        for item in items
+    ]
     sessions = frame(spark, "sessions", [session(user_id, user_id) for user_id in sets])
-    assert_peers_are_sound_and_complete(records(peers.similar_usage_peers(sessions, frame(spark, "access_requests", asks))), sets)
+    assert_peers_are_sound_and_complete(
+        records(peers.similar_usage_peers(sessions, frame(spark, "access_requests", asks))), sets
+    )
 
 
 def test_right_sizing_is_the_greedy_cover(spark, export):
     rows = read_export(export)
     names = {row["id"]: row["name"] for row in rows["permissions"]}
+    links = [link for link in rows["role_permissions"] if link["permission_id"] in names]
     grants = {
-        role["name"]: {names.get(link["permission_id"]) for link in rows["role_permissions"] if link["role_id"] == role["id"]} - {None}
+        role["name"]: {names[link["permission_id"]] for link in links if link["role_id"] == role["id"]}
         for role in rows["access_roles"]
     }
     expected = []
@@ -94,7 +101,8 @@ def test_mined_roles_cover_all_use_with_fewer_roles_and_less_surplus_than_today(
     granted = defaultdict(set)
     for row in assignments:
         granted[row["user_id"]].update(row["permissions"])
-        assert row["needed"] == len(needs[row["user_id"]] & set(row["permissions"])) == len(row["permissions"]) - row["surplus"]
+        offered, needed = set(row["permissions"]), needs[row["user_id"]]
+        assert (row["needed"], row["surplus"]) == (len(offered & needed), len(offered - needed))
     assert granted.keys() == needs.keys() and all(needs[user_id] <= granted[user_id] for user_id in needs)
     assert len({row["role"] for row in assignments}) == 32 < len(rows["access_roles"])
     surplus_today = sum(len(directory.held(user_id)) - len(needed) for user_id, needed in needs.items())
@@ -110,9 +118,16 @@ def test_frequent_bundles(spark, export):
     }
     expected, level = [], {(role,): users for role, users in members.items()}
     while level:
-        grown = {(*bundle, role): users & members[role] for bundle, users in level.items() for role in members if role > bundle[-1]}
+        grown = {
+            (*bundle, role): users & members[role]
+            for bundle, users in level.items()
+            for role in members
+            if role > bundle[-1]
+        }
         level = {bundle: users for bundle, users in grown.items() if len(users) >= max(3, len(stored) / 200)}
-        expected += [("|".join(bundle), len(bundle), len(users), len(users) / len(stored)) for bundle, users in level.items()]
+        expected += [
+            ("|".join(bundle), len(bundle), len(users), len(users) / len(stored)) for bundle, users in level.items()
+        ]
     assert tuples(audits.frequent_role_bundles(spark, export)) == sorted(expected)
 
 
@@ -139,7 +154,8 @@ def test_token_age_quantiles(spark, export):
     by_resource = defaultdict(dict)
     for asked, held in requests_with_sessions(read_export(export)):
         if asked["resource"] is not None and held["created_at"] and held["created_at"] <= asked["ts"]:
-            by_resource[asked["resource"]][asked["request_id"]] = (asked["ts"] - held["created_at"]) // timedelta(seconds=1)
+            age = asked["ts"] - held["created_at"]
+            by_resource[asked["resource"]][asked["request_id"]] = age // timedelta(seconds=1)
     found = records(activity.approx_token_age_quantiles(spark, export))
     assert sorted(row["resource"] for row in found) == sorted(by_resource)
     for row in found:
@@ -154,7 +170,9 @@ def test_token_age_quantiles(spark, export):
 def test_the_revocation_filter_is_small_and_misses_nothing(spark, export, tmp_path):
     rows = read_export(export)
     revoked = {row["token"] for row in rows["sessions"] if not row["active"]}
-    presented = Counter(token for _, token in {(row["request_id"], row["token"]) for row in rows["access_requests"]} if token)
+    presented = Counter(
+        token for _, token in {(row["request_id"], row["token"]) for row in rows["access_requests"]} if token
+    )
     found = records(security.revoked_token_filter(spark, export, tmp_path))
     assert {row["token"]: row["requests"] for row in found} == presented
     flagged = {row["token"] for row in found if row["maybe_revoked"]}

@@ -39,7 +39,9 @@ def test_failure_risk_is_accurate_and_the_saved_model_scores_alike(spark, sample
     scored = records(models.predict_login_failure(spark, sample_dir, tmp_path))
     attempts = [row for row in read_export(sample_dir)["login_logs"] if not row["success"] or row["message"] == LOGIN]
     held_out = [row for row in attempts if row["ts"] and row["ts"] >= datetime(2024, 1, 15)]
-    assert sorted((row["log_id"], row["failed"]) for row in scored) == sorted((row["id"], not row["success"]) for row in held_out)
+    assert sorted((row["log_id"], row["failed"]) for row in scored) == sorted(
+        (row["id"], not row["success"]) for row in held_out
+    )
     assert area_under_roc(scored, "failed") >= 0.75
 
     monkeypatch.setattr(login_risk, "fit_failure_model", None)
@@ -52,7 +54,8 @@ def test_dormancy_risk_is_accurate(spark, sample_dir):
     seen = {row["user_id"] for row in logins(rows) if row["ts"] < cutoff} & {row["id"] for row in rows["users"]}
     returned = {row["user_id"] for row in logins(rows) if cutoff <= row["ts"] < datetime(2024, 1, 30)}
     scored = records(models.predict_dormancy(spark, sample_dir))
-    assert sorted((row["user_id"], row["went_dormant"]) for row in scored) == sorted((key, key not in returned) for key in seen)
+    expected = sorted((user_id, user_id not in returned) for user_id in seen)
+    assert sorted((row["user_id"], row["went_dormant"]) for row in scored) == expected
     assert area_under_roc(scored, "went_dormant") >= 0.7
 
 
@@ -91,7 +94,9 @@ def test_clusters_are_tight_and_their_written_profiles_are_their_means(spark, sa
             asked[owners[row["token"]]][resources.index(row["resource"])] += 1
 
     found = tuples(models.cluster_users_by_usage(spark, sample_dir, tmp_path))
-    expected = sorted((key, counts.sum(), resources[counts.argmax()]) for key, counts in asked.items() if counts.sum() >= 10)
+    expected = sorted(
+        (key, counts.sum(), resources[counts.argmax()]) for key, counts in asked.items() if counts.sum() >= 10
+    )
     assert [row[:3] for row in found] == expected
     points = np.array([asked[user_id] / requests for user_id, requests, *_ in found])
     labels = np.array([cluster for *_, cluster in found])
@@ -137,7 +142,9 @@ def test_role_suggestions_do_not_see_hidden_roles(spark, awkward, awkward_dir, t
         for link in awkward["user_roles"]
     ]
     altered = write_export(tmp_path, awkward | {"user_roles": swapped})
-    original, other = (tuples(models.recommend_roles(spark, folder), "user_id", "suggestions") for folder in (awkward_dir, altered))
+    original, other = (
+        tuples(models.recommend_roles(spark, folder), "user_id", "suggestions") for folder in (awkward_dir, altered)
+    )
     assert original and other == original
 
 
@@ -151,6 +158,8 @@ def test_a_login_that_breaks_every_habit_scores_highest(spark):
         log_row(24, None, at(days=20)),
         log_row(25, 1, None),
     ]
-    scored = login_risk.score_unusual_logins(frame(spark, "login_logs", habits + last_day), frame(spark, "users", [user(1)]))
+    scored = login_risk.score_unusual_logins(
+        frame(spark, "login_logs", habits + last_day), frame(spark, "users", [user(1)])
+    )
     expected = dict.fromkeys([*range(15), 22, 23], 0) | {20: log2(16), 21: 3 * log2(16)}
     assert dict(tuples(scored, "log_id", "score")) == pytest.approx(expected)

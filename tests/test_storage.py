@@ -28,7 +28,9 @@ def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path, damage, compla
         reports.count_users(spark, tmp_path)
 
 
-def test_a_snapshot_is_invisible_until_complete_and_then_equals_its_input(spark, awkward, awkward_dir, tmp_path, monkeypatch):
+def test_a_snapshot_is_invisible_until_complete_and_then_equals_its_input(
+    spark, awkward, awkward_dir, tmp_path, monkeypatch
+):
     def stop_at_sessions(rows, path, save=snapshots.save_table):
         if path.endswith("sessions"):
             raise KeyboardInterrupt
@@ -50,7 +52,9 @@ def test_a_snapshot_is_invisible_until_complete_and_then_equals_its_input(spark,
 def test_a_finished_snapshot_is_never_overwritten(spark, tmp_path):
     export = Snapshot.open(spark, write_export(tmp_path / "export", administrators(1)))
     for user_id in (2, 3):
-        published = export.publish(Changes(appended={"users": frame(spark, "users", [user(user_id)])}), f"{tmp_path}/next")
+        published = export.publish(
+            Changes(appended={"users": frame(spark, "users", [user(user_id)])}), f"{tmp_path}/next"
+        )
     assert tuples(published.tables.users, "id") == [(1,), (2,)]
     assert published.parts["sessions"] == export.parts["sessions"]
 
@@ -59,7 +63,9 @@ def test_many_appends_are_folded_into_few_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(snapshots, "MAX_PARTS", 3)
     snapshot = Snapshot.open(spark, write_export(tmp_path / "export", administrators(1)))
     for user_id in range(2, 7):
-        snapshot = snapshot.publish(Changes(appended={"users": frame(spark, "users", [user(user_id)])}), f"{tmp_path}/{user_id}")
+        snapshot = snapshot.publish(
+            Changes(appended={"users": frame(spark, "users", [user(user_id)])}), f"{tmp_path}/{user_id}"
+        )
     assert tuples(snapshot.tables.users, "id") == [(n,) for n in range(1, 7)]
     assert len(snapshot.parts["users"]) == 3 and snapshot.last_ids == {"users": 6}
 
@@ -108,7 +114,9 @@ def test_connection_settings_stay_out_of_logs():
 
 def test_the_command_line_runs_a_job_with_its_options(spark, awkward_dir, tmp_path):
     clock = "2023-11-06T00:00:00"
-    cli.main(["failed_logins_per_day", "--input", awkward_dir, "--clock", clock, "--days", "1", "--result", f"{tmp_path}/r"])
+    cli.main(
+        ["failed_logins_per_day", "--input", awkward_dir, "--clock", clock, "--days", "1", "--result", f"{tmp_path}/r"]
+    )
     expected = reports.failed_logins_per_day(spark, awkward_dir, datetime.fromisoformat(clock), 1)
     assert tuples(spark.read.parquet(f"{tmp_path}/r")) == tuples(expected)
 

@@ -73,14 +73,14 @@ def run_with_a_stop(spark, job, inbox, output, monkeypatch):
 def test_a_stopped_and_resumed_stream_matches_its_sql(spark, awkward, awkward_dir, tmp_path, monkeypatch, name):
     inbox = Inbox(tmp_path / "in", awkward, STREAMED[name])
     result = run_with_a_stop(spark, getattr(streams, name), inbox, tmp_path / "out", monkeypatch)
-    assert multiset(records(result)) == multiset(run_sql(awkward_dir, sql.statements()[name]).to_pylist())
+    assert multiset(records(result)) == multiset(run_sql(awkward_dir, sql.statement(name)).to_pylist())
     assert "made-up-" not in all_text_under(tmp_path / "out")
 
 
 def test_streamed_signups_create_each_email_once(spark, awkward, awkward_dir, tmp_path, monkeypatch):
     inbox = Inbox(tmp_path / "in", awkward, ["registrations"])
     created = records(run_with_a_stop(spark, streams.stream_registrations, inbox, tmp_path / "out", monkeypatch))
-    in_one_batch = run_sql(awkward_dir, sql.statements()["register_users"]).to_pylist()
+    in_one_batch = run_sql(awkward_dir, sql.statement("register_users")).to_pylist()
     assert sorted(row["email"] for row in created) == sorted(row["email"] for row in in_one_batch if row["email"])
     assert sorted(row["user_id"] for row in created) == sorted(row["user_id"] for row in in_one_batch if row["email"])
     assert all(row["active"] and row["roles"] == ["user"] for row in created)
@@ -98,7 +98,7 @@ def test_a_state_horizon_still_recognizes_redeliveries_and_drops_no_late_request
     for _ in range(3):
         inbox.deliver()
     result = streams.stream_authorize(spark, inbox.folder, options=StreamOptions(2, state_horizon="10 minutes"))
-    assert multiset(records(result)) == multiset(run_sql(awkward_dir, sql.statements()["stream_authorize"]).to_pylist())
+    assert multiset(records(result)) == multiset(run_sql(awkward_dir, sql.statement("stream_authorize")).to_pylist())
 
 
 def test_a_state_horizon_ignores_only_failures_that_are_later_than_it(spark, tmp_path):
