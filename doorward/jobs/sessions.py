@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doorward.functions.secrets import PasswordScheme
 from doorward.jobs.common import EXPORT_CLOCK, EXPORT_SCHEMES, output_folder
 from doorward.operators import authorization, logins
 from doorward.plans.groups import union_all
 from doorward.plans.lineage import materialize
-from doorward.schema import LOGIN_LOGS
+from doorward.schema import LOGIN_LOGS, SESSIONS
 from doorward.sources import daily_log, files
 from doorward.sources.snapshots import Snapshot, Source, open_tables
 from doorward.tables import Tables
@@ -51,22 +52,18 @@ def sessions_after_traffic(
     schemes: Sequence[PasswordScheme] = EXPORT_SCHEMES,
 ) -> DataFrame:
     """Publish the sessions table after the logins and logouts, and show where each session came from."""
-    after, _ = Snapshot.open(spark, source).commit(
+    before = Snapshot.open(spark, source)
+    after, _ = before.commit(
         output_folder(spark, output_dir, "sessions_after_traffic", source=source, schemes=schemes),
         lambda tables: _decide_traffic(tables, schemes),
         logins.session_changes,
     )
-    issued = after.added("sessions").select("id", "request_id")
-    return after.tables.sessions.join(issued, "id", "left").selectExpr(
-        "IF(request_id IS NULL, 'stored', 'issued') AS origin",
-        "coalesce(request_id, id) AS source_id",
-        "id AS session_id",
-        "user_id",
-        "token",
-        "created_at",
-        "expires_at",
-        "active",
-    )
+    stored = after.tables.sessions.where(F.col("id") <= before.tables.last_id("sessions"))
+    by_origin = [
+        stored.selectExpr("'stored' AS origin", "id AS source_id", *SESSIONS.columns),
+        after.added("sessions").selectExpr("'issued' AS origin", "request_id AS source_id", *SESSIONS.columns),
+    ]
+    return union_all(by_origin).withColumnRenamed("id", "session_id")
 
 
 def append_audit_log(

@@ -6,7 +6,7 @@ WITH per_role AS (
 )
 SELECT role, permissions_removed, grants_left,
     (
-        SELECT count(*) FROM user_roles ur JOIN users u ON u.id = ur.user_id
+        SELECT count(DISTINCT u.id) FROM user_roles ur JOIN users u ON u.id = ur.user_id
         WHERE ur.role_id = p.id AND len(permissions_removed) > 0
     ) AS users_affected
 FROM per_role p

@@ -34,7 +34,7 @@ last_user AS (
 ),
 usable_sessions AS (
     SELECT s.* FROM sessions s JOIN users u ON u.id = s.user_id
-    WHERE s.active AND u.active AND s.token <> ''
+    WHERE s.active AND u.active
     QUALIFY row_number() OVER (PARTITION BY s.token ORDER BY s.expires_at DESC, s.id DESC) = 1
 ),
 decisions AS (
@@ -48,7 +48,7 @@ decisions AS (
             ELSE 'allowed'
         END AS outcome
     FROM (SELECT DISTINCT * FROM access_requests) r
-    LEFT JOIN usable_sessions s ON s.token = r.token AND s.expires_at > r.ts
+    LEFT JOIN usable_sessions s ON s.token = nullif(r.token, '') AND s.expires_at > r.ts
 ),
 calls AS (
     SELECT c.*, s.id AS session_id, s.expires_at, s.user_id AS caller_id,
@@ -67,7 +67,7 @@ calls AS (
             END AS needs
         FROM api_calls
     ) c
-    LEFT JOIN usable_sessions s ON s.token = c.token AND s.expires_at > c.ts
+    LEFT JOIN usable_sessions s ON s.token = nullif(c.token, '') AND s.expires_at > c.ts
 ),
 update_outcomes AS (
     SELECT request_id, ts, caller_id, target_id, left(last_name, 100) AS last_name,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.functions.arrays import or_empty
+from doorward.functions.arrays import or_empty, sorted_set
 from doorward.operators.grants import accounts, named_links, roles
 from doorward.operators.registration import DEFAULT_ROLE
 from doorward.plans.groups import count_by, union_all
@@ -51,7 +51,7 @@ def backtest_suggestions(tables: Tables, count: int = 3) -> DataFrame:
     The default role says nothing about a user and is left out.
     """
     special = F.col("role") != DEFAULT_ROLE
-    oldest_first = F.sort_array(F.collect_list(F.struct("assigned_at", "role_id", "role")))["role"]
+    oldest_first = sorted_set(F.struct("assigned_at", "role_id", "role"))["role"]
     holdings = materialize(
         named_links(tables)
         .where(special)

@@ -1,5 +1,7 @@
 """Grouping users by the resources that they ask for."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from doorward.analytics.usage import with_token_owner
 from doorward.functions.arrays import sorted_set
+from doorward.plans.concurrency import run_together
 from doorward.plans.groups import count_by
 from doorward.plans.joins import lookup
 from doorward.plans.lineage import materialize
@@ -17,8 +20,11 @@ def usage_profiles(tables: Tables, requests: DataFrame, min_requests: int = 10)
     """Per user with enough requests for known resources, their number and the map of `shares` by resource."""
     asks = requests.select("request_id", "token", "resource")
     known = lookup(asks, tables.permissions.select("resource"), ["resource"], "left_semi")
+    per_token = count_by(known.distinct(), ["token", "resource"], "asked")
     return (
-        count_by(with_token_owner(tables.sessions, known.distinct()), ["user_id", "resource"], "asked")
+        with_token_owner(tables.sessions, per_token)
+        .groupBy("user_id", "resource")
+        .agg(F.sum("asked").alias("asked"))
         .groupBy("user_id")
         .agg(
             F.sum("asked").alias("requests"),
@@ -30,8 +36,11 @@ def usage_profiles(tables: Tables, requests: DataFrame, min_requests: int = 10)
     )
 
 
-def cluster_users(tables: Tables, requests: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
-    """The `usage_profiles` with their k-means `cluster`, found with one dimension per resource of the catalog."""
+def cluster_users(tables: Tables, requests: DataFrame, clusters: int = 8, starts: int = 3) -> DataFrame:
+    """The `usage_profiles` with their k-means `cluster`, found with one dimension per resource of the catalog.
+
+    K-means can settle on a poor grouping, so the tightest of several random `starts` is kept.
+    """
     resources = tables.permissions.select(sorted_set("resource")).scalar()
     dense = F.transform("resources", lambda resource: F.zeroifnull(F.try_element_at("shares", resource)))
     profiles = usage_profiles(tables, requests)
@@ -40,7 +49,9 @@ def cluster_users(tables: Tables, requests: DataFrame, clusters: int = 8, seed:
     if points.isEmpty():
         return points.select(*profiles.columns, F.lit(0).alias("cluster"))
     points = points.withColumn("features", array_to_vector("point"))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)
+    runs = [KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster") for seed in range(starts)]
+    fitted = run_together(points.sparkSession, [partial(run.fit, points) for run in runs])
+    model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
     return model.transform(points).select(*profiles.columns, "cluster")
 
 

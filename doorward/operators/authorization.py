@@ -2,7 +2,7 @@
 
 A token is valid at a time if a session has exactly that token, is not revoked, expires strictly
 later, and belongs to a stored, active user: the caller. Nothing is trimmed or stripped from a token,
-and the session's creation time is not tested.
+and the session's creation time is not tested. A request with an empty token counts as having none.
 """
 
 from datetime import datetime
@@ -53,7 +53,7 @@ def session_states(tables: Tables, as_of: datetime) -> DataFrame:
 def token_is_valid(tables: Tables, tokens: DataFrame, as_of: datetime) -> DataFrame:
     """Add `valid`, never null, to rows with a `token`."""
     usable = lookup(live_sessions(tables.sessions, as_of), active_accounts(tables), ["user_id"], "left_semi")
-    valid = usable.where("token <> ''").selectExpr("token", "true AS valid").distinct()
+    valid = usable.selectExpr("token", "true AS valid").distinct()
     return lookup(tokens, valid, ["token"]).select(*tokens.columns, F.col("valid").isNotNull().alias("valid"))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from doorward.functions.arrays import or_empty, sorted_set
 from doorward.operators.grants import accounts, permissions, role_grants, role_sets, roles
 from doorward.operators.rows import apply_defaults, cascade_delete
-from doorward.plans.groups import count_by
 from doorward.sources.literals import literal_rows
 from doorward.tables import Changes, Tables
 
@@ -160,7 +159,7 @@ def permission_retirement_impact(tables: Tables, condition: Column | str) -> Dat
     return (
         roles(tables)
         .join(per_role, "role_id", "left")
-        .join(count_by(members, ["role_id"], "users_affected"), "role_id", "left")
+        .join(members.groupBy("role_id").agg(F.count_distinct("user_id").alias("users_affected")), "role_id", "left")
         .select("role", or_empty("permissions_removed"), "grants_left", "users_affected")
         .fillna(0)
     )

@@ -44,7 +44,7 @@ def user_profiles(tables: Tables, *extra: str) -> DataFrame:
 
 def users_per_role(tables: Tables) -> DataFrame:
     """`(role, user_count, position)`, the largest role first. Inactive members count; empty roles have 0."""
-    members = count_by(tables.user_roles, ["role_id"], "user_count")
+    members = tables.user_roles.groupBy("role_id").agg(F.count_distinct("user_id").alias("user_count"))
     counted = roles(tables).join(members, "role_id", "left").fillna({"user_count": 0})
     # The ranking sees one row per role, however many memberships there are.
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("user_count"), "role", "user_count")))

@@ -37,7 +37,7 @@ def register_permission_check(tables: Tables) -> None:
 
 def register_token_check(tables: Tables) -> None:
     """Define `is_token_valid(token, as_of)` over `tables`. A null argument gives false."""
-    unrevoked = tables.sessions.where("active AND token <> ''")
+    unrevoked = tables.sessions.where("active")
     usable = lookup(unrevoked, active_accounts(tables), ["user_id"], "left_semi").select("token", "expires_at")
     usable.createOrReplaceTempView("doorward_usable_tokens")
     usable.sparkSession.sql(_IS_TOKEN_VALID)

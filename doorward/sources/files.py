@@ -6,12 +6,16 @@ Nothing is ever overwritten. Like streaming checkpoints, this needs a file syste
 
 import json
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -86,14 +90,31 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
-    """Have `write` fill a fresh shared folder that is removed when the application ends."""
+    """Have `write` fill a fresh shared folder, which lasts to the end of the `scratch_scope` or application."""
     path = fresh_folder(spark, "scratch")
     write(path)
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)
+    if (made := _scoped_scratch.get()) is not None:
+        made.append(path)
+    else:
+        system, location = _locate(spark, path)
+        system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving the scratch folders made within, so that an endless stream does not pile them up."""
+    made: list[str] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for path in made:
+            system, location = _locate(spark, path)
+            system.delete(location, True)
+
+
 @cache
 def _local_root() -> str:
     return tempfile.mkdtemp(prefix="doorward-")

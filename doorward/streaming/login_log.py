@@ -9,7 +9,7 @@ from doorward.functions.times import from_instant, to_instant
 from doorward.operators.reports import failures_by_day
 from doorward.sources.daily_log import with_day
 from doorward.sources.literals import literal_rows
-from doorward.streaming.runner import DEFAULT_OPTIONS, StreamOptions, for_each_batch, start
+from doorward.streaming.runner import DEFAULT_OPTIONS, StreamOptions, for_each_batch, start, starting_with
 from doorward.streaming.sinks import KeyedTable
 
 ALERT_WINDOW = "10 minutes"
@@ -30,7 +30,9 @@ def stream_failed_logins_per_day(
 ) -> StreamingQuery:
     """Keep the failures per day current. The state is one number per day, so no row is ever too late."""
     counts = daily_failures(logs.sparkSession, folder)
-    return for_each_batch(failures_by_day(logs), folder, counts.upsert, options, "update")
+    # Every state partition is committed in every batch, and a few are enough for a calendar of days.
+    with starting_with(logs.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+        return for_each_batch(failures_by_day(logs), folder, counts.upsert, options, "update")
 
 
 def failure_alerts(spark: SparkSession, folder: str) -> KeyedTable:

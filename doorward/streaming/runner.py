@@ -1,20 +1,25 @@
 """Starting streams so that they survive restarts and keep the batch operators' skew handling."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from doorward.sources import files
+
 # Unless the session chooses otherwise, state is kept on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,6 +44,14 @@ DEFAULT_OPTIONS = StreamOptions()
 
 def once_per_request(requests: DataFrame, options: StreamOptions) -> DataFrame:
     """Drop redelivered requests. The state holds their ids and nothing else."""
+
+    def without_local_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk["request_id"].to_numpy(), return_index=True)
+            yield chunk.take(firsts)
+
+    # A stream's dropDuplicates has no map side, so a storm of retries would reach one task whole.
+    requests = requests.mapInArrow(without_local_copies, requests.schema)
     if options.state_horizon is None:
         return requests.dropDuplicates(["request_id"])
     # The watermark follows arrival rather than `ts`, so no request is dropped for being late.
@@ -53,7 +66,7 @@ def once_per_request(requests: DataFrame, options: StreamOptions) -> DataFrame:
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, options: StreamOptions) -> StreamingQuery:
     """Start or resume a stream whose progress is kept in `folder`."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    with _state_on_disk(spark):
+    with starting_with(spark, {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
@@ -75,7 +88,8 @@ def for_each_batch(
         try:
             # State advances only if the whole batch is computed, even when its output exists already.
             rows.count()
-            handle(rows, batch_id)
+            with files.scratch_scope(spark):
+                handle(rows, batch_id)
         finally:
             rows.unpersist()
             spark.catalog.dropGlobalTempView(view)
@@ -84,13 +98,16 @@ def for_each_batch(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so these need to hold only until then."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give settings to the streams started within. They copy the session's, which is then put back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -130,3 +130,22 @@ def test_the_command_line_hashes_with_scrypt_and_takes_requests_from_another_fol
     published = open_tables(spark, tmp_path / "out")
     assert published.users.where("id = 2").first()["password_hash"].startswith("scrypt$")
     assert tuples(published.user_roles, "user_id", "role_id") == [(1, 1), (2, 2)]
+
+
+def test_a_scratch_scope_removes_only_what_was_made_within(spark):
+    def write_scratch():
+        return files.write_scratch(spark, spark.range(1).write.parquet)
+
+    outside = write_scratch()
+    with files.scratch_scope(spark):
+        inside = write_scratch()
+    assert files.exists(spark, outside) and not files.exists(spark, inside)
+
+
+def test_very_long_text_and_distant_times_survive_the_database(spark):
+    extremes = {"last_name": "é\0" * 50_000, "created_at": datetime(1, 1, 1), "updated_at": datetime.max}
+    users = frame(spark, "users", [user(2**63 - 1, **extremes), user(-(2**63))])
+    with jdbc.in_process_database(spark) as database:
+        for _ in range(2):
+            jdbc.write_jdbc(users, database, "users")
+        assert tuples(jdbc.read_jdbc(spark, database, "users")) == tuples(users)
