@@ -41,7 +41,8 @@ def right_size_roles(tables: Tables, requests: DataFrame) -> DataFrame:
     needs = user_needs(tables, requests)
     offers = role_catalog(tables).selectExpr("role_id", "role", "size(grants) AS size", "explode(grants) AS need")
     options = (
-        spread(needs.select("needs").distinct(), "needs")
+        needs.select("needs")
+        .distinct()
         .withColumn("need", F.explode("needs"))
         .join(offers, "need")
         .groupBy("needs", "role_id", "role", "size")
@@ -53,7 +54,7 @@ def right_size_roles(tables: Tables, requests: DataFrame) -> DataFrame:
     start = F.struct(F.col("needs").alias("open"), nothing_chosen.alias("chosen"))
     # Every choice covers at least one need, so one step per need is enough.
     chosen = F.aggregate("needs", start, lambda cover, _: _choose_next(cover), lambda cover: cover.chosen)
-    steps = options.select("needs", F.posexplode(chosen))
+    steps = spread(options).select("needs", F.posexplode(chosen))
     return lookup(needs, steps, ["needs"], "inner").selectExpr("user_id", "pos + 1 AS step", "col.*")
 
 

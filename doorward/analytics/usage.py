@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorward.functions.arrays import or_empty, sorted_set
+from doorward.operators.authorization import sessions_live_for
 from doorward.operators.grants import active_accounts, permission_lists, permissions
 from doorward.plans.joins import lookup
 from doorward.tables import Tables
@@ -25,7 +26,7 @@ def permission_use(tables: Tables, requests: DataFrame) -> DataFrame:
 
     `held` lists `(permission_id, permission)` and `used` lists `(permission_id, last_used)`, both sorted.
     """
-    sessions = tables.sessions.where(F.col("active") & (F.col("expires_at") > requests.select(F.min("ts")).scalar()))
+    sessions = sessions_live_for(tables.sessions, requests)
     lifetimes = sessions.groupBy("token", "user_id").agg(F.max("expires_at").alias("expires_at"))
     latest = (
         lookup(requests.select("token", "ts", "resource", "action").dropna(), lifetimes, ["token"], "inner")

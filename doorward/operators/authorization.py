@@ -41,6 +41,11 @@ def live_sessions(sessions: DataFrame, as_of: datetime) -> DataFrame:
     return sessions.where(F.col("active") & (F.col("expires_at") > timestamp(as_of)))
 
 
+def sessions_live_for(sessions: DataFrame, requests: DataFrame) -> DataFrame:
+    """The sessions still live at the earliest request. Most ended before that, and are skipped at the scan."""
+    return live_sessions(sessions, requests.agg(F.min("ts")).first()[0] or datetime.max)
+
+
 def session_states(tables: Tables, as_of: datetime) -> DataFrame:
     """Live sessions as `usable`, `revivable` (the account is disabled) or `orphan` (it is gone)."""
     sessions = live_sessions(tables.sessions, as_of).selectExpr("id AS session_id", "user_id", "expires_at")
@@ -68,12 +73,8 @@ def resolve_sessions(tables: Tables, requests: DataFrame, callers: DataFrame | N
             needed about a caller belongs in here, so that the requests are joined only once.
     """
     callers = active_accounts(tables) if callers is None else callers
-    # Most stored sessions ended before the batch began; they are dropped at the scan.
-    earliest = requests.select(F.min("ts")).scalar()
-    sessions = tables.sessions.where("active AND token <> ''").where(F.col("expires_at") > earliest)
-    held = lookup(
-        sessions.selectExpr("token", "expires_at", "id AS session_id", "user_id"), callers, ["user_id"], "inner"
-    )
+    sessions = sessions_live_for(tables.sessions, requests).where("token <> ''").withColumnRenamed("id", "session_id")
+    held = lookup(sessions.select("token", "expires_at", "session_id", "user_id"), callers, ["user_id"], "inner")
     # Should a token be stored twice, it is valid for as long as its longest session.
     holders = last_per_key(held, ["token"], ["expires_at", "session_id"]).select(
         "token", F.struct("expires_at", "session_id", *callers.columns).alias("caller")
