@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from doorward.functions.arrays import or_empty, sorted_set
 from doorward.functions.log_events import is_failure, is_login
-from doorward.functions.secrets import ALL_SCHEMES, PasswordScheme
+from doorward.functions.secrets import ALL_SCHEMES, PasswordScheme, password_matches
 from doorward.functions.text import is_missing
 from doorward.functions.times import hour_start, interval, time_slot
-from doorward.operators.credentials import verify_passwords
-from doorward.plans.groups import count_by, first_per_key
+from doorward.plans.groups import count_by, first_per_key, spread
 from doorward.plans.joins import lookup
 from doorward.plans.lineage import materialize
 from doorward.plans.ordered import with_preceding
@@ -147,6 +146,9 @@ def weak_password_audit(
         .selectExpr("pos + 1 AS password_rank", "col.password", "col.reach")
     )
     # Every hash has its own salt, so each account takes `top` tests. `sprayed` has at most `top` rows.
-    guesses = users.withColumn("password_rank", F.explode(F.sequence(F.lit(1), F.lit(top))))
-    tested = verify_passwords(guesses.join(F.broadcast(sprayed), "password_rank"), schemes)
-    return tested.where("matches").selectExpr("id AS user_id", "email", "active", "password_rank", "reach")
+    guesses = spread(users).withColumn("password_rank", F.explode(F.sequence(F.lit(1), F.lit(top))))
+    return (
+        guesses.join(F.broadcast(sprayed), "password_rank")
+        .where(password_matches(F.col("password"), F.col("password_hash"), schemes))
+        .selectExpr("id AS user_id", "email", "active", "password_rank", "reach")
+    )

@@ -116,6 +116,28 @@ def unused_permissions(tables: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
+def duty_conflicts(tables: Tables, requests: DataFrame, making: str = "write", checking: str = "approve") -> DataFrame:
+    """Active users who may both make and check changes to one resource, and when they last did each.
+
+    A conflict is `exercised` if the user really did both.
+    """
+    duties = permissions(tables).where(F.col("action").isin(making, checking))
+    held = permission_use(tables, requests).withColumn("permission_id", F.explode("held.permission_id"))
+    last_used = F.expr("try_element_at(map_from_entries(used), permission_id)")
+    return (
+        lookup(held, duties, ["permission_id"], "inner")
+        .groupBy("user_id", "resource")
+        .agg(
+            F.expr("min(action) <> max(action) AS holds_both"),
+            F.max(F.when(F.col("action") == making, last_used)).alias("last_made"),
+            F.max(F.when(F.col("action") == checking, last_used)).alias("last_checked"),
+        )
+        .where("holds_both")
+        .drop("holds_both")
+        .withColumn("exercised", F.isnotnull("last_made") & F.isnotnull("last_checked"))
+    )
+
+
 def role_catalog(tables: Tables) -> DataFrame:
     """`(role_id, role, grants)` for every role, `grants` being the sorted ids of its existing permissions."""
     grants = role_grants(tables).groupBy("role_id").agg(sorted_set("permission_id").alias("grants"))
@@ -155,6 +177,7 @@ def role_overlap(tables: Tables) -> DataFrame:
             count_by(granted_together, ["role_ids"], "permissions"),
         ]
     )
+    # Pairs are formed per distinct set, which is no larger than the catalog, and never among users.
     # A role paired with itself yields its own totals.
     shared = materialize(
         sets.selectExpr("*", "posexplode(role_ids) AS (place, one)")

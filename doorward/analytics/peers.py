@@ -9,6 +9,7 @@ good peer is enough, so the search goes from cheap to costly and a user leaves i
 """
 
 from fractions import Fraction
+from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from doorward.plans.joins import lookup
 from doorward.plans.lineage import materialize
 from doorward.plans.ordered import number_rows
 
-_BANDS = 8
-_HASHES_PER_BAND = 3
+# Narrow bands find peers where users are sparse, and wide ones keep buckets small where they are dense.
+_BAND_WIDTHS = (3, 4, 4, 5, 5, 6, 6, 8)
+_MIN_HASHES = 24
+_BITMAP_WORDS = 2
 _SALTS = 32
 
 
@@ -34,7 +37,7 @@ def similar_usage_peers(
 ) -> DataFrame:
     """`(user_id, set_size, peer_id, similarity)` among the users who asked for at least `min_size` things.
 
-    The peer is at least `acceptable`ly similar. Everyone who has an `assured`ly similar peer gets a row.
+    A peer's similarity is at least `acceptable`. Everyone who has a peer at `assured` or above gets a row.
     """
     if not 0 < acceptable <= assured <= 1:
         raise ValueError("the thresholds must satisfy 0 < acceptable <= assured <= 1")
@@ -47,8 +50,9 @@ def similar_usage_peers(
         shared = F.size(F.array_intersect("items", "peer.items"))
         similarity = shared / (F.col("set_size") + F.col("peer.set_size") - shared)
         scored = pairs.select("first", similarity.alias("similarity"), F.col("peer.first").alias("peer_id"))
-        good = scored.where(F.col("similarity") >= float(acceptable))
-        return last_per_key(good, ["first"], ["similarity", "peer_id"])
+        # Filtering after the aggregate keeps the costly intersection out of the join's cheap conditions.
+        best = last_per_key(scored, ["first"], ["similarity", "peer_id"])
+        return best.where(F.col("similarity") >= float(acceptable))
 
     twins = profiles.where("first <> last").withColumn("peer", _as_peer())
     quick = materialize(best_of(union_all([twins, _anchor_pairs(profiles)])))
@@ -73,12 +77,11 @@ def _item_sets(sessions: DataFrame, requests: DataFrame, min_size: int, acceptab
 
 
 def _anchor_pairs(profiles: DataFrame) -> DataFrame:
-    def min_hash(seed: int) -> str:
-        return f"array_min(transform(items, item -> xxhash64(item, {seed})))"
-
-    seeds = (range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND) for band in range(_BANDS))
-    buckets = (F.xxhash64(*(F.expr(min_hash(seed)) for seed in band)) for band in seeds)
-    bucketed = profiles.withColumn("bucket", F.explode(F.array(*buckets)))
+    min_hashes = [f"array_min(transform(items, item -> xxhash64(item, {seed})))" for seed in range(_MIN_HASHES)]
+    in_turn = cycle(F.col("signature")[place] for place in range(_MIN_HASHES))
+    buckets = F.array(*(F.xxhash64(*islice(in_turn, width)) for width in _BAND_WIDTHS))
+    signed = spread(profiles).withColumn("signature", F.array(*map(F.expr, min_hashes)))
+    bucketed = signed.select(*profiles.columns, F.explode(buckets).alias("bucket"))
     # The smallest set of a bucket has the least to disagree about; the other anchor is a random member.
     anchors = bucketed.groupBy("bucket").agg(
         F.array(F.min(_as_peer()), F.max_by(_as_peer(), F.xxhash64("bucket", "first"))).alias("anchors")
@@ -91,23 +94,37 @@ def _prefix_pairs(probes: DataFrame, profiles: DataFrame, threshold: Fraction) -
     """Candidates that include every pair at least `threshold` similar.
 
     Such a pair meets on its rarest shared item, from which on both sets must have enough items left.
+    Most pairs that meet are dismissed inside the join because their bitmaps differ in too many bits.
     """
+    words = [f"word_{number}" for number in range(_BITMAP_WORDS)]
 
     def rare_items(sets: DataFrame) -> DataFrame:
         return (
-            sets.selectExpr("*", "posexplode(items) AS (place, item)")
-            .withColumn("left", F.expr("size(items) - place"))
-            .where(_at_least(F.col("left"), threshold, F.col("set_size")))
+            sets.withColumns({word: _bitmap_word(number) for number, word in enumerate(words)})
+            .selectExpr("*", "posexplode(items) AS (place, item)")
+            .where(_at_least(F.size("items") - F.col("place"), threshold, F.col("set_size")))
         )
 
     # There are few distinct items, so each one's list is salted over many tasks.
-    salt = F.pmod(F.hash("first"), F.lit(_SALTS)).alias("salt")
-    index = rare_items(profiles).select("item", salt, F.col("left").alias("peer_left"), _as_peer().alias("peer"))
+    index = rare_items(profiles).select(
+        "item",
+        F.pmod(F.hash("first"), F.lit(_SALTS)).alias("salt"),
+        _as_peer().alias("peer"),
+        *(F.col(column).alias(f"peer_{column}") for column in ("set_size", *words)),
+    )
     salted = rare_items(probes).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    most_shared = F.least("left", "peer_left")
-    reachable = _at_least(most_shared, threshold, F.col("set_size") + F.col("peer.set_size") - most_shared)
     pairs = spread(salted, "item", "salt").join(spread(index, "item", "salt").hint("merge"), ["item", "salt"])
-    return pairs.where(reachable & (F.col("peer.first") != F.col("first")))
+
+    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"peer_{word}"))) for word in words)
+    sizes = F.col("set_size") + F.col("peer_set_size")
+    return pairs.where(_at_least(sizes - differing, threshold, sizes + differing)).where("peer.first <> first")
+
+
+def _bitmap_word(number: int) -> Column:
+    """One word of a bitmap in which each item sets one bit. Two sets differ in at least as many items as bits."""
+    own_items = f"filter(items, item -> item % {_BITMAP_WORDS} = {number})"
+    bit = f"shiftleft(1L, int(item div {_BITMAP_WORDS} % 64))"
+    return F.expr(f"aggregate({own_items}, 0L, (word, item) -> word | {bit})")
 
 
 def _as_peer() -> Column:

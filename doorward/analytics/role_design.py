@@ -124,6 +124,7 @@ def _best_merges(demand: DataFrame, grouping: DataFrame) -> list[tuple[int, int,
         .groupBy("needs", "users")
         .agg(F.collect_set(F.struct("role_id", "size")).alias("roles"))
     )
+    # Pairs are formed per distinct set of needs, which is no larger than the catalog, and never among users.
     together = (
         role_sets.withColumn("a", F.explode("roles"))
         .withColumn("b", F.explode("roles"))

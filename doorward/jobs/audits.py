@@ -28,6 +28,12 @@ def unused_permissions(spark: SparkSession, source: Source) -> DataFrame:
     return entitlements.unused_permissions(tables, tables.access_requests)
 
 
+def duty_conflicts(spark: SparkSession, source: Source, making: str = "write", checking: str = "approve") -> DataFrame:
+    """Separation of duties: users who could approve their own changes to a resource, and whether they did both."""
+    tables = open_tables(spark, source)
+    return entitlements.duty_conflicts(tables, tables.access_requests, making, checking)
+
+
 def redundant_role_assignments(spark: SparkSession, source: Source) -> DataFrame:
     """Role assignments that could each be removed without the user losing a permission."""
     return entitlements.redundant_role_assignments(open_tables(spark, source))

@@ -23,6 +23,7 @@ def suggest_roles(holdings: DataFrame, catalog: DataFrame, count: int = 3) -> Da
     members = sets.withColumn("role", F.explode("held"))
     known = union_all([members, catalog.selectExpr("role", "0 AS users")])
     popularity = known.groupBy("role").agg(F.sum("users").alias("holders"))
+    # Pairs are formed per distinct list, which is no longer than the catalog, and never among users.
     affinity = (
         members.withColumn("candidate", F.explode(F.array_remove("held", F.col("role"))))
         .groupBy("role", "candidate")

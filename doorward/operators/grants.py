@@ -77,14 +77,14 @@ def user_role_pairs(tables: Tables, how: str = "left") -> DataFrame:
 def permission_lists(tables: Tables, entry: Column, only: DataFrame | None = None) -> DataFrame:
     """`(user_id, held)`: the sorted distinct values of `entry` over the `permissions` that roles give a user.
 
-    Memberships are shuffled as bare id pairs. Each role's list is attached afterwards, inside the
+    Users are shuffled with just their role ids. Each role's list is attached afterwards, inside the
     partition that the user is already in, so the fan-out to permissions never crosses the network.
     """
     granted = tables.role_permissions.join(permissions(tables), "permission_id")
     per_role = granted.groupBy("role_id").agg(F.collect_set(entry).alias("entries"))
-    links = lookup(memberships(tables, only), role_grants(tables).select("role_id"), ["role_id"], "left_semi")
+    links = role_sets(tables, role_grants(tables), only).select("user_id", F.explode("role_ids").alias("role_id"))
     return (
-        lookup(links.select("user_id", "role_id").repartition("user_id"), per_role, ["role_id"])
+        lookup(links, per_role, ["role_id"])
         .groupBy("user_id")
         .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("entries")))).alias("held"))
     )

@@ -96,9 +96,10 @@ def _catalog(rng):
         {"id": key, "name": name, "resource": resource, "action": action, "description": rng.choice([None, "« x »"])}
         for key, (name, resource, action) in enumerate(named, 1)
     ]
-    # Role 12 and permission 16 are gone, and the last grant is stored twice.
-    granted = {1: range(1, 11), 2: [1, 5, 6], 3: [5], 4: [8, 16], 5: [5, 7], 6: [12], 7: [6], 8: [6, 13], 9: [6, 13]}
-    granted |= {10: [1, 2], 12: [1, 2, 9, 9]}
+    permissions.append({"id": 17, "name": "approve_docs", "resource": "docs", "action": "approve", "description": ""})
+    # Role 12 and permission 18 are gone, and the last grant is stored twice.
+    granted = {1: range(1, 11), 2: [1, 5, 6], 3: [5], 4: [8, 17, 18], 5: [5, 7], 6: [12], 7: [6]}
+    granted |= {8: [6, 13], 9: [6, 13], 10: [1, 2], 12: [1, 2, 9, 9]}
     shares = {1: 0.4, 2: 0.4, 3: 0.8, 4: 0.2, 5: 0.3, 6: 0.2, 7: 0.2, 8: 0.3, 9: 0.3, 11: 0.2, 12: 0.15}
     links = [
         {"user_id": user_id, "role_id": role_id, "assigned_at": _sometimes(rng, _moment(rng))}
@@ -196,7 +197,7 @@ def _access(rng, sessions):
     return {
         "token": _token(rng, sessions),
         "resource": rng.choice(["users", "docs", "docs", "", "Docs", None]),
-        "action": rng.choice(["read", "read", "write", "delete", "export", None]),
+        "action": rng.choice(["read", "read", "write", "delete", "export", "approve", None]),
     }
 
 
