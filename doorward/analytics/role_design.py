@@ -69,7 +69,7 @@ def mine_roles(tables: Tables, requests: DataFrame, target_roles: int = 32) -> M
     demand = materialize(count_by(needs, ["needs"], "users")).withColumn("permission_id", F.explode("needs"))
     grouping = materialize(demand.selectExpr("permission_id", "permission_id AS role_id", "1 AS size").distinct())
     excess = grouping.count() - target_roles
-    while excess > 0 and (merges := _best_merges(demand, grouping)[:excess]):
+    while excess > 0 and (merges := _best_merges(demand, grouping, excess)):
         grouping = materialize(_merged(grouping, merges))
         excess -= len(merges)
 
@@ -117,8 +117,8 @@ def _merged(grouping: DataFrame, merges: list[tuple[int, int, int]]) -> DataFram
     )
 
 
-def _best_merges(demand: DataFrame, grouping: DataFrame) -> list[tuple[int, int, int]]:
-    """Pairs of roles that are each other's cheapest partner, with their joint size, the cheapest first."""
+def _best_merges(demand: DataFrame, grouping: DataFrame, excess: int) -> list[tuple[int, int, int]]:
+    """Cheap pairs of roles with their joint size, no role twice, towards getting rid of `excess` roles."""
     role_sets = (
         demand.join(grouping, "permission_id")
         .groupBy("needs", "users")
@@ -139,10 +139,14 @@ def _best_merges(demand: DataFrame, grouping: DataFrame) -> list[tuple[int, int,
         .orderBy("surplus", "a", "b")
         .take(_PAIRS_PER_PASS)
     )
-    merges, has_cheaper_pair = [], set()
+    merges, taken, considered = [], set(), set()
     for pair in cheapest:
+        # The roles seen so far could take up the whole excess, so dearer pairs may never be needed.
+        if len(considered) > excess:
+            break
         role_ids = (pair.a.role_id, pair.b.role_id)
-        if has_cheaper_pair.isdisjoint(role_ids):
+        considered.update(role_ids)
+        if taken.isdisjoint(role_ids):
+            taken.update(role_ids)
             merges.append((*role_ids, pair.a.size + pair.b.size))
-        has_cheaper_pair.update(role_ids)
     return merges

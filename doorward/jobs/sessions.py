@@ -14,7 +14,7 @@ from doorward.plans.lineage import materialize
 from doorward.schema import LOGIN_LOGS, SESSIONS
 from doorward.sources import daily_log, files
 from doorward.sources.snapshots import Snapshot, Source, open_tables
-from doorward.tables import Tables
+from doorward.tables import Tables, greatest_id
 
 
 def process_logins(
@@ -84,7 +84,7 @@ def append_audit_log(
 
     events = logins.logged_events(materialize(_decide_traffic(tables, schemes).drop("token")))
     unlogged = events.join(daily_log.logged_for(log, events), daily_log.REQUEST_KEY, "left_anti")
-    last_id = max(tables.last_id("login_logs"), Tables.of(login_logs=log).last_id("login_logs"))
+    last_id = greatest_id(log, tables.last_id("login_logs"))
     daily_log.append_to_daily_log(logins.audit_rows(unlogged, last_id), path)
 
     stored = daily_log.logged_for(daily_log.read_daily_log(spark, path), events)

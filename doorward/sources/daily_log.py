@@ -37,7 +37,7 @@ def logged_for(log: DataFrame, requests: DataFrame) -> DataFrame:
 
 def append_to_daily_log(rows: DataFrame, path: str) -> None:
     """Add rows as new files, leaving the existing ones untouched. One writer at a time."""
-    _day_writer(rows).mode("append").parquet(path)
+    files.add_partitioned_files(rows.sparkSession, path, _day_writer(rows).parquet)
 
 
 def _day_writer(rows: DataFrame):

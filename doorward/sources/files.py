@@ -55,6 +55,24 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
         raise OSError(f"could not move {staged} to {path}; is another run writing there?")
 
 
+def add_partitioned_files(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have `write` produce partition folders aside, then move their files into those of `folder`.
+
+    Spark's own append mode shares one work folder between runs, and would also publish the tasks that
+    an earlier, killed run had finished.
+    """
+    staged = f"{folder}/_unfinished-{uuid4().hex}"
+    write(staged)
+    system, own_folder = _locate(spark, staged)
+    for partition in list_names(spark, staged):
+        target = _locate(spark, f"{folder}/{partition}")[1]
+        system.mkdirs(target)
+        for name in list_names(spark, f"{staged}/{partition}"):
+            if not system.rename(_locate(spark, f"{staged}/{partition}/{name}")[1], target):
+                raise OSError(f"could not move {name} into {folder}/{partition}")
+    system.delete(own_folder, True)
+
+
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Save a small JSON file of metadata, once."""
 

@@ -78,16 +78,20 @@ class Tables:
         any row points at, so a new account never inherits the sessions or roles of a vanished one.
         """
         if name not in self._last_ids:
-            columns = [(SPECS[name], "id"), *children_of(name)]
-            ids = [self[spec.name].select(F.col(c).alias("id")) for spec, c in columns if spec.name in self]
-            self._last_ids[name] = _greatest_id(union_all(ids)) if ids else 0
+            held = greatest_id(self[name]) if name in self else 0
+            pointed_at = [
+                self[child.name].select(F.col(column).alias("id"))
+                for child, column in children_of(name)
+                if child.name in self
+            ]
+            self._last_ids[name] = greatest_id(union_all(pointed_at), held) if pointed_at else held
         return self._last_ids[name]
 
     def last_ids_after(self, changes: Changes) -> dict[str, int]:
         """The last issued ids once `changes` are applied. Deleting rows never lowers them."""
         moved = {name: self.last_id(name) for name in changes.names if SPECS[name].has_ids}
         for name in moved.keys() & changes.appended.keys():
-            moved[name] = max(moved[name], _greatest_id(changes.appended[name]))
+            moved[name] = greatest_id(changes.appended[name], moved[name])
         return self._last_ids | moved
 
     def apply(self, changes: Changes) -> "Tables":
@@ -102,5 +106,6 @@ class Tables:
         return Tables(loaders, self.last_ids_after(changes))
 
 
-def _greatest_id(rows: DataFrame) -> int:
-    return max(rows.agg(F.max("id")).first()[0] or 0, 0)
+def greatest_id(rows: DataFrame, at_least: int = 0) -> int:
+    """The greatest `id` above `at_least`, else that. Parquet statistics spare reading the lower ones."""
+    return rows.where(F.col("id") > at_least).agg(F.max("id")).first()[0] or at_least

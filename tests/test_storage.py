@@ -1,4 +1,4 @@
-"""Snapshots, typed reads, database transfers and the command line."""
+"""Snapshots, typed reads, database transfers and the command line. All credentials here are made up."""
 
 import json
 from datetime import datetime

@@ -1,4 +1,4 @@
-"""What the jobs that change tables leave behind, beyond the answers that they return."""
+"""What the jobs that change tables leave behind, beyond their answers. All passwords here are made up."""
 
 import json
 from datetime import timedelta
@@ -7,7 +7,7 @@ from uuid import UUID
 
 import pytest
 
-from doorward import Folders, open_tables
+from doorward import Folders, Tables, open_tables
 from doorward.jobs import accounts, catalog, quality, reports, serving, sessions
 from doorward.operators import constraints, logins, policy, registration, rows
 from doorward.schema import ACCOUNT_IMPORTS, STORED
@@ -105,6 +105,10 @@ def test_appending_to_the_daily_log_skips_what_it_has_and_touches_no_file(spark,
     half = write_export(tmp_path / "half", awkward | {"login_attempts": awkward["login_attempts"][::2]})
     first = records(sessions.append_audit_log(spark, half, str(log)))
     before = {path: path.read_bytes() for path in log.rglob("*.parquet")}
+    # What a killed Spark writer leaves behind must not be published by the next append.
+    leftover = log / "_temporary" / "0" / "task_0_0_m_0" / "day=2024-01-30"
+    leftover.mkdir(parents=True)
+    (leftover / "stale.parquet").write_bytes(next(iter(before.values())))
     whole = records(sessions.append_audit_log(spark, awkward_dir, str(log)))
 
     assert multiset(first) < multiset(whole)
@@ -153,7 +157,7 @@ def test_retiring_a_role_or_permission_takes_its_links_along(spark):
 
 
 def test_defaults_fill_absent_columns_but_not_given_nulls(spark):
-    tables = tables_of(spark, users=[user(5)])
+    tables = Tables.of(users=frame(spark, "users", [user(5)]))
     new = literal_rows(
         spark, [("b@x", "h", None), ("a@x", "h", None)], "email string, password_hash string, updated_at timestamp_ntz"
     )
