@@ -121,11 +121,11 @@ def duty_conflicts(tables: Tables, requests: DataFrame, making: str = "write", c
 
     A conflict is `exercised` if the user really did both.
     """
-    duties = permissions(tables).where(F.col("action").isin(making, checking))
-    held = permission_use(tables, requests).withColumn("permission_id", F.explode("held.permission_id"))
+    duties = tables.replacing(permissions=tables.permissions.where(F.col("action").isin(making, checking)))
+    held = permission_use(duties, requests).withColumn("permission_id", F.explode("held.permission_id"))
     last_used = F.expr("try_element_at(map_from_entries(used), permission_id)")
     return (
-        lookup(held, duties, ["permission_id"], "inner")
+        lookup(held, permissions(duties), ["permission_id"], "inner")
         .groupBy("user_id", "resource")
         .agg(
             F.expr("min(action) <> max(action) AS holds_both"),
