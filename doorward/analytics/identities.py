@@ -72,7 +72,10 @@ def _within_reach(column: str, others: DataFrame, their_column: str) -> Column:
 
 def _deletions(texts: DataFrame, column: str, id_column: str) -> DataFrame:
     """A hash of each text whole, and of the text less each one of its characters."""
-    cuts = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.char_length(column))))
-    rest = F.concat(F.substr(column, F.lit(1), F.col("cut") - 1), F.substr(column, F.col("cut") + 1))
+    cut, one = F.col("cut"), F.lit(1)
+    # Every deletion within a run of one character gives the same text, so only the first is made.
+    opens_run = (cut <= 1) | (F.substr(column, cut, one) != F.substr(column, cut - 1, one))
+    cuts = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.char_length(column)))).where(opens_run)
+    rest = F.concat(F.substr(column, one, cut - 1), F.substr(column, cut + 1))
     # Spark's size estimate misses this fan-out, so it must not choose a broadcast from it.
     return cuts.select(id_column, F.xxhash64(rest).alias("deletion")).hint("merge")

@@ -4,13 +4,14 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
-from doorward.analytics import peers, revocation, sketches
+from doorward.analytics import identities, peers, revocation, sketches
 from doorward.jobs import activity, audits, security
 from tests.one_at_a_time import Directory
-from tests.support import frame, read_export, records, request, session, tuples
+from tests.support import WRONG_PASSWORD, frame, log_row, read_export, records, request, session, tuples, user
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -76,6 +77,20 @@ def test_peers_are_found_in_a_crowd_of_near_misses(spark):
     )
 
 
+def test_every_single_edit_is_found_and_no_double_one(spark):
+    def one_edit_from(text):
+        cuts = [(text[:place], text[place:]) for place in range(len(text) + 1)]
+        return {head + put + tail[dropped:] for head, tail in cuts for put in ("", "a", "😀") for dropped in (0, 1)}
+
+    texts = ["".join(letters) for length in range(6) for letters in product("a😀", repeat=length)]
+    stored, typed = texts[::3], texts[1::3] + texts[2::3]
+    users = [user(n, email=text) for n, text in enumerate(stored)]
+    logs = [log_row(n, None, None, WRONG_PASSWORD, attempted_email=text) for n, text in enumerate(typed)]
+    found = identities.mistyped_emails(frame(spark, "users", users), frame(spark, "login_logs", logs))
+    expected = sorted((text, email) for text in typed for email in stored if email in one_edit_from(text))
+    assert tuples(found, "attempted_email", "email") == expected
+
+
 def test_right_sizing_is_the_greedy_cover(spark, export):
     rows = read_export(export)
     names = {row["id"]: row["name"] for row in rows["permissions"]}

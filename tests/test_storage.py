@@ -149,3 +149,11 @@ def test_very_long_text_and_distant_times_survive_the_database(spark):
         for _ in range(2):
             jdbc.write_jdbc(users, database, "users")
         assert tuples(jdbc.read_jdbc(spark, database, "users")) == tuples(users)
+
+
+def test_the_command_line_reads_a_policy_from_a_file(spark, tmp_path):
+    wanted = {"roles": [["ops", None]], "permissions": [["run", "jobs", "run", None]], "grants": {"ops": ["*"]}}
+    (tmp_path / "policy.json").write_text(json.dumps(wanted))
+    folders = ["--input", write_export(tmp_path / "export", {}), "--output", f"{tmp_path}/out"]
+    cli.main(["install_access_policy", *folders, "--policy", f"{tmp_path}/policy.json"])
+    assert tuples(open_tables(spark, tmp_path / "out").role_permissions) == [(1, 1)]

@@ -1,13 +1,15 @@
 """Streams end in the batch result however their input is ordered, cut, repeated and interrupted."""
 
+import json
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from doorward import open_tables
+from doorward import Folders, Snapshot, open_tables
 from doorward.jobs import sql, streams
 from doorward.schema import SPECS
 from doorward.sources.literals import literal_rows
@@ -110,6 +112,23 @@ def test_a_state_horizon_ignores_only_failures_that_are_later_than_it(spark, tmp
     assert tuples(alerts, "window_start") == [(at(minutes),) for minutes in (-35, -30, -5, 0)]
 
 
+def test_a_running_stream_picks_up_json_lines_as_they_arrive(spark, awkward, awkward_dir, tmp_path):
+    inbox = tmp_path / "access_requests.json"
+    inbox.mkdir()
+    snapshot = Snapshot.open(spark, Folders(state=awkward_dir, requests=str(tmp_path)))
+    arriving = snapshot.stream("access_requests", files_per_batch=10)
+    query = requests.stream_authorize(snapshot.tables, arriving, f"{tmp_path}/out", StreamOptions(every="1 second"))
+    try:
+        lines = [json.dumps(row, default=datetime.isoformat) for row in awkward["access_requests"]]
+        (tmp_path / "delivery").write_text("\n".join(lines))
+        (tmp_path / "delivery").rename(inbox / "delivery.json")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    decided = requests.read_decisions(spark, f"{tmp_path}/out").drop("resource", "action")
+    assert multiset(records(decided)) == multiset(run_sql(awkward_dir, sql.statement("stream_authorize")).to_pylist())
+
+
 def test_a_keyed_table_shows_the_newest_row_before_and_after_compaction(spark, tmp_path):
     def rows(*values):
         return literal_rows(spark, values, "key int, value string")
