@@ -14,13 +14,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into the neighbour that a fresh hash ranks lowest, which shrinks
     the graph by a constant factor. So even a long chain takes only a logarithmic number of passes,
-    and no task ever holds a node's whole neighbourhood. `component` is one of the component's nodes.
+    and no task ever holds a node's whole neighbourhood. The first pass ranks by id, which collapses
+    at once any star around its least node. `component` is one of the component's nodes.
     """
     merges = []
     remaining = materialize(_simplified(edges))
     for seed in count():
         ends = remaining.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-        ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ends.columns]
+        ranks = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ends.columns}
+        ranked = [F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items()]
         merged = materialize(ends.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component")))
         merges.append(merged)
         for end in ("a", "b"):
