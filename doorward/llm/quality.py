@@ -17,10 +17,11 @@ _WINDOW = 8
 # The statistic vector, each part with the least standard deviation that any group is credited with. Shares pass
 # through the arcsine square root, which evens out their variance. No part grows with the length of a text.
 _FEATURES = {
-    "ln(word_chars / n_words)": 0.08,
+    "ln(word_chars / n_words)": 0.07,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_capitals / word_chars))": 0.06,
+    "asin(sqrt(n_capitals / word_chars))": 0.05,
     "asin(sqrt(n_non_letters / word_chars))": 0.06,
+    "asin(sqrt(n_doubled_words / n_words))": 0.08,
     "asin(sqrt(n_dup_lines / n_lines))": 0.2,
     "asin(sqrt(n_repeat_words / n_words))": 0.2,
 }
@@ -80,7 +81,7 @@ def _judge(docs: DataFrame, confidence: float, support: float, min_group: int) -
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         (~F.col("base_failed") & ~outlying).alias("kept"),
         F.sqrt(squared).alias("distance"),
-        *("n_lines", "n_capitals", "n_non_letters"),
+        *("n_lines", "n_capitals", "n_non_letters", "n_doubled_words"),
     )
 
 
@@ -116,6 +117,7 @@ def _text_statistics(rows: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_non_letters": matches(r"[^\p{L}\s\p{M}]"),
+        "n_doubled_words": F.size(F.filter(hashes, lambda word, place: word == F.get(hashes, place - 1))),
     }
     return parts.select(*rows.drop("text").columns, *(count.cast("long").alias(name) for name, count in counts.items()))
 
