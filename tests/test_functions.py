@@ -1,5 +1,6 @@
 """The shared text, time and secret expressions. All passwords here are made up."""
 
+import hashlib
 import re
 from datetime import UTC, datetime, timedelta
 from importlib.util import find_spec
@@ -91,6 +92,14 @@ def test_the_default_scheme_is_scrypt_and_round_trips(spark):
     assert verdicts(spark, tries) == [True, False, False, False, True]
 
 
+def test_a_costly_scrypt_hash_is_tested_at_its_own_cost_or_fails_loudly(spark):
+    digest = hashlib.scrypt(b"x", salt=b"\x5a", n=2**18, r=8, p=1, maxmem=2**29, dklen=32).hex()
+    tries = [("x", f"scrypt$262144$8$1$5a${digest}"), ("y", f"scrypt$262144$8$1$5a${digest}")]
+    assert verdicts(spark, [*tries, ("x", f"scrypt$3$8$1$5a${digest}")]) == [True, False, False]
+    with pytest.raises(Exception, match="maxmem"):
+        verdicts(spark, [("x", f"scrypt${2**40}$8$1$5a${digest}")])
+
+
 def test_only_the_accepted_schemes_match(spark):
     tries = [("x", sha256_hash("x")), ("x", "!locked"), ("x", None)]
     assert verdicts(spark, tries, schemes=[Scrypt(n=2)]) == [False, False, False]
