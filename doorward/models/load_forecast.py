@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorward.functions.log_events import is_login
-from doorward.functions.times import seconds_between, timestamp
+from doorward.functions.times import timestamp
 from doorward.plans.groups import count_by
 from doorward.plans.lineage import materialize
 
@@ -15,17 +15,16 @@ HOURS_PER_WEEK = 7 * 24
 _WEEKLY_DECAY = 0.8
 
 
-def forecast_login_load(logs: DataFrame, start: datetime, history_weeks: int = 8) -> DataFrame:
-    """`(hour_start, actual, forecast)` for the week from `start`, learned from the weeks before it.
+def forecast_login_load(logs: DataFrame, start: datetime) -> DataFrame:
+    """`(hour_start, actual, forecast)` for the week from `start`, learned from all weeks before it.
 
     The forecast is the usual load of the weekday times the usual share of the hour. Pooling all days
     for the shape of a day is far less noisy than averaging each hour of the week by itself.
     """
-    origin, end = timestamp(start - timedelta(weeks=history_weeks)), timestamp(start + timedelta(weeks=1))
-    logins = logs.where(is_login() & (F.col("ts") >= origin) & (F.col("ts") < end))
-    elapsed = F.floor(seconds_between(origin, F.col("ts")) / 3600)
-    weeks_ago = (history_weeks - F.floor(elapsed / HOURS_PER_WEEK)).alias("weeks_ago")
-    hour_of_week = (elapsed % HOURS_PER_WEEK).alias("hour")
+    logins = logs.where(is_login() & (F.col("ts") < timestamp(start + timedelta(weeks=1))))
+    elapsed = F.floor(F.floor((F.col("ts") - timestamp(start)).cast("decimal(19,6)")).cast("bigint") / 3600)
+    weeks_ago = (-F.floor(elapsed / HOURS_PER_WEEK)).alias("weeks_ago")
+    hour_of_week = F.pmod(elapsed, F.lit(HOURS_PER_WEEK)).alias("hour")
     hourly = materialize(count_by(logins, [weeks_ago, hour_of_week], "logins"))
 
     # The weights add up to 1 over the weeks since the log began.

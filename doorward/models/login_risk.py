@@ -8,7 +8,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.analytics.activity import dated_logins
 from doorward.functions.log_events import is_failure, is_login
 from doorward.functions.times import day_of, timestamp
 from doorward.models.common import fit_risk_model, with_daily_history
@@ -18,7 +17,8 @@ from doorward.plans.lineage import materialize
 _SOURCES = {"email": "attempted_email", "address": "ip_address", "agent": "user_agent"}
 FAILURE_FEATURES = [f"{source}_{count}" for source in _SOURCES for count in ("failures", "logins")]
 
-_HOURS_PER_PERIOD = 4
+# Times of day this many hours apart are still alike. Beyond that, likeness fades like a bell curve as wide.
+_HABIT_HOURS = 1
 
 
 def attempt_features(logs: DataFrame) -> DataFrame:
@@ -52,17 +52,17 @@ def score_unusual_logins(logs: DataFrame, users: DataFrame) -> DataFrame:
     """Score each login by how surprising its time of day, address and device are for that account.
 
     Each surprise is `log2((earlier + 1) / (alike + 1))`, in bits, where `alike` counts the account's
-    logins on earlier days that had the same trait. So a habit scores 0, a novelty scores higher the longer
-    the account's record is, and neither a new account nor a missing value surprises. Version numbers are
-    ignored in telling devices apart.
+    logins on earlier days that had the same trait. For the time they count by their distance around the
+    clock. So a habit scores 0, a novelty scores higher the longer the account's record is, and neither a new
+    account nor a missing address or device surprises. Version numbers are ignored in telling devices apart.
+    A login without a user or a time has no record to be compared with, and keeps its row with null scores.
     """
     traits = {
-        "time": F.expr(f"hour(ts) div {_HOURS_PER_PERIOD}"),
         "address": F.col("ip_address"),
         "device": F.regexp_replace(F.nullif("user_agent", F.lit("")), "[0-9]+", ""),
     }
     logins = materialize(
-        dated_logins(logs).select(
+        logs.where(is_login()).select(
             F.col("id").alias("log_id"),
             "user_id",
             "ts",
@@ -71,13 +71,27 @@ def score_unusual_logins(logs: DataFrame, users: DataFrame) -> DataFrame:
             *(F.when(value.isNotNull(), F.xxhash64(value)).alias(name) for name, value in traits.items()),
         )
     )
-    rows = with_daily_history(logins, logins, ["user_id"], {"earlier_logins": F.lit(True)})
+    comparable = F.isnotnull("user_id") & F.isnotnull("ts")
+    record = logins.where(comparable)
+    by_hour = {f"hour_{hour}": F.hour("ts") == hour for hour in range(24)}
+    nearby = " + ".join(f"{name} * {_likeness(hour + 0.5)}" for hour, name in enumerate(by_hour))
+    rows = with_daily_history(logins, record, ["user_id"], {"earlier_logins": F.lit(True), **by_hour})
+    rows = rows.withColumn("time_surprise", F.expr(f"log2((earlier_logins + 1) / ({nearby} + 1))")).drop(*by_hour)
     for name in traits:
-        rows = with_daily_history(rows, logins, ["user_id", name], {"alike": F.lit(True)})
+        rows = with_daily_history(rows, record, ["user_id", name], {"alike": F.lit(True)})
         surprise = F.expr(f"IF({name} IS NULL, 0, log2((earlier_logins + 1) / (alike + 1)))")
         rows = rows.withColumn(f"{name}_surprise", surprise).drop("alike", name)
-    surprises = [f"{name}_surprise" for name in traits]
-    score = reduce(add, map(F.col, surprises)).alias("score")
-    return lookup(rows, users.selectExpr("id AS user_id", "email"), ["user_id"]).select(
-        "log_id", "user_id", "email", "ts", "ip_address", "earlier_logins", *surprises, score
+
+    surprises = [f"{name}_surprise" for name in ("time", *traits)]
+    figures = (F.when(comparable, F.col(name)).alias(name) for name in ("earlier_logins", *surprises))
+    return (
+        lookup(rows, users.selectExpr("id AS user_id", "email"), ["user_id"])
+        .select("log_id", "user_id", "email", "ts", "ip_address", *figures)
+        .withColumn("score", reduce(add, map(F.col, surprises)))
     )
+
+
+def _likeness(hour: float) -> str:
+    """SQL for how alike, from 0 to 1, the row's time of day is to `hour`."""
+    around_the_clock = f"12 - abs(12 - abs(hour(ts) + minute(ts) / 60 - {hour}D))"
+    return f"exp(-pow(greatest(({around_the_clock}) / {_HABIT_HOURS} - 1, 0), 2) / 2)"

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from doorward.jobs import models
-from doorward.models import login_risk
+from doorward.models import load_forecast, login_risk
 from tests.support import LOGIN, at, frame, log_row, read_export, records, tuples, user, write_export
 
 
@@ -69,6 +69,13 @@ def test_the_forecast_beats_a_flat_mean(spark, sample_dir):
     assert error <= 0.85 * sum(abs(actual - flat) for _, actual, _ in found)
 
 
+def test_the_forecast_learns_from_logins_ten_weeks_back(spark):
+    logs = [log_row(1, 1, at(weeks=-10, hours=5)), log_row(2, 1, at(microseconds=-1)), log_row(3, 1, at(0))]
+    found = tuples(load_forecast.forecast_login_load(frame(spark, "login_logs", logs), at(0)))
+    assert [hour for hour, (_, actual, _) in enumerate(found) if actual] == [0]
+    assert found[167][2] > found[5][2] > found[6][2] == 0
+
+
 @pytest.mark.parametrize(
     ("job", "since", "columns"),
     [
@@ -161,5 +168,13 @@ def test_a_login_that_breaks_every_habit_scores_highest(spark):
     scored = login_risk.score_unusual_logins(
         frame(spark, "login_logs", habits + last_day), frame(spark, "users", [user(1)])
     )
-    expected = dict.fromkeys([*range(15), 22, 23], 0) | {20: log2(16), 21: 3 * log2(16)}
+    expected = dict.fromkeys([*range(15), 22, 23], 0) | {20: log2(16), 21: 3 * log2(16), 24: None, 25: None}
     assert dict(tuples(scored, "log_id", "score")) == pytest.approx(expected)
+
+
+def test_time_is_scored_by_its_distance_around_the_clock(spark):
+    habits = [log_row(day, 1, datetime(2024, 1, 1 + day, 0, 1)) for day in range(15)]
+    probes = [log_row(100 + hours, 1, datetime(2024, 1, 20, 23 - hours, 59)) for hours in (0, 2, 3, 11)]
+    scored = login_risk.score_unusual_logins(frame(spark, "login_logs", habits + probes), frame(spark, "users", []))
+    close, two_hours, three_hours, opposite = (bits for _, bits in tuples(scored, "log_id", "time_surprise")[15:])
+    assert close == 0 and 1 < two_hours < three_hours < opposite == pytest.approx(4)
