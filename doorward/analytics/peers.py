@@ -4,12 +4,14 @@ Users are compared by the Jaccard similarity of the `(resource, action)` pairs t
 good peer is enough, so the search goes from cheap to costly and a user leaves it as soon as they have one:
 
 1. Users with the same profile are merged, and are each other's peers.
-2. Profiles are put in MinHash buckets and compared with just two anchors of each bucket.
-3. The few still alone get an exact search by prefix filtering (Xiao and others, 2008).
+2. Profiles are put in MinHash buckets and compared with just three anchors of each bucket.
+3. Those still alone try again with fresh hashes, fresh anchors and many more buckets.
+
+A profile so meets a bounded number of candidates, and the work grows in proportion to the users.
 """
 
 from fractions import Fraction
-from itertools import cycle, islice
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,48 +25,38 @@ from doorward.plans.ordered import number_rows
 
 # Narrow bands find peers where users are sparse, and wide ones keep buckets small where they are dense.
 _BAND_WIDTHS = (3, 4, 4, 5, 5, 6, 6, 8)
+_PASSES = (_BAND_WIDTHS, (2, 3, *_BAND_WIDTHS) * 6, (2, 3, *_BAND_WIDTHS) * 6)
 _MIN_HASHES = 24
-_BITMAP_WORDS = 2
-_SALTS = 32
 
 
 def similar_usage_peers(
-    sessions: DataFrame,
-    requests: DataFrame,
-    min_size: int = 5,
-    acceptable: Fraction = Fraction(1, 2),
-    assured: Fraction = Fraction(3, 5),
+    sessions: DataFrame, requests: DataFrame, min_size: int = 5, acceptable: Fraction = Fraction(1, 2)
 ) -> DataFrame:
     """`(user_id, set_size, peer_id, similarity)` among the users who asked for at least `min_size` things.
 
-    A peer's similarity is at least `acceptable`. Everyone who has a peer at `assured` or above gets a row.
+    A peer's similarity is exact and at least `acceptable`. The search is approximate: it is tuned to find a
+    peer for more than 95% of the users who have one at 0.6 or above.
     """
-    if not 0 < acceptable <= assured <= 1:
-        raise ValueError("the thresholds must satisfy 0 < acceptable <= assured <= 1")
+    if not 0 < acceptable <= 1:
+        raise ValueError("acceptable must be above 0 and at most 1")
     users = materialize(_item_sets(sessions, requests, min_size, acceptable))
     profiles = materialize(
         users.groupBy("set_size", "items").agg(F.min("user_id").alias("first"), F.max("user_id").alias("last"))
     )
-
-    def best_of(pairs: DataFrame) -> DataFrame:
-        shared = F.size(F.array_intersect("items", "peer.items"))
-        similarity = shared / (F.col("set_size") + F.col("peer.set_size") - shared)
-        scored = pairs.select("first", similarity.alias("similarity"), F.col("peer.first").alias("peer_id"))
-        # Filtering after the aggregate keeps the costly intersection out of the join's cheap conditions.
-        best = last_per_key(scored, ["first"], ["similarity", "peer_id"])
-        return best.where(F.col("similarity") >= float(acceptable))
-
-    twins = profiles.where("first <> last").withColumn("peer", _as_peer())
-    quick = materialize(best_of(union_all([twins, _anchor_pairs(profiles)])))
-    alone = materialize(profiles.join(quick, "first", "left_anti"))
-    found = union_all([quick, best_of(_prefix_pairs(alone, profiles, assured))])
+    twins = profiles.where("first <> last").selectExpr(
+        "first", "size(items) / (2 * set_size - size(items)) AS similarity", "first AS peer_id"
+    )
+    found = twins.where(F.col("similarity") >= float(acceptable))
+    for seed, widths in enumerate(_PASSES):
+        pairs = _anchor_pairs(profiles.join(found.selectExpr("first", "true AS done"), "first", "left"), widths, seed)
+        found = union_all([found, materialize(_best_peers(pairs, profiles, acceptable))])
     return lookup(users, profiles.join(found, "first"), ["set_size", "items"], "inner").selectExpr(
         "user_id", "set_size", "IF(peer_id = user_id, last, peer_id) AS peer_id", "similarity"
     )
 
 
 def _item_sets(sessions: DataFrame, requests: DataFrame, min_size: int, acceptable: Fraction) -> DataFrame:
-    """Each user's `set_size` and `items`, numbered from the rarest.
+    """Each user's `set_size` and numbered `items`.
 
     Something that only one user asked for counts towards the size but is not listed, so a scanner
     that invents endless resource names is dropped before anything of theirs is gathered.
@@ -76,59 +68,34 @@ def _item_sets(sessions: DataFrame, requests: DataFrame, min_size: int, acceptab
     return sets.where((F.col("set_size") >= min_size) & _at_least(F.size("items"), acceptable, F.col("set_size")))
 
 
-def _anchor_pairs(profiles: DataFrame) -> DataFrame:
-    min_hashes = [f"array_min(transform(items, item -> xxhash64(item, {seed})))" for seed in range(_MIN_HASHES)]
-    in_turn = cycle(F.col("signature")[place] for place in range(_MIN_HASHES))
-    buckets = F.array(*(F.xxhash64(*islice(in_turn, width)) for width in _BAND_WIDTHS))
-    signed = spread(profiles).withColumn("signature", F.array(*map(F.expr, min_hashes)))
-    bucketed = signed.select(*profiles.columns, F.explode(buckets).alias("bucket"))
-    # The smallest set of a bucket has the least to disagree about; the other anchor is a random member.
-    anchors = bucketed.groupBy("bucket").agg(
-        F.array(F.min(_as_peer()), F.max_by(_as_peer(), F.xxhash64("bucket", "first"))).alias("anchors")
+def _anchor_pairs(profiles: DataFrame, widths: tuple[int, ...], seed: int) -> DataFrame:
+    """`(first, peer_id)`: each profile that is not `done` with the anchors of its buckets, one bucket per width."""
+    min_hashes = (f"array_min(transform(items, item -> xxhash64(item, {seed}, {n})))" for n in range(_MIN_HASHES))
+    choice, places = Random(seed), [f"signature[{place}]" for place in range(_MIN_HASHES)]
+    buckets = (f"xxhash64({', '.join(choice.sample(places, width))})" for width in widths)
+    signed = materialize(
+        spread(profiles).selectExpr("first", "set_size", "done", f"array({', '.join(min_hashes)}) AS signature")
     )
-    paired = lookup(bucketed, anchors, ["bucket"], "inner").withColumn("peer", F.explode("anchors"))
-    return paired.where("peer.first <> first")
-
-
-def _prefix_pairs(probes: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Candidates that include every pair at least `threshold` similar.
-
-    Such a pair meets on its rarest shared item, from which on both sets must have enough items left.
-    Most pairs that meet are dismissed inside the join because their bitmaps differ in too many bits.
-    """
-    words = [f"word_{number}" for number in range(_BITMAP_WORDS)]
-
-    def rare_items(sets: DataFrame) -> DataFrame:
-        return (
-            sets.withColumns({word: _bitmap_word(number) for number, word in enumerate(words)})
-            .selectExpr("*", "posexplode(items) AS (place, item)")
-            .where(_at_least(F.size("items") - F.col("place"), threshold, F.col("set_size")))
-        )
-
-    # There are few distinct items, so each one's list is salted over many tasks.
-    index = rare_items(profiles).select(
-        "item",
-        F.pmod(F.hash("first"), F.lit(_SALTS)).alias("salt"),
-        _as_peer().alias("peer"),
-        *(F.col(column).alias(f"peer_{column}") for column in ("set_size", *words)),
+    bucketed = signed.selectExpr("first", "set_size", "done", f"explode(array({', '.join(buckets)})) AS bucket")
+    # The smallest set of a bucket has the least to disagree about; the other two anchors are random members.
+    draw = F.xxhash64("bucket", "first")
+    chosen = (F.min_by("first", F.col("set_size") + draw / 2.0**64), F.min_by("first", draw), F.max_by("first", draw))
+    anchors = (
+        bucketed.groupBy("bucket")
+        .agg(F.array_distinct(F.array(*chosen)).alias("anchors"), F.count_if(F.isnull("done")).alias("seekers"))
+        .where("seekers > 0 AND size(anchors) > 1")
     )
-    salted = rare_items(probes).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    pairs = spread(salted, "item", "salt").join(spread(index, "item", "salt").hint("merge"), ["item", "salt"])
-
-    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"peer_{word}"))) for word in words)
-    sizes = F.col("set_size") + F.col("peer_set_size")
-    return pairs.where(_at_least(sizes - differing, threshold, sizes + differing)).where("peer.first <> first")
-
-
-def _bitmap_word(number: int) -> Column:
-    """One word of a bitmap in which each item sets one bit. Two sets differ in at least as many items as bits."""
-    own_items = f"filter(items, item -> item % {_BITMAP_WORDS} = {number})"
-    bit = f"shiftleft(1L, int(item div {_BITMAP_WORDS} % 64))"
-    return F.expr(f"aggregate({own_items}, 0L, (word, item) -> word | {bit})")
+    paired = lookup(bucketed.where("done IS NULL"), anchors, ["bucket"], "inner")
+    return paired.select("first", F.explode("anchors").alias("peer_id")).where("peer_id <> first").distinct()
 
 
-def _as_peer() -> Column:
-    return F.struct("set_size", "first", "items")
+def _best_peers(pairs: DataFrame, profiles: DataFrame, acceptable: Fraction) -> DataFrame:
+    peers = profiles.selectExpr("first AS peer_id", "set_size AS peer_size", "items AS peer_items")
+    shared = F.size(F.array_intersect("items", "peer_items"))
+    similarity = (shared / (F.col("set_size") + F.col("peer_size") - shared)).alias("similarity")
+    scored = lookup(pairs, peers, ["peer_id"], "inner").join(profiles, "first").select("first", similarity, "peer_id")
+    # Filtering after the aggregate keeps the costly intersection out of the join's conditions.
+    return last_per_key(scored, ["first"], ["similarity", "peer_id"]).where(F.col("similarity") >= float(acceptable))
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:

@@ -9,15 +9,11 @@ from doorward.analytics.entitlements import role_catalog
 from doorward.analytics.usage import permission_use
 from doorward.functions.arrays import sorted_set
 from doorward.operators.grants import permissions
-from doorward.plans.groups import count_by, spread
+from doorward.plans.groups import count_by, first_per_key, spread
 from doorward.plans.joins import lookup
 from doorward.plans.lineage import materialize
-from doorward.sources.literals import literal_rows
 from doorward.tables import Tables
 
-# Dearer pairs than these wait for a later pass.
-_PAIRS_PER_PASS = 5000
-
 
 class MinedRoles(NamedTuple):
     """A proposed catalog, `(role, permissions)`, and its assignments, `(user_id, role, needed, surplus)`."""
@@ -69,9 +65,16 @@ def mine_roles(tables: Tables, requests: DataFrame, target_roles: int = 32) -> M
     demand = materialize(count_by(needs, ["needs"], "users")).withColumn("permission_id", F.explode("needs"))
     grouping = materialize(demand.selectExpr("permission_id", "permission_id AS role_id", "1 AS size").distinct())
     excess = grouping.count() - target_roles
-    while excess > 0 and (merges := _best_merges(demand, grouping, excess)):
-        grouping = materialize(_merged(grouping, merges))
-        excess -= len(merges)
+    while excess > 0:
+        moves = materialize(_best_merges(demand, grouping, excess))
+        if not (merges := moves.count() // 2):
+            break
+        grouping = materialize(
+            grouping.join(moves, "role_id", "left").selectExpr(
+                "permission_id", "coalesce(kept, role_id) AS role_id", "coalesce(grown, size) AS size"
+            )
+        )
+        excess -= merges
 
     catalog = materialize(
         grouping.join(permissions(tables), "permission_id")
@@ -109,16 +112,11 @@ def _choose_next(cover: Column) -> Column:
     return F.coalesce(F.get(F.transform(best, take), 0), cover)
 
 
-def _merged(grouping: DataFrame, merges: list[tuple[int, int, int]]) -> DataFrame:
-    moves = [(role_id, kept, size) for kept, absorbed, size in merges for role_id in (kept, absorbed)]
-    moved = literal_rows(grouping.sparkSession, moves, "role_id bigint, kept bigint, grown int")
-    return grouping.join(moved, "role_id", "left").selectExpr(
-        "permission_id", "coalesce(kept, role_id) AS role_id", "coalesce(grown, size) AS size"
-    )
+def _best_merges(demand: DataFrame, grouping: DataFrame, excess: int) -> DataFrame:
+    """`(role_id, kept, grown)` for both roles of each pair that are each other's cheapest partner.
 
-
-def _best_merges(demand: DataFrame, grouping: DataFrame, excess: int) -> list[tuple[int, int, int]]:
-    """Cheap pairs of roles with their joint size, no role twice, towards getting rid of `excess` roles."""
+    The roles with the cheapest partners could take up the whole `excess`, so dearer pairs wait for a later pass.
+    """
     role_sets = (
         demand.join(grouping, "permission_id")
         .groupBy("needs", "users")
@@ -133,20 +131,13 @@ def _best_merges(demand: DataFrame, grouping: DataFrame, excess: int) -> list[tu
     )
     # A role shares the most members with itself, so that maximum is its number of members.
     only_a, only_b = (F.max("shared").over(Window.partitionBy(role)) - F.col("shared") for role in "ab")
-    cheapest = (
-        together.withColumn("surplus", F.col("a.size") * only_b + F.col("b.size") * only_a)
-        .where("a.role_id < b.role_id")
-        .orderBy("surplus", "a", "b")
-        .take(_PAIRS_PER_PASS)
+    pairs = together.withColumn("surplus", F.col("a.size") * only_b + F.col("b.size") * only_a).where("a <> b")
+    offers = pairs.selectExpr(
+        "a.role_id",
+        "surplus",
+        "xxhash64(least(a, b), greatest(a, b)) AS pair",
+        "least(a.role_id, b.role_id) AS kept",
+        "a.size + b.size AS grown",
     )
-    merges, taken, considered = [], set(), set()
-    for pair in cheapest:
-        # The roles seen so far could take up the whole excess, so dearer pairs may never be needed.
-        if len(considered) > excess:
-            break
-        role_ids = (pair.a.role_id, pair.b.role_id)
-        considered.update(role_ids)
-        if taken.isdisjoint(role_ids):
-            taken.update(role_ids)
-            merges.append((*role_ids, pair.a.size + pair.b.size))
-    return merges
+    cheapest = first_per_key(offers, ["role_id"], ["surplus", "pair"]).orderBy("surplus", "pair").limit(excess + 1)
+    return cheapest.withColumn("sides", F.count("*").over(Window.partitionBy("pair"))).where("sides = 2")

@@ -8,10 +8,22 @@ from itertools import product
 
 import pytest
 
-from doorward.analytics import identities, peers, revocation, sketches
+from doorward.analytics import identities, peers, revocation, role_design, sketches
 from doorward.jobs import activity, audits, security
 from tests.one_at_a_time import Directory
-from tests.support import WRONG_PASSWORD, frame, log_row, read_export, records, request, session, tuples, user
+from tests.support import (
+    WRONG_PASSWORD,
+    administrators,
+    frame,
+    log_row,
+    read_export,
+    records,
+    request,
+    session,
+    tables_of,
+    tuples,
+    user,
+)
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -42,7 +54,7 @@ def needs_by_user(rows):
     return {user_id: names for user_id, names in needs.items() if names}
 
 
-def assert_peers_are_sound_and_complete(found, sets):
+def assert_peers_are_sound_and_complete(found, sets, recall=1.0):
     def similarity(one, other):
         return len(sets[one] & sets[other]) / len(sets[one] | sets[other])
 
@@ -51,7 +63,7 @@ def assert_peers_are_sound_and_complete(found, sets):
         assert row["peer_id"] != row["user_id"] and row["set_size"] == len(sets[row["user_id"]])
         assert row["similarity"] == similarity(row["user_id"], row["peer_id"]) >= 0.5
     with_close_peer = {one for one in sets if any(similarity(one, other) >= 0.6 for other in sets if other != one)}
-    assert with_close_peer and with_close_peer <= {row["user_id"] for row in found}
+    assert len(with_close_peer & {row["user_id"] for row in found}) >= recall * len(with_close_peer) > 0
 
 
 def test_peers(spark, export):
@@ -73,10 +85,27 @@ def test_peers_are_found_in_a_crowd_of_near_misses(spark):
     ]
     sessions = frame(spark, "sessions", [session(user_id, user_id) for user_id in sets])
     assert_peers_are_sound_and_complete(
-        records(peers.similar_usage_peers(sessions, frame(spark, "access_requests", asks))), sets
+        records(peers.similar_usage_peers(sessions, frame(spark, "access_requests", asks))), sets, recall=0.95
     )
 
 
+def test_candidate_pairs_grow_in_proportion_to_the_users(spark, monkeypatch):
+    def counting(pairs, *rest, best=peers._best_peers):
+        candidates[-1] += pairs.count()
+        return best(pairs, *rest)
+
+    monkeypatch.setattr(peers, "_best_peers", counting)
+    candidates = []
+    for users in (400, 4000):
+        sessions = spark.range(users).selectExpr("id AS user_id", "string(id) AS token")
+        asks = spark.range(users * 12).selectExpr(
+            "string(id div 12) AS token", "string(pmod(xxhash64(id), 30)) AS resource", "'' AS action"
+        )
+        candidates.append(0)
+        peers.similar_usage_peers(sessions, asks)
+    assert candidates[0] < candidates[1] < 12 * candidates[0]
+
+
 def test_every_single_edit_is_found_and_no_double_one(spark):
     def one_edit_from(text):
         cuts = [(text[:place], text[place:]) for place in range(len(text) + 1)]
@@ -124,6 +153,19 @@ def test_mined_roles_cover_all_use_with_fewer_roles_and_less_surplus_than_today(
     assert sum(row["surplus"] for row in assignments) < surplus_today / 2
 
 
+def test_mining_weighs_every_pair_of_a_large_catalog(spark):
+    """110 permissions make 5,995 pairs. Each user needs one couple, and user 0 needs everything."""
+    needs = [(0, key) for key in range(110)] + [(1 + key // 2, key) for key in range(110)]
+    rows = administrators(*range(56)) | {
+        "permissions": [{"id": key, "name": f"{key:03}", "resource": "r", "action": str(key)} for key in range(110)],
+        "role_permissions": [{"role_id": 1, "permission_id": key} for key in range(110)],
+        "access_requests": [request(0, token=f"t-{user_id}", resource="r", action=str(key)) for user_id, key in needs],
+    }
+    tables = tables_of(spark, **rows)
+    mined = role_design.mine_roles(tables, tables.access_requests, target_roles=55)
+    assert tuples(mined.catalog, "permissions") == [([f"{key:03}", f"{key + 1:03}"],) for key in range(0, 110, 2)]
+
+
 def test_frequent_bundles(spark, export):
     rows = read_export(export)
     stored = {row["id"] for row in rows["users"]}
