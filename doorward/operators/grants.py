@@ -119,13 +119,15 @@ def holders_of(tables: Tables, resource: str, action: str) -> DataFrame:
     return tables.user_roles.join(granting, "role_id", "left_semi").select("user_id").distinct()
 
 
+def granting_roles(tables: Tables) -> DataFrame:
+    """`(resource, action, granting)`: the ids of the roles that grant each permission, if any do."""
+    granted = tables.role_permissions.join(permissions(tables), "permission_id")
+    return granted.groupBy("resource", "action").agg(F.collect_set("role_id").alias("granting"))
+
+
 def with_granted(checks: DataFrame, tables: Tables, role_ids: str) -> DataFrame:
     """Add `granted`, never null: whether a role in the list `role_ids` grants the row's resource and action."""
-    granting = (
-        tables.role_permissions.join(permissions(tables), "permission_id")
-        .groupBy("resource", "action")
-        .agg(F.collect_set("role_id").alias("granting"))
-    )
+    granting = granting_roles(tables)
     granted = F.coalesce(F.arrays_overlap(role_ids, "granting"), F.lit(False))
     return lookup(checks, granting, ["resource", "action"]).withColumn("granted", granted).drop("granting")
 

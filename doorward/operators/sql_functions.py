@@ -1,11 +1,14 @@
 """The permission and token checks as functions for Spark SQL.
 
-They are SQL functions, so Spark inlines each call and runs it as a join, not as a lookup per row.
+They are SQL functions, so Spark inlines each call and runs it as a join, not as a lookup per row. Their
+subqueries are scalar, because those become outer joins, in which adaptive execution splits a hot key; `EXISTS`
+would not. Each view is also matched on a hash of its key, for the reason that `plans.joins.lookup` gives.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.operators.grants import active_accounts, permission_lists
+from doorward.operators.grants import active_accounts, granting_roles, role_sets
 from doorward.plans.joins import lookup
 from doorward.tables import Tables
 
@@ -13,31 +16,42 @@ _USER_HAS_PERMISSION = """
 CREATE OR REPLACE TEMPORARY FUNCTION user_has_permission(
     asking_user BIGINT, wanted_resource STRING, wanted_action STRING
 ) RETURNS BOOLEAN
-RETURN EXISTS (
-    SELECT 1 FROM doorward_usable_permissions held
-    WHERE held.user_id = asking_user AND held.resource = wanted_resource AND held.action = wanted_action
-)
+RETURN arrays_overlap(
+    (SELECT first(held.role_ids) FROM doorward_usable_roles held
+     WHERE held.user_id = asking_user AND held.key_hash = hash(asking_user)),
+    (SELECT first(offered.granting) FROM doorward_granting_roles offered
+     WHERE offered.resource = wanted_resource AND offered.action = wanted_action
+        AND offered.key_hash = hash(wanted_resource, wanted_action))
+) IS TRUE
 """
 
 _IS_TOKEN_VALID = """
 CREATE OR REPLACE TEMPORARY FUNCTION is_token_valid(presented STRING, as_of TIMESTAMP_NTZ) RETURNS BOOLEAN
-RETURN EXISTS (
-    SELECT 1 FROM doorward_usable_tokens usable WHERE usable.token = presented AND usable.expires_at > as_of
-)
+RETURN (
+    as_of < (SELECT max(usable.expires_at) FROM doorward_usable_tokens usable
+             WHERE usable.token = presented AND usable.key_hash = hash(presented))
+) IS TRUE
 """
 
 
 def register_permission_check(tables: Tables) -> None:
-    """Define `user_has_permission(user_id, resource, action)` over `tables`. A null argument gives false."""
-    lists = active_accounts(tables).join(permission_lists(tables, F.struct("resource", "action")), "user_id")
-    held = lists.select("user_id", F.inline("held"))
-    held.createOrReplaceTempView("doorward_usable_permissions")
+    """Define `user_has_permission(user_id, resource, action)` over `tables`. A null argument gives false.
+
+    It intersects the user's roles with the roles that grant the permission.
+    """
+    held = role_sets(tables, tables.role_permissions).join(active_accounts(tables), "user_id", "left_semi")
+    _define_view("doorward_usable_roles", held, "user_id")
+    _define_view("doorward_granting_roles", granting_roles(tables), "resource", "action")
     held.sparkSession.sql(_USER_HAS_PERMISSION)
 
 
 def register_token_check(tables: Tables) -> None:
     """Define `is_token_valid(token, as_of)` over `tables`. A null argument gives false."""
-    unrevoked = tables.sessions.where("active")
-    usable = lookup(unrevoked, active_accounts(tables), ["user_id"], "left_semi").select("token", "expires_at")
-    usable.createOrReplaceTempView("doorward_usable_tokens")
+    usable = lookup(tables.sessions.where("active"), active_accounts(tables), ["user_id"], "left_semi")
+    expiries = usable.groupBy("token").agg(F.max("expires_at").alias("expires_at"))
+    _define_view("doorward_usable_tokens", expiries, "token")
     usable.sparkSession.sql(_IS_TOKEN_VALID)
+
+
+def _define_view(name: str, rows: DataFrame, *key: str) -> None:
+    rows.withColumn("key_hash", F.hash(*key)).createOrReplaceTempView(name)

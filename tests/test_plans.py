@@ -1,6 +1,7 @@
 """The skew-proof building blocks give exact results and really do split a hot key."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,13 +10,14 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from doorward.operators.sql_functions import register_permission_check, register_token_check
 from doorward.plans.components import connected_components
 from doorward.plans.groups import count_by, first_per_key, last_per_key
 from doorward.plans.joins import lookup, salted_lookup
 from doorward.plans.lineage import materialize
 from doorward.plans.ordered import SLICE, number_rows, slice_rows, with_preceding
 from doorward.sources.literals import literal_rows
-from tests.support import tuples
+from tests.support import administrators, tables_of, tuples
 
 
 @pytest.fixture
@@ -24,7 +26,9 @@ def skewed(spark):
     return spark.range(30_000, numPartitions=16).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
 
 
-def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, skewed, settings, capsys):
+@pytest.fixture
+def eager_to_split(settings):
+    """No broadcasts, and skew thresholds that small tables reach."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -33,6 +37,9 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, skewed,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
+
+
+def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(skewed, eager_to_split, capsys):
     joined = lookup(skewed, count_by(skewed, ["key"], "copies"), ["key"])
     result = joined.groupBy("key").agg(F.max(F.col("id") + F.col("copies")))
     assert len(result.collect()) == 15_001
@@ -40,6 +47,23 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, skewed,
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "call",
+    ["is_token_valid(concat('t-', key), TIMESTAMP_NTZ '2024-01-30')", "user_has_permission(key, resource, 'read')"],
+)
+def test_sql_functions_split_a_hot_key_of_raw_requests(spark, skewed, eager_to_split, capsys, call):
+    tables = tables_of(spark, **administrators(*range(100)))
+    register_token_check(tables)
+    register_permission_check(tables)
+    result = skewed.selectExpr("*", "IF(id < 0, '', 'users') AS resource").selectExpr("id", f"{call} AS passed")
+    assert sum(row.passed for row in result.collect()) == 15_050
+    result.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    outer_joins = re.findall(r"Join(\S*) .*LeftOuter", plan)
+    assert outer_joins and set(outer_joins) == {"(skew=true)"}
+    assert "Generate" not in plan
+
+
 def test_lookup_matches_keys_of_a_narrower_type_and_never_null(spark):
     rows = literal_rows(spark, [(1,), (None,)], "key int")
     table = literal_rows(spark, [(1, "one"), (None, "none")], "key bigint, name string")
