@@ -43,8 +43,9 @@ def serve_user_pages(spark: SparkSession, source: Source, output_dir: str | None
     """Answer each user-list request with one page of users in id order and its pagination figures."""
     parts = _serve(spark, source, output_dir, paging.page_responses)
     user_ids = F.sort_array(F.flatten(F.collect_list("users.id"))).alias("user_ids")
-    pages = parts.groupBy(*_HEAD, "pagination").agg(user_ids)
-    return pages.select(*_HEAD, "pagination.*", *shown_for("ok", "user_ids"))
+    whole = parts.where("parts = 1").selectExpr(*_HEAD, "pagination", "users.id AS user_ids")
+    joined = parts.where("parts > 1").groupBy(*_HEAD, "pagination").agg(user_ids)
+    return whole.unionByName(joined).select(*_HEAD, "pagination.*", *shown_for("ok", "user_ids"))
 
 
 def export_profiles_json(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -98,14 +98,23 @@ def login_history(logs: DataFrame, user_id: int, depth: int = HISTORY_DEPTH) ->
 
 
 def login_histories(logs: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
-    """`login_history` for every user at once, with each row's `position` from 1."""
-    # Up to this threshold Spark cuts each user's rows before the shuffle, which tames a busy account.
-    threshold = int(logs.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if not 0 < depth <= threshold:
-        raise ValueError(f"depth must be from 1 to spark.sql.optimizer.windowGroupLimitThreshold ({threshold})")
-    newest_first = Window.partitionBy("user_id").orderBy(*_sort_order(["-ts", "-id"]))
-    ranked = logs.where("user_id IS NOT NULL").withColumn("position", F.row_number().over(newest_first))
-    return ranked.where(F.col("position") <= depth)
+    """`login_history` for every user at once, with each row's `position` from 1.
+
+    A busy account is cut down in pieces before its rows meet. Spark does that by itself, ahead of the
+    shuffle, up to a certain depth; beyond it the pieces are salted groups.
+    """
+
+    def newest(rows: DataFrame, *group: Column | str) -> DataFrame:
+        newest_first = Window.partitionBy(*group).orderBy(*_sort_order(["-ts", "-id"]))
+        return rows.withColumn("position", F.row_number().over(newest_first)).where(F.col("position") <= depth)
+
+    if depth < 1:
+        raise ValueError("depth must be positive")
+    owned, settings = logs.where("user_id IS NOT NULL"), logs.sparkSession.conf
+    if depth > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salts = int(settings.get("spark.sql.shuffle.partitions"))
+        owned = newest(owned, "user_id", F.pmod(F.hash("id"), F.lit(salts)))
+    return newest(owned, "user_id")
 
 
 def _sort_order(keys: Sequence[str]) -> list[Column]:
