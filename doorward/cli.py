@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from doorward import jobs
-from doorward.functions.secrets import ALL_SCHEMES, SCHEMES, SCRYPT, PasswordScheme
+from doorward.functions.secrets import SCHEMES, PasswordScheme
 from doorward.operators.policy import Policy
 from doorward.session import build_session
 from doorward.sources.jdbc import Database
@@ -71,11 +71,12 @@ def _option(parameter: inspect.Parameter) -> dict:
         "output_dir": {"required": True, "help": "folder to write to; give the same one again to resume"},
         "log_dir": {"required": True, "help": "folder of the daily log"},
         "clock": {"required": True, "type": datetime.fromisoformat, "help": "such as 2024-01-30T12:00:00"},
-        "scheme": {"default": SCRYPT, "type": _scheme, "help": f"for new hashes: {schemes} (default: scrypt)"},
-        "schemes": {"default": ALL_SCHEMES, "type": _scheme, "nargs": "+", "help": "accepted in stored hashes"},
+        "scheme": {"type": _scheme, "help": f"for new hashes: {schemes} (default: scrypt)"},
+        "schemes": {"type": _scheme, "nargs": "+", "help": "accepted in stored hashes"},
+        "user_ids": {"type": int, "nargs": "+", "help": "accounts to delete from a database that is already loaded"},
         "policy": {"type": _json_file(Policy), "help": "JSON file with roles, permissions and grants"},
         "database": {"type": _json_file(Database), "help": "JSON file with url, properties and connections"},
-        "options": {"type": _json_file(StreamOptions), "help": "JSON file with files_per_batch, every, state_horizon"},
+        "options": {"type": _json_file(StreamOptions), "help": "JSON file with files_per_batch and every"},
     }
     default = parameter.default
     if parameter.name in special:

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorward.functions.secrets import PasswordScheme
+from doorward.functions.secrets import SCRYPT, PasswordScheme
 from doorward.functions.text import is_missing
-from doorward.jobs.common import EXPORT_CLOCK, EXPORT_SCHEME, output_folder
+from doorward.jobs.common import EXPORT_CLOCK, output_folder
 from doorward.operators import credentials, deletions, imports, registration, updates
 from doorward.operators.grants import accounts
 from doorward.operators.reports import public_users
@@ -33,7 +33,7 @@ def decode_request_bodies(spark: SparkSession, source: Source, output_dir: str |
 
 
 def hash_passwords(
-    spark: SparkSession, source: Source, output_dir: str | None = None, scheme: PasswordScheme = EXPORT_SCHEME
+    spark: SparkSession, source: Source, output_dir: str | None = None, scheme: PasswordScheme = SCRYPT
 ) -> DataFrame:
     """Write a freshly salted hash of each sign-up's password to `hashes/`."""
     folder = output_folder(spark, output_dir, "hash_passwords", source=source, scheme=scheme)
@@ -43,7 +43,7 @@ def hash_passwords(
 
 
 def register_users(
-    spark: SparkSession, source: Source, output_dir: str | None = None, scheme: PasswordScheme = EXPORT_SCHEME
+    spark: SparkSession, source: Source, output_dir: str | None = None, scheme: PasswordScheme = SCRYPT
 ) -> DataFrame:
     """Answer every sign-up, and publish the new accounts together with their default role."""
     committed = Snapshot.open(spark, source).commit(

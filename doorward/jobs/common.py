@@ -4,14 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from doorward.functions.secrets import SHA256
 from doorward.sources import files
 
-# The defaults describe the service's January 2024 export: when it was taken and how it hashes passwords.
-# The command line instead asks for the clock and hashes new passwords with scrypt.
+# When the service's January 2024 export was taken. The command line has no default and asks for the clock.
 EXPORT_CLOCK = datetime(2024, 1, 30, 12)
-EXPORT_SCHEME = SHA256
-EXPORT_SCHEMES = (EXPORT_SCHEME,)
 
 RUN_NOTE = "_run.json"
 

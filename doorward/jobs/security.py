@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doorward.analytics import attacks, identities, networks, revocation, sketches
-from doorward.functions.secrets import PasswordScheme
-from doorward.jobs.common import EXPORT_SCHEMES, output_folder
+from doorward.functions.secrets import ALL_SCHEMES, PasswordScheme
+from doorward.jobs.common import output_folder
 from doorward.plans.groups import count_by
 from doorward.sources.snapshots import Source, open_tables
 
@@ -32,7 +32,7 @@ def new_address_logins(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def weak_password_audit(
-    spark: SparkSession, source: Source, schemes: Sequence[PasswordScheme] = EXPORT_SCHEMES, top: int = 20
+    spark: SparkSession, source: Source, schemes: Sequence[PasswordScheme] = ALL_SCHEMES, top: int = 20
 ) -> DataFrame:
     """Accounts whose password is one that is being tried widely, so that it can be reset."""
     tables = open_tables(spark, source)

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorward.functions.secrets import PasswordScheme
-from doorward.jobs.common import EXPORT_SCHEME, EXPORT_SCHEMES, output_folder
+from doorward.functions.secrets import ALL_SCHEMES, SCRYPT, PasswordScheme
+from doorward.jobs.common import output_folder
 from doorward.operators.grants import with_role_names
 from doorward.plans.groups import union_all
 from doorward.schema import USER_ROLES
@@ -35,7 +35,7 @@ def stream_logins(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    schemes: Sequence[PasswordScheme] = EXPORT_SCHEMES,
+    schemes: Sequence[PasswordScheme] = ALL_SCHEMES,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Decide login attempts as they arrive, and show for each how many log rows and sessions were written."""
@@ -66,7 +66,7 @@ def stream_registrations(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    scheme: PasswordScheme = EXPORT_SCHEME,
+    scheme: PasswordScheme = SCRYPT,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Create accounts from sign-ups as they arrive, and show each account written with its roles."""
@@ -90,7 +90,7 @@ def stream_user_updates(
     snapshot = Snapshot.open(spark, source)
     arriving = snapshot.stream("api_calls", options.files_per_batch)
     requests.stream_user_updates(snapshot.tables, arriving, folder, options).awaitTermination()
-    users = requests.current_users(snapshot.tables, folder).compact()
+    users = requests.current_users(snapshot.tables, folder).read()
     return users.withColumnRenamed("id", "user_id").drop("password_hash", "created_at")
 
 
@@ -102,7 +102,7 @@ def stream_session_state(
     snapshot = Snapshot.open(spark, source)
     arriving = (snapshot.stream(name, options.files_per_batch) for name in ("sessions", "api_calls", "access_requests"))
     sessions.stream_session_state(sessions.token_events(*arriving), folder, options).awaitTermination()
-    return sessions.session_states(spark, folder).read()
+    return sessions.session_states(spark, folder).read().drop("token", "ts")
 
 
 def stream_failed_logins_per_day(
@@ -111,7 +111,7 @@ def stream_failed_logins_per_day(
     """Keep the daily counts of failed attempts current as log rows arrive."""
     folder = output_folder(spark, output_dir, "stream_failed_logins_per_day", source=source)
     login_log.stream_failed_logins_per_day(_log_stream(spark, source, options), folder, options).awaitTermination()
-    return login_log.daily_failures(spark, folder).compact()
+    return login_log.daily_failures(spark, folder).read()
 
 
 def stream_failure_alerts(
@@ -125,7 +125,7 @@ def stream_failure_alerts(
     folder = output_folder(spark, output_dir, "stream_failure_alerts", source=source, min_failures=min_failures)
     arriving = _log_stream(spark, source, options)
     login_log.stream_failure_alerts(arriving, folder, min_failures, options).awaitTermination()
-    return login_log.failure_alerts(spark, folder).compact()
+    return login_log.failure_alerts(spark, folder).read()
 
 
 def stream_archive_log(

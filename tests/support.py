@@ -9,9 +9,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from doorward import Tables
+from doorward import Tables, sha256_jobs
+from doorward.cli import available_jobs
 from doorward.schema import SPECS
 
+# Every job, set up for the cheap hashes that the test exports hold.
+JOBS = {name: getattr(sha256_jobs, name, job) for name, job in available_jobs().items()}
+
 CLOCK = datetime(2024, 1, 30, 12)
 LOGIN, LOGOUT, WRONG_PASSWORD = "Connexion réussie", "Déconnexion", "Mot de passe incorrect"
 

@@ -7,7 +7,7 @@ from uuid import UUID
 
 import pytest
 
-from doorward import Folders, Tables, open_tables
+from doorward import Folders, Tables, open_tables, sha256_jobs
 from doorward.jobs import accounts, catalog, quality, reports, serving, sessions
 from doorward.operators import constraints, logins, policy, registration, rows
 from doorward.schema import ACCOUNT_IMPORTS, STORED
@@ -56,10 +56,10 @@ def test_bodies_come_from_json_files_too_and_bad_ones_are_set_aside(spark, awkwa
 def test_each_password_of_an_intake_is_hashed_once(spark, awkward_dir, awkward_tables, tmp_path):
     sent = registration.decode_bodies(awkward_tables.registrations).where("password <> ''")
     passwords = dict(tuples(sent, "request_id", "password"))
-    hashes = tuples(accounts.hash_passwords(spark, awkward_dir, tmp_path))
+    hashes = tuples(sha256_jobs.hash_passwords(spark, awkward_dir, output_dir=tmp_path))
     assert [request_id for request_id, _ in hashes] == sorted(passwords)
     assert all(sha256_matches(passwords[request_id], stored) for request_id, stored in hashes)
-    assert tuples(accounts.hash_passwords(spark, awkward_dir, tmp_path)) == hashes
+    assert tuples(sha256_jobs.hash_passwords(spark, awkward_dir, output_dir=tmp_path)) == hashes
 
 
 def test_an_account_made_with_the_default_scheme_can_log_in_and_needs_no_default_role(spark):
