@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the finished entries of a folder; none if the folder is absent."""
+def list_names(spark: SparkSession, folder: str, at_most: int | None = None) -> list[str]:
+    """The sorted names of the finished entries of a folder, or of `at_most` of them; none if the folder is absent."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(islice((name for name in names if not name.startswith(("_", "."))), at_most))
 
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
@@ -73,6 +74,12 @@ def add_partitioned_files(spark: SparkSession, folder: str, write: Callable[[str
     system.delete(own_folder, True)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Save a small JSON file of metadata, once."""
 
@@ -129,8 +136,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_scratch.reset(token)
         for path in made:
-            system, location = _locate(spark, path)
-            system.delete(location, True)
+            remove_own(spark, path)
 
 
 @cache

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorward.functions.log_events import is_failure
-from doorward.functions.times import from_instant, to_instant
+from doorward.functions.times import from_instant, to_instant, week_of
 from doorward.operators.reports import failures_by_day
 from doorward.sources.daily_log import with_day
 from doorward.sources.literals import literal_rows
@@ -36,8 +36,9 @@ def stream_failed_logins_per_day(
 
 
 def failure_alerts(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that `stream_failure_alerts` keeps."""
-    return KeyedTable(f"{folder}/alerts", ["ip_address", "window_start"], literal_rows(spark, [], _ALERTS))
+    """The table that `stream_failure_alerts` keeps, filed by week."""
+    no_alerts = literal_rows(spark, [], _ALERTS)
+    return KeyedTable(f"{folder}/alerts", ["ip_address", "window_start"], no_alerts, filing=week_of("window_start"))
 
 
 def stream_failure_alerts(
@@ -46,8 +47,6 @@ def stream_failure_alerts(
     """Keep one alert per address and sliding window with at least `min_failures` failed attempts."""
     failures = logs.where(is_failure()).dropna(subset=["ts", "ip_address"])
     failures = failures.withColumn("instant", to_instant(F.col("ts")))
-    if options.state_horizon:
-        failures = failures.withWatermark("instant", options.state_horizon)
     alerts = (
         failures.groupBy("ip_address", F.window("instant", ALERT_WINDOW, ALERT_SLIDE))
         .agg(

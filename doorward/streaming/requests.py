@@ -35,7 +35,7 @@ def stream_authorize(
     def handle(batch: DataFrame, batch_id: int) -> None:
         save_table(authorize(_touched_by(batch, tables), batch), batch_path(f"{folder}/decisions", batch_id))
 
-    return for_each_batch(once_per_request(requests, options), folder, handle, options)
+    return for_each_batch(once_per_request(requests), folder, handle, options)
 
 
 def read_decisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +97,8 @@ def stream_user_updates(
     users = current_users(tables, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        held = users.read().withColumnRenamed("updated_at", "held_at").drop(*EDITABLE)
         latest = materialize(last_updates(decide_updates(_touched_by(batch, tables), batch)))
+        held = users.read(users.buckets_of(latest)).withColumnRenamed("updated_at", "held_at").drop(*EDITABLE)
         offered = held.join(latest, "id")
         newer = offered.where(
             "last_request_id IS NULL OR updated_at > held_at OR (updated_at = held_at AND request_id > last_request_id)"
@@ -137,4 +137,4 @@ def _commit_batches(
         snapshot = Snapshot.open(initial.spark, previous) if batch_id else initial
         snapshot.commit(current, lambda tables: decide(tables, batch), changes)
 
-    return for_each_batch(once_per_request(requests, options), folder, handle, options)
+    return for_each_batch(once_per_request(requests), folder, handle, options)

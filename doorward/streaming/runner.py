@@ -8,7 +8,6 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from doorward.sources import files
@@ -25,24 +24,21 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a stream is run. By default it works off what has arrived, stops, and forgets nothing.
+    """How a stream is run. By default it works off what has arrived and stops. No option changes its result.
 
     Attributes:
         files_per_batch: The most input files in one micro-batch.
         every: Keep running and look for input at this interval, such as `"30 seconds"`.
-        state_horizon: Bound the state to this span, such as `"7 days"`. A request that is redelivered
-            after a longer time counts as new, and a failure that is later than that raises no alert.
     """
 
     files_per_batch: int = 1000
     every: str | None = None
-    state_horizon: str | None = None
 
 
 DEFAULT_OPTIONS = StreamOptions()
 
 
-def once_per_request(requests: DataFrame, options: StreamOptions) -> DataFrame:
+def once_per_request(requests: DataFrame) -> DataFrame:
     """Drop redelivered requests. The state holds their ids and nothing else."""
 
     def without_local_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,16 +47,7 @@ def once_per_request(requests: DataFrame, options: StreamOptions) -> DataFrame:
             yield chunk.take(firsts)
 
     # A stream's dropDuplicates has no map side, so a storm of retries would reach one task whole.
-    requests = requests.mapInArrow(without_local_copies, requests.schema)
-    if options.state_horizon is None:
-        return requests.dropDuplicates(["request_id"])
-    # The watermark follows arrival rather than `ts`, so no request is dropped for being late.
-    return (
-        requests.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", options.state_horizon)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("arrived_at")
-    )
+    return requests.mapInArrow(without_local_copies, requests.schema).dropDuplicates(["request_id"])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, options: StreamOptions) -> StreamingQuery:

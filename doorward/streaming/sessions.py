@@ -1,27 +1,25 @@
 """Following each token through issue, use, logout and expiry.
 
 An issue or logout may arrive any time after the uses that it bears on. Holding a token's uses as keyed
-state would put all of a service token's in one row. Instead the events are appended to tables, and each
-batch judges its own uses plus the earlier ones that its issues and logouts can overturn.
+state would put all of a service token's in one row. Instead issues and logouts are filed by a hash of
+their token, and judged uses by that hash and their day. Each batch judges its own uses plus the earlier
+ones that its issues and logouts can overturn, and reads only the buckets that hold them.
 """
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorward.functions.times import timestamp
+from doorward.functions.times import day_of
 from doorward.plans.groups import first_per_key, union_all
 from doorward.plans.joins import lookup
 from doorward.plans.lineage import materialize
-from doorward.sources import files
 from doorward.sources.literals import literal_rows
 from doorward.streaming.runner import DEFAULT_OPTIONS, StreamOptions, for_each_batch
-from doorward.streaming.sinks import KeyedTable, batch_path
+from doorward.streaming.sinks import KeyedTable, hash_bucket
 
-_EVENTS = "id bigint, token string, ts timestamp_ntz, expires_at timestamp_ntz, batch bigint, kind string"
-_STATES = "request_id bigint, state string, session_id bigint, revoked_at timestamp_ntz"
+_EVENTS = "kind string, id bigint, token string, ts timestamp_ntz, expires_at timestamp_ntz"
+_STATES = "request_id bigint, token string, ts timestamp_ntz, state string, session_id bigint, revoked_at timestamp_ntz"
 
 
 def token_events(sessions: DataFrame, api_calls: DataFrame, access_requests: DataFrame) -> DataFrame:
@@ -56,6 +54,8 @@ def states_at_use(uses: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("state", F.expr(state))
         .selectExpr(
             "id AS request_id",
+            "token",
+            "ts",
             "state",
             "IF(state = 'unknown', NULL, session_id) AS session_id",
             "IF(state = 'logged_out', revoked_at, NULL) AS revoked_at",
@@ -65,26 +65,41 @@ def states_at_use(uses: DataFrame, events: DataFrame) -> DataFrame:
 
 def session_states(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that `stream_session_state` keeps."""
-    return KeyedTable(f"{folder}/states", ["request_id"], literal_rows(spark, [], _STATES))
+    filing = F.concat_ws("_", _token_bucket(spark, folder), F.unix_date(day_of("ts")))
+    return KeyedTable(f"{folder}/states", ["request_id"], literal_rows(spark, [], _STATES), filing)
+
+
+class SessionTracker:
+    """Applies batches of `token_events` to the tables in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._bucket = _token_bucket(spark, folder)
+        self._facts = KeyedTable(f"{folder}/tokens", ["kind", "id"], literal_rows(spark, [], _EVENTS), self._bucket)
+        self._states = session_states(spark, folder)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """File the batch's issues and logouts, and judge the uses that it brings or bears on."""
+        news = batch.where("kind <> 'use'").distinct()
+        self._facts.upsert(news, batch_id)
+        uses = materialize(union_all([batch.where("kind = 'use'"), self._overturnable(news)]))
+        facts = self._facts.read(self._facts.buckets_of(uses))
+        relevant = lookup(facts, uses.select("token").distinct(), ["token"], "left_semi")
+        self._states.upsert(states_at_use(uses, relevant), batch_id)
+
+    def _overturnable(self, news: DataFrame) -> DataFrame:
+        """The judged uses of the tokens in `news`, from the day of the oldest news in each bucket on."""
+        day = F.coalesce(F.unix_date(day_of("ts")), F.lit(-(2**31)))
+        since = dict(news.groupBy(self._bucket).agg(F.min(day)).collect())
+        places = ((name, *map(int, name.split("_"))) for name in self._states.buckets())
+        judged = self._states.read(name for name, bucket, filed in places if bucket in since and filed >= since[bucket])
+        theirs = lookup(judged, news.select("token").distinct(), ["token"], "left_semi")
+        return theirs.selectExpr("request_id AS id", "token", "ts")
 
 
 def stream_session_state(events: DataFrame, folder: str, options: StreamOptions = DEFAULT_OPTIONS) -> StreamingQuery:
     """Keep `states_at_use` current for a stream of `token_events`, in whatever order they arrive."""
-    spark, history_path = events.sparkSession, f"{folder}/events"
-    states = session_states(spark, folder)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        files.write_once(spark, batch_path(history_path, batch_id), batch.write.partitionBy("kind").parquet)
-        history = spark.read.schema(_EVENTS).parquet(history_path)
-        uses = batch.where("kind = 'use'")
-        if batch_id:
-            news = batch.where("kind <> 'use'")
-            # Only uses from the oldest news on can change, which lets the scan skip most of the history.
-            oldest = news.select(F.min(F.coalesce("ts", timestamp(datetime.min)))).scalar()
-            earlier = history.where((F.col("kind") == "use") & (F.col("batch") < batch_id) & (F.col("ts") >= oldest))
-            overturnable = lookup(earlier, news.select("token").distinct(), ["token"], "left_semi")
-            uses = materialize(union_all([uses, overturnable]))
-            history = lookup(history, uses.select("token").distinct(), ["token"], "left_semi")
-        states.upsert(states_at_use(uses, history), batch_id)
-
-    return for_each_batch(events, folder, handle, options)
+    return for_each_batch(events, folder, SessionTracker(events.sparkSession, folder).apply, options)
+
+
+def _token_bucket(spark: SparkSession, folder: str) -> Column:
+    return hash_bucket(spark, folder, "token")

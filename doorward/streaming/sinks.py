@@ -1,15 +1,19 @@
 """Outputs that take one folder per micro-batch. A folder is written once, so a retried batch adds nothing."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorward.plans.groups import last_per_key, union_all
+from doorward.plans.lineage import materialize
 from doorward.sources import files
-from doorward.sources.parquet import save_table
+
+_PARTS_NOTE = "_parts.json"
+# A reader may still be at work on one of this many latest versions of a keyed table.
+VERSIONS_KEPT = 3
 
 
 def batch_path(folder: str, batch_id: int) -> str:
@@ -27,49 +31,107 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(*(batch_path(folder, batch) for batch in batch_ids(spark, folder)))
 
 
-@dataclass(frozen=True)
+def hash_bucket(spark: SparkSession, folder: str, *columns: str) -> Column:
+    """One of as many buckets as the session had shuffle partitions when `folder` was first used."""
+    note = f"{folder}/_buckets.json"
+    files.write_note(spark, note, {"buckets": int(spark.conf.get("spark.sql.shuffle.partitions"))})
+    return F.pmod(F.xxhash64(*columns), F.lit(files.read_note(spark, note)["buckets"]))
+
+
 class KeyedTable:
-    """A table with one current row per key, kept up to date by a stream.
+    """A table with one current row per key, kept up to date by a stream at the cost of what each batch touches.
 
-    A batch writes only the rows that it changes, to `changes/`. Every `compact_every` batches they are
-    merged into a whole new copy in `full/`. The current table is the newest copy under the later changes.
+    A batch writes one part, `batch=N/bucket=B`, for each bucket that it changes, and a list of all current
+    parts. A new part absorbs the latest parts of its bucket as long as they are at most twice its size, so a
+    bucket has few parts and a row is rewritten only a logarithmic number of times. Absorbed parts are removed
+    after `VERSIONS_KEPT` batches, but only if this object wrote them.
 
-    Attributes:
-        initial: The rows before the first batch; it also fixes the schema.
+    Args:
+        initial: The rows before the first batch, which writes them out; it also fixes the schema.
+        filing: The bucket of a row, which must be the same for all rows of a key. By default a hash of the key.
     """
 
-    folder: str
-    key: Sequence[str]
-    initial: DataFrame
-    compact_every: int = 20
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        copy, pending = self._versions()
-        table = self.initial if copy is None else self._load("full", copy)
-        if not pending:
-            return table
-        changes = union_all(self._load("changes", batch).withColumn("batch", F.lit(batch)) for batch in pending)
-        newest = last_per_key(changes, self.key, ["batch"]) if len(pending) > 1 else changes
-        return union_all([table.join(changes, list(self.key), "left_anti"), newest]).select(*table.columns)
+    def __init__(self, folder: str, key: Sequence[str], initial: DataFrame, filing: Column | None = None):
+        self._spark, self._folder, self._key, self._initial = initial.sparkSession, folder, list(key), initial
+        filing = hash_bucket(self._spark, folder, *key) if filing is None else filing
+        self._bucket = filing.cast("string").alias("bucket")
+        self._written: dict[int, set[str]] = {}
+        self._versions: deque[tuple[int, dict]] = deque(maxlen=VERSIONS_KEPT)
+
+    def buckets(self) -> list[str]:
+        """The buckets that have been written."""
+        return list(self._parts() or {})
+
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        """The buckets that `rows` would be filed in."""
+        return [row.bucket for row in rows.select(self._bucket).distinct().collect()]
+
+    def read(self, buckets: Iterable[str] | None = None) -> DataFrame:
+        """The table as of the last finished batch. Rows outside the given `buckets` may be left out."""
+        if (parts := self._parts()) is None:
+            return self._initial
+        wanted = parts.keys() if buckets is None else parts.keys() & set(buckets)
+        table = self._load((parts[bucket][0][0], bucket) for bucket in wanted)
+        if later := [(batch, bucket) for bucket in wanted for batch, _ in parts[bucket][1:]]:
+            newest = last_per_key(self._load(later), self._key, ["batch"])
+            table = union_all([table.join(newest, self._key, "left_anti"), newest])
+        return table.select(*self._initial.columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace whole rows, at most one per key."""
-        save_table(rows.select(*self.initial.columns), batch_path(f"{self.folder}/changes", batch_id))
-        if len(self._versions()[1]) >= self.compact_every:
-            self.compact()
-
-    def compact(self) -> DataFrame:
-        """Merge pending changes into a whole copy, and return the table."""
-        if pending := self._versions()[1]:
-            save_table(self.read(), batch_path(f"{self.folder}/full", pending[-1]))
-        return self.read()
-
-    def _versions(self) -> tuple[int | None, list[int]]:
-        spark = self.initial.sparkSession
-        copy = max(batch_ids(spark, f"{self.folder}/full"), default=None)
-        return copy, [batch for batch in batch_ids(spark, f"{self.folder}/changes") if copy is None or batch > copy]
-
-    def _load(self, kind: str, batch_id: int) -> DataFrame:
-        reader = self.initial.sparkSession.read.schema(self.initial.schema)
-        return reader.parquet(batch_path(f"{self.folder}/{kind}", batch_id))
+        """Insert or replace whole rows, at most one per key. A batch that is already there is left as it is."""
+        if files.exists(self._spark, path := batch_path(self._folder, batch_id)):
+            return
+        columns = self._initial.columns
+        if (parts := self._parts()) is None:
+            parts, rows = {}, union_all([self._initial.join(rows, self._key, "left_anti"), rows.select(*columns)])
+        rows = materialize(rows.select(*columns, self._bucket, F.lit(batch_id).cast("bigint").alias("batch")))
+
+        sizes, absorbed = _rows_per_bucket(rows), []
+        for bucket, size in sizes.items():
+            own, merged = parts.setdefault(bucket, []), size
+            while own and own[-1][1] <= 2 * merged:
+                batch, count = own.pop()
+                absorbed.append((batch, bucket))
+                merged += count
+        if absorbed:
+            rows = materialize(last_per_key(union_all([rows, self._load(absorbed)]), self._key, ["batch"]))
+            sizes = _rows_per_bucket(rows)
+        for bucket, size in sizes.items():
+            parts[bucket].append((batch_id, size))
+
+        def write(staged: str) -> None:
+            rows.select(*columns, "bucket").hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staged)
+            files.write_note(self._spark, f"{staged}/{_PARTS_NOTE}", parts)
+
+        files.write_once(self._spark, path, write)
+        self._written[batch_id] = set(sizes)
+        self._versions.append((batch_id, parts))
+        self._expire()
+
+    def _expire(self) -> None:
+        needed = {(batch, bucket) for _, parts in self._versions for bucket, own in parts.items() for batch, _ in own}
+        for batch in [batch for batch in self._written if batch < self._versions[0][0]]:
+            for bucket in [bucket for bucket in self._written[batch] if (batch, bucket) not in needed]:
+                files.remove_own(self._spark, self._part_path(batch, bucket))
+                self._written[batch].remove(bucket)
+            if not self._written[batch]:
+                files.remove_own(self._spark, batch_path(self._folder, batch))
+                del self._written[batch]
+
+    def _parts(self) -> dict[str, list] | None:
+        """The `(batch, rows)` of each bucket's parts, oldest first; None before the first batch."""
+        if not (batches := batch_ids(self._spark, self._folder)):
+            return None
+        return files.read_note(self._spark, f"{batch_path(self._folder, batches[-1])}/{_PARTS_NOTE}")
+
+    def _part_path(self, batch: int, bucket: str) -> str:
+        return f"{batch_path(self._folder, batch)}/bucket={bucket}"
+
+    def _load(self, parts: Iterable[tuple[int, str]]) -> DataFrame:
+        schema = StructType([*self._initial.schema, *StructType.fromDDL("batch bigint, bucket string")])
+        reader = self._spark.read.schema(schema).option("basePath", self._folder)
+        return reader.parquet(*(self._part_path(*part) for part in parts))
+
+
+def _rows_per_bucket(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy("bucket").count().collect())

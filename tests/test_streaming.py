@@ -2,12 +2,14 @@
 
 import json
 import random
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from doorward import Folders, Snapshot, open_tables
 from doorward.jobs import sql, streams
@@ -16,7 +18,21 @@ from doorward.sources.literals import literal_rows
 from doorward.streaming import login_log, requests, runner, sessions
 from doorward.streaming.runner import StreamOptions
 from doorward.streaming.sinks import KeyedTable
-from tests.support import WRONG_PASSWORD, all_text_under, arrow_table, at, log_row, multiset, records, run_sql, tuples
+from tests.support import (
+    JOBS,
+    WRONG_PASSWORD,
+    all_text_under,
+    arrow_table,
+    at,
+    log_row,
+    multiset,
+    records,
+    request,
+    run_sql,
+    session,
+    tables_of,
+    tuples,
+)
 
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
 STREAMED = {
@@ -60,28 +76,28 @@ def run_with_a_stop(spark, job, inbox, output, monkeypatch):
 
     inbox.deliver()
     if job is streams.stream_archive_log:
-        job(spark, inbox.folder, output, options=FILE_BY_FILE)
+        job(spark, inbox.folder, output_dir=output, options=FILE_BY_FILE)
     else:
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
             for module in (login_log, requests, sessions):
                 patched.setattr(module, "for_each_batch", stopping)
-            job(spark, inbox.folder, output, options=FILE_BY_FILE)
+            job(spark, inbox.folder, output_dir=output, options=FILE_BY_FILE)
     inbox.deliver()
     inbox.deliver()
-    return job(spark, inbox.folder, output, options=FILE_BY_FILE)
+    return job(spark, inbox.folder, output_dir=output, options=FILE_BY_FILE)
 
 
 @pytest.mark.parametrize("name", STREAMED)
 def test_a_stopped_and_resumed_stream_matches_its_sql(spark, awkward, awkward_dir, tmp_path, monkeypatch, name):
     inbox = Inbox(tmp_path / "in", awkward, STREAMED[name])
-    result = run_with_a_stop(spark, getattr(streams, name), inbox, tmp_path / "out", monkeypatch)
+    result = run_with_a_stop(spark, JOBS[name], inbox, tmp_path / "out", monkeypatch)
     assert multiset(records(result)) == multiset(run_sql(awkward_dir, sql.statement(name)).to_pylist())
     assert "made-up-" not in all_text_under(tmp_path / "out")
 
 
 def test_streamed_signups_create_each_email_once(spark, awkward, awkward_dir, tmp_path, monkeypatch):
     inbox = Inbox(tmp_path / "in", awkward, ["registrations"])
-    created = records(run_with_a_stop(spark, streams.stream_registrations, inbox, tmp_path / "out", monkeypatch))
+    created = records(run_with_a_stop(spark, JOBS["stream_registrations"], inbox, tmp_path / "out", monkeypatch))
     in_one_batch = run_sql(awkward_dir, sql.statement("register_users")).to_pylist()
     assert sorted(row["email"] for row in created) == sorted(row["email"] for row in in_one_batch if row["email"])
     assert sorted(row["user_id"] for row in created) == sorted(row["user_id"] for row in in_one_batch if row["email"])
@@ -94,22 +110,26 @@ def test_streamed_signups_create_each_email_once(spark, awkward, awkward_dir, tm
     assert "made-up-" not in all_text_under(tmp_path / "out")
 
 
-def test_a_state_horizon_still_recognizes_redeliveries_and_drops_no_late_request(spark, awkward, awkward_dir, tmp_path):
-    inbox = Inbox(tmp_path / "in", awkward, ["access_requests"])
-    assert streams.stream_authorize(spark, inbox.folder, tmp_path / "idle").isEmpty()
-    for _ in range(3):
-        inbox.deliver()
-    result = streams.stream_authorize(spark, inbox.folder, options=StreamOptions(2, state_horizon="10 minutes"))
-    assert multiset(records(result)) == multiset(run_sql(awkward_dir, sql.statement("stream_authorize")).to_pylist())
+@pytest.mark.parametrize("name", ["stream_authorize", "stream_logins", "stream_user_updates"])
+def test_batches_too_large_to_narrow_the_tables_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(requests, "SMALL_BATCH", 0)
+    expected = run_sql(awkward_dir, sql.statement(name)).to_pylist()
+    assert multiset(records(JOBS[name](spark, awkward_dir))) == multiset(expected)
 
 
-def test_a_state_horizon_ignores_only_failures_that_are_later_than_it(spark, tmp_path):
+def test_a_large_batch_of_signups_creates_the_same_accounts(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(requests, "SMALL_BATCH", 0)
+    emails = run_sql(awkward_dir, sql.statement("register_users"))["email"].drop_null().to_pylist()
+    assert tuples(JOBS["stream_registrations"](spark, awkward_dir), "email") == sorted(zip(emails))
+
+
+def test_an_idle_stream_has_no_rows_and_no_failure_is_ever_too_late(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", {"login_logs": []}, ["login_logs"])
-    options = StreamOptions(state_horizon="1 hour")
-    for minutes in ([0], [-30, -600]):
+    assert streams.stream_failure_alerts(spark, inbox.folder, tmp_path / "out", 1).isEmpty()
+    for minutes in ([0], [-30, -600_000]):
         inbox.deliver(login_logs=[log_row(n, None, at(n), WRONG_PASSWORD, ip_address="192.0.2.1") for n in minutes])
-        alerts = streams.stream_failure_alerts(spark, inbox.folder, tmp_path / "out", 1, options)
-    assert tuples(alerts, "window_start") == [(at(minutes),) for minutes in (-35, -30, -5, 0)]
+        alerts = streams.stream_failure_alerts(spark, inbox.folder, tmp_path / "out", 1)
+    assert tuples(alerts, "window_start") == [(at(minutes),) for minutes in (-600_005, -600_000, -35, -30, -5, 0)]
 
 
 def test_a_running_stream_picks_up_json_lines_as_they_arrive(spark, awkward, awkward_dir, tmp_path):
@@ -129,14 +149,52 @@ def test_a_running_stream_picks_up_json_lines_as_they_arrive(spark, awkward, awk
     assert multiset(records(decided)) == multiset(run_sql(awkward_dir, sql.statement("stream_authorize")).to_pylist())
 
 
-def test_a_keyed_table_shows_the_newest_row_before_and_after_compaction(spark, tmp_path):
-    def rows(*values):
-        return literal_rows(spark, values, "key int, value string")
-
-    table = KeyedTable(str(tmp_path), ["key"], rows((1, "stored"), (2, "stored")), compact_every=3)
-    for batch_id in range(8, 12):
-        table.upsert(rows((2, f"batch {batch_id}"), (batch_id, "new")), batch_id)
-        table.upsert(rows((2, "retried")), batch_id)
-        added = [(key, "new") for key in range(8, batch_id + 1)]
-        assert tuples(table.read()) == [(1, "stored"), (2, f"batch {batch_id}"), *added]
-    assert [path.name for path in (tmp_path / "full").iterdir()] == ["batch=10"]
+def test_a_keyed_table_rewrites_only_what_batches_touch_and_drops_absorbed_parts(spark, tmp_path):
+    def rows(values):
+        return literal_rows(spark, values.items(), "key int, value string")
+
+    expected = dict.fromkeys(range(400), "stored")
+    table = KeyedTable(str(tmp_path), ["key"], rows(expected), filing=F.col("key") % 4)
+    for batch_id in range(30):
+        changes = {0: f"batch {batch_id}", 4 * (batch_id % 5) + 396: f"batch {batch_id}"}
+        table.upsert(rows(changes), batch_id)
+        table.upsert(rows({0: "retried"}), batch_id)
+        expected |= changes
+        if batch_id % 7 == 1:
+            assert tuples(table.read()) == sorted(expected.items())
+    parts = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/bucket=*"))
+    assert parts == [*(f"batch=0/bucket={n}" for n in range(4)), *(f"batch={n}/bucket=0" for n in range(26, 30))]
+    assert len(list(tmp_path.glob("batch=*"))) == 5
+    assert all("bucket=1" in path for path in table.read(table.buckets_of(rows({5: ""}))).inputFiles())
+
+
+def test_a_restarted_keyed_table_removes_nothing_that_an_earlier_run_wrote(spark, tmp_path):
+    for batch_ids in ([0], [1, 2, 3, 4]):
+        table = KeyedTable(str(tmp_path), ["key"], literal_rows(spark, [], "key int, value int"))
+        for batch_id in batch_ids:
+            table.upsert(literal_rows(spark, [(1, batch_id)], "key int, value int"), batch_id)
+    assert tuples(table.read()) == [(1, 4)]
+    assert sorted(path.name for path in tmp_path.glob("batch=*")) == ["batch=0", "batch=2", "batch=3", "batch=4"]
+
+
+def test_session_events_read_and_rewrite_only_their_own_buckets_and_days(spark, tmp_path, monkeypatch):
+    def events(**rows):
+        tables = tables_of(spark, **rows)
+        return sessions.token_events(tables.sessions, tables.api_calls, tables.access_requests)
+
+    def recording(table, parts, load=KeyedTable._load):
+        loaded = load(table, parts)
+        touched.update(re.findall(r"/states/batch=\d+/bucket=(\d+)_(\d+)/", " ".join(loaded.inputFiles())))
+        return loaded
+
+    uses = [request(n, token=f"t-{n % 40}", ts=at(days=n // 40)) for n in range(120)]
+    tracker, touched = sessions.SessionTracker(spark, str(tmp_path)), set()
+    tracker.apply(events(access_requests=uses), 0)
+    monkeypatch.setattr(KeyedTable, "_load", recording)
+    tracker.apply(events(api_calls=[request(1, token="t-7", endpoint="logout", ts=at(days=2))]), 1)
+    assert len(touched) == 1
+    tracker.apply(events(sessions=[session(7, 1, created_at=None, expires_at=at(days=9))]), 2)
+    assert len(touched) == 3 and len({bucket for bucket, _ in touched}) == 1
+    assert [len(list(tmp_path.glob(f"states/batch={n}/bucket=*"))) for n in (1, 2)] == [1, 3]
+    known = sessions.session_states(spark, str(tmp_path)).read().where("state <> 'unknown'")
+    assert tuples(known, "request_id", "state") == [(7, "live"), (47, "live"), (87, "logged_out")]
