@@ -133,7 +133,7 @@ class Directory:
         self.log(request, account and account["id"], email[:255], message)
         if outcome != "logged_in":
             return outcome, None
-        issued = {"user_id": account["id"], "expires_at": request["ts"] + timedelta(hours=24)}
+        issued = _person(account) | {"expires_at": request["ts"] + timedelta(hours=24)}
         self.insert("sessions", **issued, created_at=request["ts"], active=True)
         return outcome, issued
 
@@ -153,15 +153,15 @@ class Directory:
         oldest_first = sorted(
             self.select("login_logs", user_id=caller), key=lambda row: (row["ts"] or datetime.max, row["id"])
         )
-        return "ok", {"log_ids": [row["id"] for row in reversed(oldest_first)][:50]}
+        return "ok", {"logs": oldest_first[::-1][:50]}
 
     def list_users(self, request, caller):
         page, size = _number(request["page_text"]) or 1, _number(request["limit_text"]) or 10
         if min(page, size) < 0 or max(page, size, (page - 1) * size) >= 2**63:
             return "invalid", None
-        ids = sorted(row["id"] for row in self.tables["users"])
-        figures = {"page": page, "page_size": size, "total": len(ids), "total_pages": -(-len(ids) // size)}
-        return "ok", {"pagination": figures, "user_ids": ids[(page - 1) * size :][:size]}
+        users = sorted(self.tables["users"], key=lambda row: row["id"])
+        figures = {"page": page, "page_size": size, "total": len(users), "total_pages": -(-len(users) // size)}
+        return "ok", {"pagination": figures, "users": list(map(self.shown, users[(page - 1) * size :][:size]))}
 
     def get_user(self, request, caller):
         for account in self.select("users", id=request["target_id"]):
@@ -179,20 +179,20 @@ class Directory:
                 return "invalid", None
             fields = {**names, "active": request["active"], "updated_at": request["ts"]}
             account.update(fields)
-            return "updated", {"user_id": account["id"], **fields}
+            return "updated", _person(account) | fields
         return "not_found", None
 
     def delete_user(self, request, caller):
         target = request["target_id"]
         if target == caller:
             return "self_delete", None
-        if not self.select("users", id=target):
+        if not (found := self.select("users", id=target)):
             return "not_found", None
         for name, column in {"users": "id", "user_roles": "user_id", "sessions": "user_id"}.items():
             self.tables[name] = [row for row in self.tables[name] if row[column] != target]
         for row in self.select("login_logs", user_id=target):
             row["user_id"] = None
-        return "deleted", {"user_id": target}
+        return "deleted", _person(found[0])
 
 
 def _whole(name, row):
@@ -203,6 +203,10 @@ def _pick(row, *columns):
     return {column: row[column] for column in columns}
 
 
+def _person(account):
+    return {"user_id": account["id"], **_pick(account, "email", "last_name", "first_name")}
+
+
 def _names(last_name, first_name):
     names = {"last_name": last_name, "first_name": first_name}
     if any(len((name or "").rstrip(" ")) > 100 for name in names.values()):
