@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorward.functions.times import midnight_before
 from doorward.jobs.common import EXPORT_CLOCK, output_folder
 from doorward.operators import grants, reports
 from doorward.operators.reports import FAILURE_LOOKBACK_DAYS, HISTORY_DEPTH, sort_report
 from doorward.plans.concurrency import run_together
 from doorward.plans.groups import union_all
 from doorward.sources.parquet import save_table
-from doorward.sources.snapshots import Source, open_tables
+from doorward.sources.snapshots import Snapshot, Source, open_tables
 
 STAFF_ROLES = ("admin", "moderator")
 
@@ -58,7 +59,7 @@ def recent_failures(
     spark: SparkSession, source: Source, clock: datetime = EXPORT_CLOCK, days: int = FAILURE_LOOKBACK_DAYS
 ) -> DataFrame:
     """The failed attempts behind `failed_logins_per_day`, row by row."""
-    failures = reports.recent_failures(open_tables(spark, source).login_logs, clock, days)
+    failures = reports.recent_failures(_recent_log(Snapshot.open(spark, source), clock, days), clock, days)
     return failures.withColumnRenamed("id", "log_id").drop("success")
 
 
@@ -66,7 +67,7 @@ def failed_logins_per_day(
     spark: SparkSession, source: Source, clock: datetime = EXPORT_CLOCK, days: int = FAILURE_LOOKBACK_DAYS
 ) -> DataFrame:
     """Failed attempts per day, from midnight `days` days before `clock` on."""
-    return reports.failed_logins_per_day(open_tables(spark, source).login_logs, clock, days)
+    return reports.failed_logins_per_day(_recent_log(Snapshot.open(spark, source), clock, days), clock, days)
 
 
 def login_histories(spark: SparkSession, source: Source, depth: int = HISTORY_DEPTH) -> DataFrame:
@@ -83,7 +84,8 @@ def run_access_reports(
     After a stop, only the unfinished reports are redone.
     """
     folder = output_folder(spark, output_dir, "run_access_reports", source=source, clock=clock)
-    tables = open_tables(spark, source)
+    snapshot = Snapshot.open(spark, source)
+    tables, recent_log = snapshot.tables, _recent_log(snapshot, clock, FAILURE_LOOKBACK_DAYS)
     # A user's permissions come out of one task, so ordering them takes no shuffle.
     held = grants.effective_permissions(tables).sortWithinPartitions("user_id", "resource", "action")
     wanted = {
@@ -91,10 +93,14 @@ def run_access_reports(
         "effective_permissions": held,
         "users_per_role": reports.users_per_role(tables),
         "users_with_all_roles": reports.users_with_all_roles(tables, STAFF_ROLES),
-        "failed_logins_per_day": sort_report(reports.failed_logins_per_day(tables.login_logs, clock), ["-day"]),
+        "failed_logins_per_day": sort_report(reports.failed_logins_per_day(recent_log, clock), ["-day"]),
     }
     written = run_together(spark, [partial(save_table, report, f"{folder}/{name}") for name, report in wanted.items()])
     return union_all(
         report.select(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name, report in zip(wanted, written, strict=True)
     )
+
+
+def _recent_log(snapshot: Snapshot, clock: datetime, days: int) -> DataFrame:
+    return snapshot.log_since(midnight_before(clock, days).date())

@@ -36,9 +36,14 @@ def endpoint_permission() -> dict[str, Column]:
     }
 
 
+def is_live(as_of: datetime) -> Column:
+    """A session that is neither revoked nor expired at `as_of`."""
+    return F.col("active") & (F.col("expires_at") > timestamp(as_of))
+
+
 def live_sessions(sessions: DataFrame, as_of: datetime) -> DataFrame:
-    """The sessions that are neither revoked nor expired at `as_of`."""
-    return sessions.where(F.col("active") & (F.col("expires_at") > timestamp(as_of)))
+    """The sessions that `is_live` holds for."""
+    return sessions.where(is_live(as_of))
 
 
 def sessions_live_for(sessions: DataFrame, requests: DataFrame) -> DataFrame:

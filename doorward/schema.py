@@ -185,6 +185,14 @@ STORED = (USERS, ACCESS_ROLES, PERMISSIONS, USER_ROLES, ROLE_PERMISSIONS, SESSIO
 INCOMING = (REGISTRATIONS, LOGIN_ATTEMPTS, ACCESS_REQUESTS, API_CALLS, ACCOUNT_IMPORTS)
 SPECS = {spec.name: spec for spec in (*STORED, *INCOMING)}
 
+# A snapshot may also hold the rows that retention moved out of these tables.
+ARCHIVES = {"archived_sessions": SESSIONS, "archived_login_logs": LOGIN_LOGS}
+
+
+def spec_of(name: str) -> TableSpec:
+    """The declaration of a table, or of the table that an archive is for."""
+    return ARCHIVES.get(name) or SPECS[name]
+
 
 def children_of(name: str) -> list[tuple[TableSpec, str]]:
     """The tables that point at table `name`, each with its foreign key column."""

@@ -1,13 +1,20 @@
 """The login log kept as one folder per day, `day=YYYY-MM-DD`, with undated rows in `day=undated`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+from math import ceil
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from doorward.functions.times import day_of
+from doorward.plans.groups import spread, union_all
 from doorward.schema import LOGIN_LOGS
 from doorward.sources import files
+from doorward.sources.parquet import read_table
 
 UNDATED = "undated"
+_DAYS_PER_TASK = 8
 
 # Rows appended for a request remember it, which is how a repeated batch is recognized.
 REQUEST_KEY = ["source", "request_id"]
@@ -24,6 +31,16 @@ def read_daily_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(path)
 
 
+def read_log_parts(spark: SparkSession, paths: Sequence[str], first_day: date | None = None) -> DataFrame:
+    """A log made of daily logs and plain Parquet. Day folders before `first_day`, and undated ones, are skipped."""
+    daily = [path for path in paths if any(name.startswith("day=") for name in files.list_names(spark, path, 1))]
+    wanted = F.col("day").try_cast("date") >= first_day if first_day else F.lit(True)
+    parts = [read_daily_log(spark, path).where(wanted).select(*LOGIN_LOGS.columns) for path in daily]
+    if plain := [path for path in paths if path not in daily]:
+        parts.append(read_table(spark, plain, LOGIN_LOGS.name))
+    return union_all(parts)
+
+
 def create_daily_log(logs: DataFrame, path: str) -> None:
     """Lay out a log table by day, unless there is a log at `path` already."""
     files.write_once(logs.sparkSession, path, _day_writer(logs).parquet)
@@ -40,6 +57,8 @@ def append_to_daily_log(rows: DataFrame, path: str) -> None:
     files.add_partitioned_files(rows.sparkSession, path, _day_writer(rows).parquet)
 
 
-def _day_writer(rows: DataFrame):
-    # Rebalancing gathers each day into few files, yet splits a day that is too large for one task.
-    return with_day(rows).hint("rebalance", "day").write.partitionBy("day")
+def _day_writer(rows: DataFrame) -> DataFrameWriter:
+    """Each day is cut into more files the more tasks there are, so that no day depends on a single task."""
+    files_per_day = ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _DAYS_PER_TASK)
+    filed = with_day(rows).withColumn("file", F.pmod(F.hash("id"), F.lit(files_per_day)))
+    return spread(filed, "day", "file").drop("file").write.partitionBy("day")

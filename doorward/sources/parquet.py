@@ -5,7 +5,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorward.schema import SPECS
+from doorward.schema import spec_of
 from doorward.sources import files
 
 
@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, paths: Sequence[str], name: str) -> DataFram
     """Read the declared columns of table `name` from Parquet files or folders."""
     for path in paths:
         check_columns(spark, path, name)
-    return spark.read.schema(SPECS[name].ddl).parquet(*paths).select(*SPECS[name].columns)
+    return spark.read.schema(spec_of(name).ddl).parquet(*paths).select(*spec_of(name).columns)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -43,7 +43,7 @@ def _check_version(spark: SparkSession, path: str, name: str, modified_at: int)
         found = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in found.items()}
     problems = [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
-        for column, kind in SPECS[name].columns.items()
+        for column, kind in spec_of(name).columns.items()
         if found.get(column) != kind
     ]
     if problems:

@@ -5,19 +5,22 @@ folder whose `_snapshot.json` lists the Parquet folders of each table and the la
 incoming table may also be a folder `NAME.json` of JSON lines.
 
 A change writes only the tables or rows that differ and points at the earlier files for the rest.
-The list is written last, so readers see all of a change or none of it.
+The list is written last, so readers see all of a change or none of it. A login log that is written
+whole is laid out by day.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorward.plans.concurrency import run_together
-from doorward.schema import INCOMING, SPECS, STORED, TableSpec
+from doorward.schema import ARCHIVES, INCOMING, LOGIN_LOGS, STORED, TableSpec, spec_of
 from doorward.sources import files
+from doorward.sources.daily_log import create_daily_log, read_log_parts
 from doorward.sources.documents import is_json, read_requests
 from doorward.sources.parquet import read_table, save_step, save_table
 from doorward.sources.streams import read_stream
@@ -26,6 +29,8 @@ from doorward.tables import Changes, Tables
 MANIFEST = "_snapshot.json"
 MAX_PARTS = 64
 
+_KEPT = (*(spec.name for spec in STORED), *ARCHIVES)
+
 
 @dataclass(frozen=True)
 class Folders:
@@ -76,6 +81,12 @@ class Snapshot:
         """The tables as DataFrames."""
         return Tables({name: partial(self._read, name) for name in self.parts}, self.last_ids)
 
+    def log_since(self, first_day: date) -> DataFrame:
+        """At least the login log's rows from `first_day` on. Folders of earlier days are not read."""
+        if LOGIN_LOGS.name not in self.parts:
+            raise LookupError(f"{self.folder} has no login log")
+        return read_log_parts(self.spark, self.parts[LOGIN_LOGS.name], first_day)
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """One table as a streaming DataFrame."""
         return read_stream(self.spark, self.parts[name], name, files_per_batch)
@@ -91,10 +102,10 @@ class Snapshot:
         A finished snapshot is left as it is.
         """
         if not is_snapshot(self.spark, folder):
-            parts = {spec.name: self.parts[spec.name] for spec in STORED if spec.name in self.parts}
+            parts = {name: self.parts[name] for name in _KEPT if name in self.parts}
             outputs = {}
             for name, rows in changes.replaced.items():
-                outputs[name] = rows.select(*SPECS[name].columns)
+                outputs[name] = rows.select(*spec_of(name).columns)
                 parts[name] = [name]
             for name, rows in changes.appended.items():
                 if len(parts.setdefault(name, [])) >= MAX_PARTS:
@@ -104,7 +115,10 @@ class Snapshot:
                 outputs[_added(name)] = rows
                 parts[name] = [*parts[name], _added(name)]
 
-            writes = [partial(save_table, rows, f"{folder}/{part}") for part, rows in outputs.items()]
+            writes = [
+                partial(create_daily_log if part == LOGIN_LOGS.name else save_table, rows, f"{folder}/{part}")
+                for part, rows in outputs.items()
+            ]
             last_ids, *_ = run_together(self.spark, [partial(self.tables.last_ids_after, changes), *writes])
             files.write_note(self.spark, f"{folder}/{MANIFEST}", {"tables": parts, "last_ids": last_ids})
         return Snapshot.open(self.spark, folder)
@@ -127,6 +141,8 @@ class Snapshot:
 
     def _read(self, name: str) -> DataFrame:
         paths = self.parts[name]
+        if name == LOGIN_LOGS.name:
+            return read_log_parts(self.spark, paths)
         return read_requests(self.spark, paths[0], name) if is_json(paths[0]) else read_table(self.spark, paths, name)
 
 
@@ -136,9 +152,9 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 
 def write_tables(tables: Tables, folder: str) -> Snapshot:
-    """Write all seven stored tables as a snapshot that depends on no other folder."""
+    """Write all seven stored tables, and any archives, as a snapshot that depends on no other folder."""
     spark = tables.users.sparkSession
-    everything = Changes(replaced={spec.name: tables[spec.name] for spec in STORED})
+    everything = Changes(replaced={name: tables[name] for name in _KEPT if name in tables or name not in ARCHIVES})
     return Snapshot(spark, folder, {}, tables.last_ids_after(everything)).publish(everything, folder)
 
 

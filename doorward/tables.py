@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorward.plans.groups import union_all
-from doorward.schema import SPECS, children_of
+from doorward.schema import SPECS, children_of, spec_of
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ class Tables:
 
     def last_ids_after(self, changes: Changes) -> dict[str, int]:
         """The last issued ids once `changes` are applied. Deleting rows never lowers them."""
-        moved = {name: self.last_id(name) for name in changes.names if SPECS[name].has_ids}
+        moved = {name: self.last_id(name) for name in changes.names if name in SPECS and SPECS[name].has_ids}
         for name in moved.keys() & changes.appended.keys():
             moved[name] = greatest_id(changes.appended[name], moved[name])
         return self._last_ids | moved
@@ -100,7 +100,7 @@ class Tables:
         def changed(name: str) -> DataFrame:
             kept = changes.replaced[name] if name in changes.replaced else self[name]
             parts = [kept, changes.appended[name]] if name in changes.appended else [kept]
-            return union_all(part.select(*SPECS[name].columns) for part in parts)
+            return union_all(part.select(*spec_of(name).columns) for part in parts)
 
         loaders = self._loaders | {name: partial(changed, name) for name in changes.names}
         return Tables(loaders, self.last_ids_after(changes))

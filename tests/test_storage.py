@@ -1,18 +1,34 @@
 """Snapshots, typed reads, database transfers and the command line. All credentials here are made up."""
 
 import json
+import re
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from doorward import Changes, Snapshot, cli, open_tables
-from doorward.jobs import reports, storage
+from doorward import Changes, Folders, Snapshot, cli, open_tables
+from doorward.jobs import accounts, reports, sessions, storage
 from doorward.schema import STORED
 from doorward.sources import files, jdbc, snapshots
 from doorward.sources.parquet import SchemaError
-from tests.support import administrators, arrow_table, frame, multiset, records, request, tuples, user, write_export
+from tests.support import (
+    WRONG_PASSWORD,
+    administrators,
+    arrow_table,
+    at,
+    frame,
+    log_row,
+    multiset,
+    records,
+    request,
+    session,
+    tuples,
+    user,
+    write_export,
+)
 
 
 @pytest.mark.parametrize(
@@ -157,3 +173,80 @@ def test_the_command_line_reads_a_policy_from_a_file(spark, tmp_path):
     folders = ["--input", write_export(tmp_path / "export", {}), "--output", f"{tmp_path}/out"]
     cli.main(["install_access_policy", *folders, "--policy", f"{tmp_path}/policy.json"])
     assert tuples(open_tables(spark, tmp_path / "out").role_permissions) == [(1, 1)]
+
+
+def test_jobs_write_scrypt_by_default_and_that_account_logs_in_by_default(spark, tmp_path):
+    signup = request(1, body=json.dumps({"email": "a@b", "password": "made-up-new"}))
+    attempt = request(2, email="a@b", password="made-up-new")
+    export = write_export(tmp_path / "export", {"registrations": [signup], "login_attempts": [attempt]})
+    assert accounts.hash_passwords(spark, export).first()["password_hash"].startswith("scrypt$")
+    accounts.register_users(spark, export, f"{tmp_path}/next")
+    assert open_tables(spark, tmp_path / "next").users.first()["password_hash"].startswith("scrypt$")
+    assert tuples(sessions.process_logins(spark, Folders(f"{tmp_path}/next", export)), "outcome") == [("logged_in",)]
+
+
+@pytest.fixture
+def one_deletion(tmp_path):
+    """An export in which account 1 deletes account 2, which failed to log in today, long ago and at no known time."""
+    failures = [log_row(n, 2, ts, WRONG_PASSWORD) for n, ts in enumerate([at(0), at(days=-20), None], 7)]
+    calls = [request(1, token="t-1", endpoint="delete_user", target_id=2)]
+    return write_export(tmp_path / "export", administrators(1, 2) | {"login_logs": failures, "api_calls": calls})
+
+
+@pytest.mark.parametrize("job", [storage.snapshot_store, accounts.delete_users])
+def test_recent_failures_on_a_snapshot_skip_the_folders_of_earlier_days(spark, one_deletion, tmp_path, capsys, job):
+    job(spark, one_deletion, tmp_path / "next")
+    assert open_tables(spark, tmp_path / "next").login_logs.count() == 3
+    for path in (tmp_path / "next/login_logs/day=2024-01-10").glob("*.parquet"):
+        path.write_text("deliberately corrupted, to show that it is not read")
+    report = reports.failed_logins_per_day(spark, tmp_path / "next")
+    assert tuples(report) == [(at(0).date(), 1)]
+    report.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-01-23", capsys.readouterr().out)
+
+
+def upcoming_id(spark, database, table):
+    peek = f"SYSCS_UTIL.SYSCS_PEEK_AT_SEQUENCE('APP', '{table.upper()}_ID_SEQ')"
+    return spark.read.jdbc(database.url, f"(SELECT {peek} AS upcoming FROM SYSIBM.SYSDUMMY1) counter").first()[0]
+
+
+def test_deletions_reach_the_database_once_and_its_counters_never_fall(spark, one_deletion):
+    detached = [("login_logs", str(n), None, "u2@x.example") for n in (7, 8, 9)]
+    left = [*detached, ("sessions", "1", 1, None), ("user_roles", "1:1", 1, None), ("users", "1", 1, "u1@x.example")]
+    with jdbc.in_process_database(spark) as database:
+        assert tuples(storage.sync_database_deletes(spark, one_deletion, database)) == left
+        assert tuples(storage.sync_database_deletes(spark, one_deletion, database, user_ids=[2, 2, 99])) == left
+        assert tuples(storage.sync_database_deletes(spark, one_deletion, database, user_ids=[1])) == detached
+        counters = [upcoming_id(spark, database, table) for table in ("utilisateurs", "sessions", "logs_connexion")]
+    assert counters == [3, 3, 10]
+
+
+def test_a_deletion_that_the_database_refuses_leaves_the_accounts_sessions(spark):
+    with jdbc.in_process_database(spark) as database:
+        jdbc.write_jdbc(frame(spark, "sessions", [session(1, 1)]), database, "sessions")
+        with pytest.raises(Py4JJavaError, match="UTILISATEURS"):
+            jdbc.delete_jdbc(spark.range(1, 2), database, "users")
+        assert jdbc.read_jdbc(spark, database, "sessions").count() == 1
+
+
+def test_archiving_continues_an_archive_after_a_stop_and_keeps_the_last_ids(spark, tmp_path, monkeypatch):
+    def stop_at_the_archive(rows, path, save=snapshots.save_table):
+        if "archived_login_logs" in path:
+            raise KeyboardInterrupt
+        return save(rows, path)
+
+    def archived(source, output, **options):
+        placed = storage.archive_cold_rows(spark, tmp_path / source, tmp_path / output, **options)
+        assert placed.count() == placed.select("table_name", "row_id").distinct().count() == 55
+        return tuples(placed.where("place = 'archived'"), "table_name", "row_id")
+
+    logs = [log_row(n, 1, at(days=-60) if n else None) for n in range(51)]
+    logs += [log_row(51 + early, None, at(days=-7.5, microseconds=-early), WRONG_PASSWORD) for early in (0, 1)]
+    write_export(tmp_path / "0", {"login_logs": logs, "sessions": [session(1, 9), session(2, 9, expires_at=at(0))]})
+    cold = [("login_logs", 1), ("login_logs", 52), ("sessions", 2)]
+    assert archived("0", "1") == archived("1", "2") == cold
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(snapshots, "save_table", stop_at_the_archive)
+        archived("2", "3", clock=at(days=1))
+    assert archived("2", "3", clock=at(days=1)) == sorted([*cold, ("login_logs", 51), ("sessions", 1)])
+    assert Snapshot.open(spark, tmp_path / "3").last_ids == {"sessions": 2, "login_logs": 52}
