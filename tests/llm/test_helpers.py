@@ -26,7 +26,8 @@ def test_chunks_cut_between_texts_and_lose_none():
 
 
 @pytest.mark.parametrize(
-    ("probability", "degrees", "tabulated"), [(0.95, 1, 3.841), (0.5, 2, 1.386), (0.999, 7, 24.322), (0.05, 100, 77.929)]
+    ("probability", "degrees", "tabulated"),
+    [(0.95, 1, 3.841), (0.5, 2, 1.386), (0.999, 7, 24.322), (0.05, 100, 77.929)],
 )
 def test_chi_square_quantiles_match_the_tables(probability, degrees, tabulated):
     assert chi_square.quantile(probability, degrees) == pytest.approx(tabulated, abs=1e-3)

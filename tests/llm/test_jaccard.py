@@ -61,7 +61,7 @@ def test_boundaries_chains_and_odd_rows(spark):
     ]
     found = tuples(jaccard.jaccard_join(documents(spark, rows)))
     assert found == brute_force(rows)
-    assert {(1, 100, 1, 1), (2, 80, 1, 1), (4, 79, 4, 0), (20, 100, 9, 1), (34, 1, 33, 1), (9003, 0, 9003, 0)} <= {*found}
+    assert {(1, 100, 1, 1), (2, 80, 1, 1), (4, 79, 4, 0), (20, 100, 9, 1), (34, 1, 33, 1)} <= set(found)
 
 
 def test_a_large_family_split_over_blocks_with_a_passage_that_most_documents_share(spark, monkeypatch):

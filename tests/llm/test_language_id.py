@@ -45,4 +45,5 @@ def test_odd_rows_are_undetermined_exactly_when_they_have_no_letter(spark):
 
 def test_without_labels_nothing_is_determined(spark):
     docs = documents(spark, [(1, "some words", None, "web")])
-    assert tuples(language_id.identify_languages(docs, language_id.fit_languages(docs))) == [(1, "und", 0.0, True, "und")]
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
+    assert tuples(found) == [(1, "und", 0.0, True, "und")]

@@ -46,7 +46,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes_and_earlier_matches(spar
     found = materialize(suffix_array(literal_rows(spark, elements, "position long, symbol long, start long, end long")))
     expected = [(rank, position, rank and shared(position, order[rank - 1])) for rank, position in enumerate(order)]
     assert tuples(found, "rank", "position", "lcp") == expected
-    matches = [(position, max((shared(position, other) for other in range(position)), default=0)) for position in suffixes]
+    matches = [(at, max((shared(at, other) for other in range(at)), default=0)) for at in suffixes]
     assert tuples(longest_earlier_matches(found, ["position"])) == matches
 
 

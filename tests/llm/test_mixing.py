@@ -61,7 +61,8 @@ def test_the_mix_meets_its_targets_and_agrees_with_its_report_however_it_is_part
         sizes[source].append(len(words_of(text)))
     totals = {source: sum(own) for source, own in sizes.items()}
     targets = reshared(totals, recipe.weights, 1.5 * sum(totals.values()), 2)
-    assert in_order((row["doc_id"], row["size"]) for row in report) == in_order((r[0], len(words_of(r[1]))) for r in rows)
+    counted = in_order((doc_id, len(words_of(text))) for doc_id, text, *_ in rows)
+    assert in_order((row["doc_id"], row["size"]) for row in report) == counted
     taken = Counter()
     for row in report:
         assert (row["source_size"], row["target"]) == (totals[row["source"]], pytest.approx(targets[row["source"]]))
@@ -75,7 +76,8 @@ def test_the_mix_meets_its_targets_and_agrees_with_its_report_however_it_is_part
     planned = [{"doc_id": row["doc_id"], "shard": shard} for row in report for shard in row["shards"]]
     assert multiset({"doc_id": use["doc_id"], "shard": use["shard"]} for use in uses) == multiset(planned)
     lengths = Counter(use["shard"] for use in uses)
-    assert {(use["shard"], use["position"]) for use in uses} == {(at, n) for at in range(64) for n in range(lengths[at])}
+    gapless = {(shard, position) for shard in range(64) for position in range(lengths[shard])}
+    assert {(use["shard"], use["position"]) for use in uses} == gapless
 
 
 def test_sources_outside_the_recipe_are_left_out(spark):
