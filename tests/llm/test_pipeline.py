@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from doorward.llm import jobs, pieces
+from doorward.llm.__main__ import JOBS, main
 from doorward.plans.lineage import materialize
 from doorward.sources.literals import literal_rows
 from tests.llm.corpus import documents, odd_rows, prose
@@ -48,21 +49,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert tuples(pieces.decode_documents(docs, model), "doc_id", "text") == mixed
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.near_duplicate_components,
-        jobs.language_model_scores,
-        jobs.nearest_embeddings,
-        jobs.token_length_histogram,
-        jobs.source_mix,
-        jobs.deduplicated_lines,
-        jobs.predicted_languages,
-        jobs.shard_assignments,
-        jobs.quality_verdicts,
-        jobs.piece_encodings,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", JOBS)
+def test_every_command_turns_empty_tables_into_an_empty_result(spark, empty_dir, tmp_path, name):
+    main([name, "--input", empty_dir, "--result", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").isEmpty()
+
+
+def test_an_empty_table_passes_through_the_pipeline(spark, empty_dir):
+    assert corpus_pipeline.run(spark, empty_dir).isEmpty()
