@@ -75,7 +75,7 @@ def _recurring_lines(docs: DataFrame) -> DataFrame:
 
 def _later_runs(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The maximal runs to delete, each with the `new_lines` that no run before it covers."""
-    suffixes = suffix_array(lines).join(lines, "position").select("key", "line_number", "chars", "rank", "lcp")
+    suffixes = suffix_array(lines).join(lines.drop("symbol", "start", "end"), "position").drop("position")
     matches = longest_earlier_matches(materialize(suffixes), ["key.doc_id", "key.content", "line_number"])
 
     number, end = F.col("line_number"), (F.col("line_number") + F.col("matched")).cast("int")

@@ -21,17 +21,17 @@ from doorward.plans.lineage import materialize
 
 
 def suffix_array(elements: DataFrame) -> DataFrame:
-    """`(position, rank, lcp)`: each suffix's place in sorted order and its common prefix with the one before."""
-    before = elements.select("position", F.lag("symbol").over(_along_sequence()).alias("before"))
+    """`(position, symbol, rank, lcp)`: each suffix's place in order and its common prefix with the one before."""
+    before = elements.select("position", "symbol", F.lag("symbol").over(_along_sequence()).alias("before"))
     return _with_lcp(materialize(_rank_by_doubling(elements).join(before, "position")), elements)
 
 
 def longest_earlier_matches(suffixes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Replace `rank` and `lcp` with `matched`, the longest prefix shared with a suffix that is earlier by `order`.
+    """Reduce rows of `suffix_array` to `matched`, the longest prefix shared with a suffix earlier by `order`.
 
     That is the depth of the deepest LCP interval around a suffix in which it is not the earliest. Slices of the
     array are solved alone. Only the earliest suffix of an interval that reaches the edge of its slice can gain
-    from another slice, or be of use to one, and those few are solved again together.
+    from another slice, or be of use to one, and those few are solved again, together if they start alike.
     """
     rows = suffixes.withColumns({"matched": F.lit(0).cast("long"), "open": F.lit(True)})
     schema, width = rows.schema.toNullable(), isqrt(rows.count()) + 1
@@ -40,8 +40,8 @@ def longest_earlier_matches(suffixes: DataFrame, order: Sequence[str]) -> DataFr
         return _solve_slice(table.sort_by("rank"), order)
 
     local = materialize(rows.groupBy(F.expr(f"rank div {width}")).applyInArrow(solve, schema))
-    across = local.where("open").groupBy("open").applyInArrow(solve, schema)
-    return local.where("NOT open").unionByName(across).drop("rank", "lcp", "open")
+    across = local.where("open").groupBy("symbol").applyInArrow(solve, schema)
+    return local.where("NOT open").unionByName(across).drop("symbol", "rank", "lcp", "open")
 
 
 def _rank_by_doubling(elements: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def _with_lcp(ranked: DataFrame, elements: DataFrame) -> DataFrame:
     others = ranked.selectExpr("rank + 1 AS rank", "position AS other", "end AS other_end", "before AS other_before")
     pairs = materialize(
         ranked.join(others, "rank", "left").selectExpr(
-            *("position", "start", "rank", "other"),
+            *("position", "symbol", "start", "rank", "other"),
             "coalesce(before = other_before, false) AS reducible",
             "split div 2 AS at_least",
             "least(split - 1, end - position, other_end - other) AS at_most",
@@ -120,7 +120,7 @@ def _with_lcp(ranked: DataFrame, elements: DataFrame) -> DataFrame:
     )
     reach = F.when(~F.col("reducible"), F.col("position") + F.coalesce("mismatch", "at_most"))
     lcp = F.last(reach, ignorenulls=True).over(_along_sequence()) - F.col("position")
-    return pairs.join(mismatches, "position", "left").select("position", "rank", lcp.alias("lcp"))
+    return pairs.join(mismatches, "position", "left").select("position", "symbol", "rank", lcp.alias("lcp"))
 
 
 def _solve_slice(table: pa.Table, order: Sequence[str]) -> pa.Table:
