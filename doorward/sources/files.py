@@ -6,7 +6,7 @@ Nothing is ever overwritten. Like streaming checkpoints, this needs a file syste
 
 import json
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -56,6 +56,25 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
         raise OSError(f"could not move {staged} to {path}; is another run writing there?")
 
 
+class OwnFolder:
+    """A folder that did not exist until this object wrote it, and that it may therefore remove again."""
+
+    def __init__(self, spark: SparkSession, path: str, write: Callable[[str], None]):
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+        write_once(spark, path, write)
+        self._entries = {name: _locate(spark, f"{path}/{name}")[1] for name in list_names(spark, path)}
+
+    def keep_only(self, names: Collection[str]) -> bool:
+        """Remove the other entries that were written, and the folder with the last. Says whether any are left."""
+        for name in self._entries.keys() - names:
+            self._system.delete(self._entries.pop(name), True)
+        if not self._entries:
+            self._system.delete(self._location, True)
+        return bool(self._entries)
+
+
 def add_partitioned_files(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
     """Have `write` produce partition folders aside, then move their files into those of `folder`.
 
@@ -74,12 +93,6 @@ def add_partitioned_files(spark: SparkSession, folder: str, write: Callable[[str
     system.delete(own_folder, True)
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller itself made in this run."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-
-
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Save a small JSON file of metadata, once."""
 
@@ -136,7 +149,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_scratch.reset(token)
         for path in made:
-            remove_own(spark, path)
+            system, location = _locate(spark, path)
+            system.delete(location, True)
 
 
 @cache

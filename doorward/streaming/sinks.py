@@ -1,6 +1,6 @@
 """Outputs that take one folder per micro-batch. A folder is written once, so a retried batch adds nothing."""
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +32,9 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 def hash_bucket(spark: SparkSession, folder: str, *columns: str) -> Column:
-    """One of as many buckets as the session had shuffle partitions when `folder` was first used."""
+    """One of as many buckets as the cluster had cores (`spark.default.parallelism`) when `folder` was first used."""
     note = f"{folder}/_buckets.json"
-    files.write_note(spark, note, {"buckets": int(spark.conf.get("spark.sql.shuffle.partitions"))})
+    files.write_note(spark, note, {"buckets": spark.sparkContext.defaultParallelism})
     return F.pmod(F.xxhash64(*columns), F.lit(files.read_note(spark, note)["buckets"]))
 
 
@@ -55,7 +55,7 @@ class KeyedTable:
         self._spark, self._folder, self._key, self._initial = initial.sparkSession, folder, list(key), initial
         filing = hash_bucket(self._spark, folder, *key) if filing is None else filing
         self._bucket = filing.cast("string").alias("bucket")
-        self._written: dict[int, set[str]] = {}
+        self._written: dict[int, files.OwnFolder] = {}
         self._versions: deque[tuple[int, dict]] = deque(maxlen=VERSIONS_KEPT)
 
     def buckets(self) -> list[str]:
@@ -103,19 +103,18 @@ class KeyedTable:
             rows.select(*columns, "bucket").hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staged)
             files.write_note(self._spark, f"{staged}/{_PARTS_NOTE}", parts)
 
-        files.write_once(self._spark, path, write)
-        self._written[batch_id] = set(sizes)
+        self._written[batch_id] = files.OwnFolder(self._spark, path, write)
         self._versions.append((batch_id, parts))
         self._expire()
 
     def _expire(self) -> None:
-        needed = {(batch, bucket) for _, parts in self._versions for bucket, own in parts.items() for batch, _ in own}
+        needed = defaultdict(set)
+        for _, parts in self._versions:
+            for bucket, own in parts.items():
+                for batch, _ in own:
+                    needed[batch].add(f"bucket={bucket}")
         for batch in [batch for batch in self._written if batch < self._versions[0][0]]:
-            for bucket in [bucket for bucket in self._written[batch] if (batch, bucket) not in needed]:
-                files.remove_own(self._spark, self._part_path(batch, bucket))
-                self._written[batch].remove(bucket)
-            if not self._written[batch]:
-                files.remove_own(self._spark, batch_path(self._folder, batch))
+            if not self._written[batch].keep_only(needed[batch]):
                 del self._written[batch]
 
     def _parts(self) -> dict[str, list] | None:
@@ -124,13 +123,10 @@ class KeyedTable:
             return None
         return files.read_note(self._spark, f"{batch_path(self._folder, batches[-1])}/{_PARTS_NOTE}")
 
-    def _part_path(self, batch: int, bucket: str) -> str:
-        return f"{batch_path(self._folder, batch)}/bucket={bucket}"
-
     def _load(self, parts: Iterable[tuple[int, str]]) -> DataFrame:
         schema = StructType([*self._initial.schema, *StructType.fromDDL("batch bigint, bucket string")])
         reader = self._spark.read.schema(schema).option("basePath", self._folder)
-        return reader.parquet(*(self._part_path(*part) for part in parts))
+        return reader.parquet(*(f"{batch_path(self._folder, batch)}/bucket={bucket}" for batch, bucket in parts))
 
 
 def _rows_per_bucket(rows: DataFrame) -> dict[str, int]:
