@@ -48,7 +48,7 @@ def live_sessions(sessions: DataFrame, as_of: datetime) -> DataFrame:
 
 def sessions_live_for(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """The sessions still live at the earliest request. Most ended before that, and are skipped at the scan."""
-    return live_sessions(sessions, requests.agg(F.min("ts")).first()[0] or datetime.max)
+    return sessions.where(F.col("active") & (F.col("expires_at") > requests.agg(F.min("ts")).scalar()))
 
 
 def session_states(tables: Tables, as_of: datetime) -> DataFrame:

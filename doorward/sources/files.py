@@ -123,7 +123,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = _local_root()
+        root = _local_root().name
     return f"{root.rstrip('/')}/doorward-{label}-{uuid4().hex}"
 
 
@@ -154,8 +154,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="doorward-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a local master. It goes with the process, tokens and hashes included."""
+    return tempfile.TemporaryDirectory(prefix="doorward-", ignore_cleanup_errors=True)
 
 
 def _locate(spark: SparkSession, path: str):
