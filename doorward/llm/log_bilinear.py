@@ -40,8 +40,9 @@ class Trainer:
     """AdaGrad on a copy of a network, with noise drawn from the unigram distribution."""
 
     def __init__(self, start: Network, unigram: np.ndarray, random: np.random.Generator):
-        self.network = Network(*(part.copy() for part in start))
-        self._squares = [np.ones_like(part) for part in start]
+        # A plain copy would keep the unpickled dtype object, for which `np.add.at` is many times slower.
+        self.network = Network(*(part.astype(np.float32) for part in start))
+        self._squares = [np.ones_like(part) for part in self.network]
         self._noise_bounds = np.cumsum(unigram)[:-1]
         self._random = random
 
