@@ -1,8 +1,8 @@
-"""A distributed suffix array over many sequences of integers, with its longest-common-prefix (LCP) values.
+"""A distributed suffix array over many sequences of natural numbers, with its longest-common-prefix (LCP) values.
 
 The input has one row `(position, symbol, start, end)` per element. The positions of a sequence are the
 consecutive integers from `start` up to `end`, and no two sequences share one. Each sequence ends in a terminator
-of its own, so no common prefix runs across two of them. With n elements, a window holds one sequence or about √n
+of its own, so no common prefix runs across two of them. With n elements, a window holds one sequence or O(√n)
 rows, however often a symbol or a whole sequence repeats.
 """
 
@@ -19,6 +19,8 @@ from doorward.plans.groups import union_all
 from doorward.plans.joins import lookup
 from doorward.plans.lineage import materialize
 
+_SLICE_FACTOR = 8
+
 
 def suffix_array(elements: DataFrame) -> DataFrame:
     """`(position, symbol, rank, lcp)`: each suffix's place in order and its common prefix with the one before."""
@@ -50,13 +52,13 @@ def _rank_by_doubling(elements: DataFrame) -> DataFrame:
     A rank is the number of suffixes with a smaller prefix, so it is final once a suffix is alone, and that
     suffix takes no further part. `split` is the prefix length at which a suffix left the one ranked before it.
     """
-    width = isqrt(elements.count()) + 1
+    slicing = _slice_of_next(elements.count())
     tied = elements.select(
         "position", "start", "end", F.lit(0).alias("rank"), F.lit(1).alias("split"), F.col("symbol").alias("next")
     )
     settled, depth = [], 1
     while True:
-        refined = materialize(_refine(tied, depth, width))
+        refined = materialize(_refine(tied, depth, slicing))
         settled.append(refined.where("ties = 1"))
         tied = refined.where("ties > 1")
         if not tied.count():
@@ -68,14 +70,23 @@ def _rank_by_doubling(elements: DataFrame) -> DataFrame:
         depth *= 2
 
 
-def _refine(tied: DataFrame, depth: int, width: int) -> DataFrame:
+def _slice_of_next(elements: int) -> Column:
+    """Slices are wide and few, because those of one rank are worked on side by side but summed up in one task.
+
+    Terminators are negative and lie far apart. Any fixed order will do for them, so they are dealt by hash.
+    """
+    width = _SLICE_FACTOR * isqrt(elements) + 1
+    return F.expr(f"IF(next < 0, -1 - pmod(hash(next), {elements // width + 1}), next div {width})")
+
+
+def _refine(tied: DataFrame, depth: int, slicing: Column) -> DataFrame:
     """Order the suffixes of each rank by `next`. Counts are summed within and then across slices of `next`."""
 
     def before(*key: str, order: str) -> Column:
         return F.sum("ties").over(Window.partitionBy(*key).orderBy(order)) - F.col("ties")
 
     groups = tied.groupBy("rank", "next").agg(F.count("*").alias("ties"))
-    groups = groups.withColumn("slice", F.expr(f"next div {width}")).repartition("rank", "slice")
+    groups = groups.withColumn("slice", slicing).repartition("rank", "slice")
     slices = groups.groupBy("rank", "slice").agg(F.sum("ties").alias("ties"))
     moves = (
         groups.withColumn("within", before("rank", "slice", order="next"))

@@ -37,13 +37,14 @@ def test_suffixes_are_sorted_with_their_common_prefixes_and_earlier_matches(spar
     for sequence in sequences:
         start, end = len(elements), len(elements) + len(sequence)
         elements += [(start + at, symbol, start, end) for at, symbol in enumerate(sequence)]
-        suffixes |= {start + at: [*sequence[at:], -end] for at in range(len(sequence))}
+        suffixes |= {start + at: sequence[at:] for at in range(len(sequence))}
 
     def shared(one, other):
         return len(commonprefix([suffixes[one], suffixes[other]]))
 
-    order = sorted(suffixes, key=suffixes.get)
     found = materialize(suffix_array(literal_rows(spark, elements, "position long, symbol long, start long, end long")))
+    order = [position for _, position in tuples(found, "rank", "position")]
+    assert sorted(order) == list(suffixes) and [suffixes[position] for position in order] == sorted(suffixes.values())
     expected = [(rank, position, rank and shared(position, order[rank - 1])) for rank, position in enumerate(order)]
     assert tuples(found, "rank", "position", "lcp") == expected
     matches = [(at, max((shared(at, other) for other in range(at)), default=0)) for at in suffixes]
