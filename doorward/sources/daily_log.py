@@ -31,7 +31,7 @@ def read_daily_log(spark: SparkSession, path: str) -> DataFrame:
 
 def read_log_parts(spark: SparkSession, paths: Sequence[str], first_day: date | None = None) -> DataFrame:
     """A log made of daily logs and plain Parquet. Day folders before `first_day`, and undated ones, are skipped."""
-    daily = [path for path in paths if any(name.startswith("day=") for name in files.list_names(spark, path, 1))]
+    daily = [path for path in paths if all(name.startswith("day=") for name in files.list_names(spark, path, 1))]
     wanted = F.col("day").try_cast("date") >= first_day if first_day else F.lit(True)
     parts = [read_daily_log(spark, path).where(wanted).select(*LOGIN_LOGS.columns) for path in daily]
     if plain := [path for path in paths if path not in daily]:

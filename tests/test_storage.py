@@ -250,3 +250,9 @@ def test_archiving_continues_an_archive_after_a_stop_and_keeps_the_last_ids(spar
         archived("2", "3", clock=at(days=1))
     assert archived("2", "3", clock=at(days=1)) == sorted([*cold, ("login_logs", 51), ("sessions", 1)])
     assert Snapshot.open(spark, tmp_path / "3").last_ids == {"sessions": 2, "login_logs": 52}
+
+
+def test_a_snapshot_of_empty_tables_can_be_read_and_archived(spark, tmp_path):
+    summary = storage.snapshot_store(spark, write_export(tmp_path / "export", {}), tmp_path / "next")
+    assert tuples(summary, "row_count") == [(0,)] * 7
+    assert storage.archive_cold_rows(spark, tmp_path / "next").isEmpty()
