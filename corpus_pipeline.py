@@ -5,11 +5,14 @@ return the columns they were given, extra ones included. An empty table passes t
 operators' docstrings say what becomes of nulls and repeated rows.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorward.llm import jaccard, jobs, line_dedup, mixing, pieces, quality, texts
-from doorward.plans.lineage import materialize
+from doorward.sources import files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet to the shared folder."""
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written as Parquet to the shared folder, and the stage's scratch tables are then removed.
+    """
+
+    def write(stage: Callable[..., DataFrame], docs: DataFrame, path: str) -> None:
+        with files.scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+
     docs = jobs.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = spark.read.parquet(files.write_scratch(spark, partial(write, stage, docs)))
     return docs
