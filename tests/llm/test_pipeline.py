@@ -55,5 +55,10 @@ def test_every_command_turns_empty_tables_into_an_empty_result(spark, empty_dir,
     assert spark.read.parquet(f"{tmp_path}/result").isEmpty()
 
 
+def test_a_whole_run_encodes_most_of_the_sample(spark, small_dir):
+    uses = Counter(tuples(corpus_pipeline.run(spark, small_dir), "doc_id", "round_trip"))
+    assert len(uses) > 100 and max(uses.values()) == 2 and all(round_trip for _, round_trip in uses)
+
+
 def test_an_empty_table_passes_through_the_pipeline(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).isEmpty()
