@@ -63,18 +63,19 @@ def source_targets(sizes: Mapping[str | None, int], total: int, recipe: Recipe)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, annotate: bool = True) -> DataFrame:
-    """The mix, shard by shard in shuffled order: each use of a row with all its columns.
+    """The mix, one shuffled shard per partition: each use of a row with all its columns.
 
     With `annotate`, a use also has its `epoch`, its `shard` and its `position` there, in place of any columns
     of those names. Documents are taken whole, so a source misses its target by at most half a document. Texts
     that are null or have no words are never taken. Rows with the same id, text and source count as one long
     document and are taken together; ids may be null. An empty table gives no rows.
     """
-    _, draws = _plan(docs, recipe)
+    _, draws, shards = _plan(docs, recipe)
     uses = lookup(texts.packed(docs, texts.document_key("source")), materialize(draws), ["key"], "inner")
+    uses = uses.repartitionById(shards, "shard")
     shuffled = [F.xxhash64("epoch", "key", F.lit(recipe.seed)), "key", "epoch"]
     if not annotate:
-        return texts.unpacked(uses.repartition("shard").sortWithinPartitions("shard", *shuffled))
+        return texts.unpacked(uses.sortWithinPartitions(*shuffled))
     position = F.row_number().over(Window.partitionBy("shard").orderBy(*shuffled)).cast("long") - 1
     return texts.unpacked(uses, {"epoch": F.col("epoch"), "shard": F.col("shard"), "position": position})
 
@@ -85,7 +86,7 @@ def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
     The columns are `doc_id`, its `size` in words, the `source_size` and `target` of its `source`, the words
     `taken` from it, and the `shards` that they go to.
     """
-    rows, draws = _plan(docs, recipe)
+    rows, draws, _ = _plan(docs, recipe)
     used = draws.groupBy("key").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     shards = F.coalesce("shards", F.array().cast("array<int>"))
     return lookup(rows, used, ["key"]).select(
@@ -116,8 +117,8 @@ def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tupl
     return earlier, quotas
 
 
-def _plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
-    """Each row with its size and target, and the draws `(key, epoch, shard)`."""
+def _plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame, int]:
+    """Each row with its size and target, the draws `(key, epoch, shard)`, and the number of shards."""
     spark = docs.sparkSession
     # Within a struct, a null source joins like any other.
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
@@ -139,7 +140,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     deal = partial(_deal_blocks, quotas=quotas, shards=shards, seed=recipe.seed)
     blocks = spark.range(shards).mapInArrow(deal, "number long, block long, shard int")
     draws = lookup(_stream_blocks(rows, recipe, block_words), blocks, ["number", "block"], "inner")
-    return rows, draws.select("key", "epoch", "shard")
+    return rows, draws.select("key", "epoch", "shard"), shards
 
 
 def _stream_blocks(rows: DataFrame, recipe: Recipe, block_words: int) -> DataFrame:
