@@ -33,7 +33,7 @@ def estimate(points: DataFrame, least_deviations: Sequence[float], support: floa
     ridge = [deviation**2 for deviation in least_deviations]
     totals = [F.expr(f"sum({term}) AS {name}") for name, term in _moments(size).items()]
 
-    medians = F.expr(_array(f"approx_percentile(vector[{i}], 0.5)" for i in range(size))).alias("medians")
+    medians = F.expr(_array(f"approx_percentile(vector[{i}], 0.5, 100)" for i in range(size))).alias("medians")
     plain = _solve(points.groupBy("group").agg(*totals, medians), ridge, 1.0)
     spherical = F.expr(_array(f"{(i == j) / ridge[i]}D" for i in range(size) for j in range(size)))
     starts = F.array(
