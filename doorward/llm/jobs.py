@@ -1,7 +1,6 @@
 """The corpus operators with their production settings, each a function of a session and a folder of tables."""
 
 import os
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,10 @@ from doorward.llm import (
     sharding,
     token_counts,
 )
+from doorward.plans.ordered import number_rows
 
 SHARDS = 40
 SOURCE_WEIGHTS = (3, 1, 2)
-MAX_SOURCES = 100_000
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -37,15 +36,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def training_recipe(docs: DataFrame) -> mixing.Recipe:
-    """Sources in code-point order, null last, weigh 3, 1, 2, ... and share 150% of all words, two epochs at most.
-
-    A recipe names each source, so more than `MAX_SOURCES` of them are refused.
-    """
-    names = docs.select(F.col("source").cast("string").alias("source")).distinct()
-    sources = [row.source for row in names.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)]
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    return mixing.Recipe(dict(zip(sources, cycle(SOURCE_WEIGHTS))), budget=1.5, max_epochs=2)
+    """Sources in code-point order, null last, weigh 3, 1, 2, ... and share 150% of all words, two epochs at most."""
+    names = docs.selectExpr("source IS NULL AS unnamed", "string(source) AS source").distinct()
+    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), (F.col("place") % len(SOURCE_WEIGHTS)).cast("int"))
+    weights = number_rows(names, ["unnamed", "source"], "place").select("source", weight.alias("weight"))
+    return mixing.Recipe(weights, budget=1.5, max_epochs=2)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,19 @@
 Each source's documents, in a seeded random order and repeated as often as needed, form a stream of words that
 is cut at the source's target and into blocks. A tree of multivariate hypergeometric draws splits these exact
 block quotas among the shards, just as a shuffle of all blocks would. Each shard then takes its own range of a
-permutation of every source's blocks, and shuffles its documents by itself. No step sorts the whole mix.
+permutation of every source's blocks, and shuffles its documents by itself. No step sorts the whole mix, and
+the sources stay in a table, so there may be as many as there are documents.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import partial
-from math import ceil, gcd
+from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorward.llm import arrays, texts
+from doorward.llm import quota_tree, texts
+from doorward.plans.groups import union_all
 from doorward.plans.joins import lookup
 from doorward.plans.lineage import materialize
 from doorward.plans.ordered import with_preceding
@@ -31,7 +29,8 @@ class Recipe:
     """What to mix.
 
     Attributes:
-        weights: The weight of each source; None names the null source. Sources not listed are left out.
+        weights: The weight of each source, as a mapping or a table `(source, weight)`; null is a source too.
+            Sources without a positive weight are left out, and of several weights the largest counts.
         budget: The words of the mix, as a multiple of all words of the corpus.
         max_epochs: How many times a source, and so a document, may be used.
         shard_words: The words that a shard should hold at most, on average.
@@ -39,7 +38,7 @@ class Recipe:
         seed: Decides which documents are taken and where they go. The partitioning of the input does not.
     """
 
-    weights: Mapping[str | None, float]
+    weights: Mapping[str | None, float] | DataFrame
     budget: float = 1.0
     max_epochs: int = 1
     shard_words: int = 1 << 24
@@ -47,19 +46,26 @@ class Recipe:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min([self.budget, *self.weights.values()]) < 0 or min(self.max_epochs, self.min_shards) < 1:
+        named = self.weights.values() if isinstance(self.weights, Mapping) else ()
+        if min([self.budget, *named]) < 0 or min(self.max_epochs, self.min_shards) < 1:
             raise ValueError("budget and weights must not be negative; epochs and shards must be positive")
 
 
-def source_targets(sizes: Mapping[str | None, int], total: int, recipe: Recipe) -> dict[str | None, float]:
-    """Share the budget by weight. What exceeds a source's limit is shared again among the others."""
-    weights = {source: Fraction(recipe.weights[source]) for source in sizes if recipe.weights.get(source)}
-    budget, weight = Fraction(recipe.budget) * total, sum(weights.values())
-    targets = dict.fromkeys(sizes, 0.0)
-    for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
-        target = min(budget * weights[source] / weight, recipe.max_epochs * sizes[source])
-        targets[source], budget, weight = float(target), budget - target, weight - weights[source]
-    return targets
+def with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the `target` to rows with a `source_size` and a `weight`.
+
+    The budget is shared by weight, and what exceeds a source's limit is shared again among the others. That is
+    Newton's method on a concave function, so a few sums over the table suffice however many sources fill up.
+    """
+    limit = recipe.max_epochs * F.col("source_size")
+    share, full_before = F.lit(0.0), -1
+    while True:
+        full = share >= limit
+        summed = (F.col("source_size"), F.when(full, 1), F.when(full, limit), F.when(~full, F.col("weight")))
+        words, n_full, filled, open_weight = sources.agg(*(F.zeroifnull(F.sum(term)) for term in summed)).first()
+        if n_full <= full_before or not open_weight:
+            return sources.withColumn("target", F.least(share, limit))
+        share, full_before = float(recipe.budget * words - filled) * F.col("weight") / open_weight, n_full
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, annotate: bool = True) -> DataFrame:
@@ -100,79 +106,46 @@ def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many blocks of each source go to earlier shards, and how many to this one.
-
-    Every node of the tree has a random stream of its own, so each shard can walk down from the root alone.
-    """
-    total, earlier, low, high = int(quotas.sum()), np.zeros_like(quotas), 0, shards
-    while high - low > 1:
-        middle = (low + high) // 2
-        capacity = total * middle // shards - total * low // shards
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(quotas, capacity)
-        if shard < middle:
-            quotas, high = left, middle
-        else:
-            earlier, quotas, low = earlier + left, quotas - left, middle
-    return earlier, quotas
-
-
 def _plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame, int]:
     """Each row with its size and target, the draws `(key, epoch, shard)`, and the number of shards."""
-    spark = docs.sparkSession
     # Within a struct, a null source joins like any other.
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
     rows = materialize(docs.select(texts.document_key("source"), origin, texts.word_count().alias("size")))
-    sizes = materialize(rows.groupBy("origin").agg(F.sum("size").alias("source_size")))
-
-    # Only sources of the recipe are collected, so their number is bounded by that argument.
-    listed = literal_rows(spark, [(source,) for source in recipe.weights], "source string").select(origin)
-    present = dict(sorted(sizes.join(listed, "origin").select("origin.source", "source_size").collect(), key=repr))
-    targets = source_targets(present, sizes.agg(F.sum("source_size")).first()[0] or 0, recipe)
-    numbered = [(source, number, target) for number, (source, target) in enumerate(targets.items())]
-    aims = literal_rows(spark, numbered, "source string, number long, target double").select(origin, "number", "target")
-    sources = materialize(sizes.join(aims, "origin", "left").fillna({"target": 0.0}))
+
+    weights = recipe.weights
+    if isinstance(weights, Mapping):
+        listed = [(source, float(weight)) for source, weight in weights.items()]
+        weights = literal_rows(docs.sparkSession, listed, "source string, weight double")
+    weighed = (
+        union_all([rows.drop("key"), weights.where("weight > 0").select(origin, F.col("weight").cast("double"))])
+        .groupBy("origin")
+        .agg(F.zeroifnull(F.sum("size")).alias("source_size"), F.zeroifnull(F.max("weight")).alias("weight"))
+        .withColumn("stream", F.xxhash64(F.isnull("origin.source"), "origin.source"))
+    )
+    sources = with_targets(materialize(weighed), recipe)
     rows = lookup(rows, sources, ["origin"])
 
-    shards = max(recipe.min_shards, ceil(sum(targets.values()) / recipe.shard_words))
-    block_words = max(ceil(sum(targets.values()) / shards / _BLOCKS_PER_SHARD), 1)
-    quotas = np.array([ceil(target / block_words) for target in targets.values()], np.int64)
-    deal = partial(_deal_blocks, quotas=quotas, shards=shards, seed=recipe.seed)
-    blocks = spark.range(shards).mapInArrow(deal, "number long, block long, shard int")
-    draws = lookup(_stream_blocks(rows, recipe, block_words), blocks, ["number", "block"], "inner")
+    n_sources, words = sources.agg(F.count("*"), F.zeroifnull(F.sum(F.ceil("target")))).first()
+    shards = max(recipe.min_shards, ceil(words / recipe.shard_words))
+    block_words = max(ceil(words / shards / _BLOCKS_PER_SHARD), 1)
+    quotas = sources.select("stream", F.ceil(F.col("target") / block_words).alias("quota"))
+    blocks = quota_tree.deal_blocks(quotas, n_sources, shards, recipe.seed)
+    draws = lookup(_stream_blocks(rows, recipe, block_words), materialize(blocks), ["stream", "block"], "inner")
     return rows, draws.select("key", "epoch", "shard"), shards
 
 
 def _stream_blocks(rows: DataFrame, recipe: Recipe, block_words: int) -> DataFrame:
-    """`(key, epoch, number, block)` for each use of a document whose middle lies before its source's target."""
+    """`(key, epoch, stream, block)` for each use of a document whose middle lies before its source's target."""
     units = (
         rows.where("size > 0 AND target > 0")
-        .groupBy("number", "source_size", "target", "key")
+        .groupBy("stream", "source_size", "target", "key")
         .agg(F.sum("size").alias("words"))
         .withColumn("draw", F.xxhash64("key", F.lit(recipe.seed)))
     )
     middle = F.col("epoch") * F.col("source_size") + F.col("start") + F.col("words") / 2
     return (
-        with_preceding(units, ["number"], ["draw", "key"], totals={"start": F.col("words")})
+        with_preceding(units, ["stream"], ["draw", "key"], totals={"start": F.col("words")})
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
         .where(middle < F.col("target"))
-        .select("key", "epoch", "number", F.floor(middle / block_words).alias("block"))
+        .select("key", "epoch", "stream", F.floor(middle / block_words).alias("block"))
     )
-
-
-def _deal_blocks(
-    batches: Iterable[pa.RecordBatch], quotas: np.ndarray, shards: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """The blocks of the given shards. Draw d of a source is its block `(stride * d + shift) mod quota`."""
-    if not quotas.any():
-        return
-    strides, shifts = np.random.default_rng(seed).integers(np.maximum(quotas, 1), size=(2, len(quotas)))
-    for number, quota in enumerate(quotas):
-        while gcd(strides[number], quota) != 1:
-            strides[number] += 1
-    for batch in batches:
-        for shard in batch["id"].to_pylist():
-            earlier, own = shard_quotas(quotas, shards, shard, seed)
-            numbers = np.repeat(np.arange(len(quotas)), own)
-            blocks = (strides[numbers] * arrays.ranges(earlier, own) + shifts[numbers]) % quotas[numbers]
-            yield pa.record_batch({"number": numbers, "block": blocks, "shard": np.full(len(blocks), shard, np.int32)})

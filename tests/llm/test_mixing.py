@@ -2,51 +2,95 @@
 
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from doorward.llm import jobs, mixing
+from doorward.llm import jobs, mixing, quota_tree
 from doorward.llm.mixing import Recipe
+from doorward.sources.literals import literal_rows
 from tests.llm.corpus import assert_keeps_columns, documents, in_order, odd_rows, prose, words_of
-from tests.support import multiset, records
+from tests.support import multiset, records, tuples
 
 
 def reshared(sizes, weights, budget, epochs):
     """Share the budget, then keep passing the excess on to the sources that still have room."""
     targets, full = dict.fromkeys(sizes, 0.0), set()
     while budget > 1e-9 and (open_sources := sizes.keys() - full):
+        open_weight = sum(weights[source] for source in open_sources)
         for source in open_sources:
-            targets[source] += budget * weights[source] / sum(weights[other] for other in open_sources)
+            targets[source] += budget * weights[source] / open_weight
         full |= {source for source in sizes if targets[source] >= epochs * sizes[source]}
         budget = sum(targets[source] - epochs * sizes[source] for source in full)
         targets |= {source: epochs * sizes[source] for source in full}
     return targets
 
 
-def test_targets_equal_resharing_the_excess_until_none_is_left():
+def test_targets_equal_resharing_the_excess_until_none_is_left(spark):
+    def check(sizes, recipe):
+        rows = [(source, size, float(recipe.weights[source])) for source, size in sizes.items()]
+        sources = literal_rows(spark, rows, "source string, source_size long, weight double").coalesce(1)
+        expected = reshared(sizes, recipe.weights, recipe.budget * sum(sizes.values()), 2)
+        assert dict(tuples(mixing.with_targets(sources, recipe), "source", "target")) == pytest.approx(expected)
+
     rng = random.Random(1)
-    for _ in range(200):
-        sizes = {source: rng.choice([0, 5, 100, 3000]) for source in ["a", "b", "c", "d", None]}
-        recipe = Recipe({source: rng.randint(1, 3) for source in sizes}, rng.choice([0.5, 1.5, 3]), max_epochs=2)
-        total = sum(sizes.values())
-        expected = reshared(sizes, recipe.weights, recipe.budget * total, 2)
-        assert mixing.source_targets(sizes, total, recipe) == pytest.approx(expected)
+    with ThreadPoolExecutor(8) as pool:
+        checks = []
+        for _ in range(200):
+            sizes = {source: rng.choice([0, 5, 100, 3000]) for source in ["a", "b", "c", "d", None]}
+            recipe = Recipe({source: rng.randint(1, 3) for source in sizes}, rng.choice([0.5, 1.5, 3]), max_epochs=2)
+            checks.append(pool.submit(check, sizes, recipe))
+    for checked in checks:
+        checked.result()
 
 
 def test_the_tree_splits_quotas_exactly_into_disjoint_ranges_with_hypergeometric_spread():
     quotas, shards = np.array([700, 0, 250, 53]), 7
+    root = [
+        {"tree": 0, "low": 0, "high": shards, "stream": stream, "earlier": 0, "own": quota}
+        for stream, quota in enumerate(quotas)
+    ]
     firsts = []
     for seed in range(300):
-        earlier, own = map(np.array, zip(*(mixing.shard_quotas(quotas, shards, at, seed) for at in range(shards))))
+        leaves = quota_tree.split_node(pa.Table.from_pylist(root), 3, seed).to_pydict()
+        earlier, own = np.zeros((2, shards, len(quotas)), int)
+        cells = leaves["low"], leaves["stream"]
+        earlier[cells], own[cells] = leaves["earlier"], leaves["own"]
         assert own.sum(axis=0).tolist() == quotas.tolist() and set(own.sum(axis=1)) == {143, 144}
-        assert (earlier == own.cumsum(axis=0) - own).all()
+        assert (earlier == own.cumsum(axis=0) - own)[own > 0].all()
         firsts.append(own[0, 0])
     share = 700 / 1003
     assert np.mean(firsts) == pytest.approx(143 * share, abs=1)
     assert np.var(firsts) == pytest.approx(143 * share * (1 - share) * 860 / 1002, rel=0.25)
 
 
+def test_several_trees_deal_every_block_once_however_many_stages_descend_them(spark, monkeypatch):
+    quotas = spark.range(60).selectExpr("id AS stream", "IF(id = 7, 900, id % 5) AS quota")
+    monkeypatch.setattr(quota_tree, "_SOURCES_PER_TREE", 20)
+    dealt = tuples(quota_tree.deal_blocks(quotas, 60, 37, seed=1))
+    assert [row[:2] for row in dealt] == [(stream, block) for stream, quota in tuples(quotas) for block in range(quota)]
+    lengths = Counter(shard for *_, shard in dealt)
+    assert sorted(lengths) == list(range(37)) and max(lengths.values()) - min(lengths.values()) <= 3
+    for levels in (2, 5):
+        monkeypatch.setattr(quota_tree, "_LEVELS_PER_STAGE", levels)
+        assert tuples(quota_tree.deal_blocks(quotas.repartition(5), 60, 37, seed=1)) == dealt
+
+
+def test_more_than_a_hundred_thousand_sources_meet_their_targets(spark):
+    source = "IF(id % 4 = 0, 'hot', string(id)) AS source"
+    docs = spark.range(140_000).selectExpr("id AS doc_id", "repeat('w ', int(id % 23)) AS text", source)
+    report = mixing.mix_report(docs, jobs.training_recipe(docs)).toArrow().to_pandas()
+    sources = report.groupby("source").agg({"size": "sum", "target": "max", "taken": "sum"})
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sorted(sources.index))}
+    targets = reshared(sources["size"].to_dict(), weights, 1.5 * report["size"].sum(), 2)
+    assert len(sources) == 105_001 and np.allclose(sources["target"], list(targets.values()))
+    assert (sources["taken"] - sources["target"]).abs().max() <= 11
+    words = report.explode("shards").groupby("shards")["size"].sum()
+    assert len(words) == 64 and words.max() < 1.3 * words.min()
+
+
 def test_the_mix_meets_its_targets_and_agrees_with_its_report_however_it_is_partitioned(spark, many_slices):
     rng = random.Random(2)
     sources = rng.choices(["Zed", "books", "é", None], [1, 10, 2, 2], k=1500)
@@ -54,13 +98,14 @@ def test_the_mix_meets_its_targets_and_agrees_with_its_report_however_it_is_part
     rows += [*odd_rows(), (8000, "", "en", "wordless")]
     docs = documents(spark, rows)
     recipe = jobs.training_recipe(docs)
-    assert recipe.weights == {"": 3, "Zed": 1, "books": 2, "web": 3, "wordless": 1, "é": 2, None: 3}
+    weights = dict(tuples(recipe.weights))
+    assert weights == {"": 3, "Zed": 1, "books": 2, "web": 3, "wordless": 1, "é": 2, None: 3}
 
     report, sizes = records(mixing.mix_report(docs, recipe)), defaultdict(list)
     for _, text, _, source in rows:
         sizes[source].append(len(words_of(text)))
     totals = {source: sum(own) for source, own in sizes.items()}
-    targets = reshared(totals, recipe.weights, 1.5 * sum(totals.values()), 2)
+    targets = reshared(totals, weights, 1.5 * sum(totals.values()), 2)
     counted = in_order((doc_id, len(words_of(text))) for doc_id, text, *_ in rows)
     assert in_order((row["doc_id"], row["size"]) for row in report) == counted
     taken = Counter()
@@ -84,3 +129,10 @@ def test_sources_outside_the_recipe_are_left_out(spark):
     docs = documents(spark, [(1, "a b", "en", "in"), (2, "c d", "en", "out"), (3, "e f", "en", "zero")])
     mixed = mixing.mix_sources(docs, Recipe({"in": 1, "zero": 0, "absent": 5}, max_epochs=3), annotate=False)
     assert mixed.columns == docs.columns and [row.doc_id for row in mixed.collect()] == [1, 1, 1]
+
+
+def test_a_table_of_weights_may_repeat_a_source_or_lack_its_weight(spark):
+    docs = documents(spark, [(1, "a b", "en", None), (2, "c d", "en", "unset"), (3, "e f", "en", "negative")])
+    listed = [(None, 0), (None, 2), ("unset", None), ("negative", -1)]
+    recipe = Recipe(literal_rows(spark, listed, "source string, weight int"), max_epochs=2, min_shards=1)
+    assert tuples(mixing.mix_report(docs, recipe), "doc_id", "target", "taken") == [(1, 4, 4), (2, 0, 0), (3, 0, 0)]
