@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 from math import ceil
 
 import numpy as np
@@ -15,8 +16,16 @@ from doorward.llm import arrays, texts
 HASH_BITS = 57
 _COMMONEST = 63
 _ENTRIES_PER_BUCKET = 2_000_000
+# Entries wait until a shuffled row gets about this many, which makes up for the row's own bytes.
+_ENTRIES_PER_ROW = 256
+# With more buckets than this, and than shuffle partitions, a task takes several, one after the other.
+_TASKS = 16_384
 # One entry in this many is probed to find the shingles that would overload a bucket.
 _PROBE_RATE = 256
+_PACKED = "bucket int, shingles binary, set_ids binary"
+
+# The shingle and the set of each entry.
+_Entries = tuple[np.ndarray, np.ndarray]
 
 
 def describe_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -36,21 +45,28 @@ def shared_entries(docs: DataFrame, described: DataFrame, words: int) -> DataFra
     """The entries `(set_id, column, weight)` of all columns that several sets share; an entry may come in parts.
 
     The matrix is transposed in buckets of bounded size, whose entries cross the shuffle as packed integers.
+    A task with several buckets splits them up itself, so the shuffle stays narrow however large the corpus is.
     A shingle common enough to fill a quarter of a bucket is dealt over all buckets and stays a column of its
     own. That bounds them to about four per bucket, and no overlap depends on which shingles are chosen.
     """
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(ceil(total / _ENTRIES_PER_BUCKET), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(ceil(total / _ENTRIES_PER_BUCKET), partitions)
+    tasks = min(buckets, max(_TASKS, partitions))
     probes = described.select(F.explode("probes").alias("shingle")).groupBy("shingle").count()
     frequent = probes.where(F.col("count") >= max(total / buckets / 4 / _PROBE_RATE, 8))
     common = np.array([row.shingle for row in frequent.collect()], np.int64).view(np.uint64)
-    deal = partial(_deal_entries, words=words, buckets=buckets, common=common)
-    return (
-        docs.select(texts.text_column())
-        .mapInArrow(deal, "bucket int, shingles binary, set_ids binary")
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_merge_columns, common=common), "set_id long, column long, weight long")
-    )
+
+    def by_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _deal(_distinct_entries(batches, words), common, buckets=tasks)
+
+    def by_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _deal(map(_unpack, batches), common, buckets=ceil(buckets / tasks), dealt=tasks)
+
+    packed = docs.select(texts.text_column()).mapInArrow(by_task, _PACKED).repartitionById(tasks, "bucket")
+    if buckets > tasks:
+        packed = packed.mapInArrow(by_bucket, _PACKED).sortWithinPartitions("bucket")
+    return packed.mapInArrow(partial(_merge_buckets, common=common), "set_id long, column long, weight long")
 
 
 def _shingle_sets(chunk: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,10 +90,8 @@ def _shingle_sets(chunk: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray,
     return shingles, sizes, arrays.scramble(arrays.sums(shingles, sizes))
 
 
-def _deal_entries(
-    batches: Iterable[pa.RecordBatch], words: int, buckets: int, common: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """The entries of a task's texts by bucket. Each set is sent once, however many copies the task has."""
+def _distinct_entries(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[_Entries]:
+    """The entries of a task's texts. Each set comes once, however many copies the task has."""
     seen: set[int] = set()
     for chunk in texts.chunks(batches):
         shingles, sizes, set_ids = _shingle_sets(chunk["text"], words)
@@ -85,9 +99,38 @@ def _deal_entries(
         for row, set_id in enumerate(set_ids.tolist()):
             fresh[row] = set_id not in seen
             seen.add(set_id)
-        shingles, set_ids = shingles[np.repeat(fresh, sizes)], np.repeat(set_ids, sizes * fresh)
+        yield shingles[np.repeat(fresh, sizes)], np.repeat(set_ids, sizes * fresh)
+
+
+def _gather(pieces: Iterable[_Entries], at_least: int) -> Iterator[_Entries]:
+    """The entries of `pieces` in portions of `at_least` so many, but for the last."""
+    waiting, count = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        count += len(piece[0])
+        if count >= at_least:
+            yield _drain(waiting)
+            count = 0
+    if count:
+        yield _drain(waiting)
+
+
+def _drain(pieces: list[_Entries]) -> _Entries:
+    shingles, set_ids = map(np.concatenate, zip(*pieces, strict=True))
+    pieces.clear()
+    return shingles, set_ids
+
+
+def _unpack(batch: pa.RecordBatch) -> _Entries:
+    shingles, set_ids = (arrays.from_blobs(batch[name])[0].view(np.uint64) for name in ("shingles", "set_ids"))
+    return shingles, set_ids
+
+
+def _deal(pieces: Iterable[_Entries], common: np.ndarray, buckets: int, dealt: int = 1) -> Iterator[pa.RecordBatch]:
+    """Pack entries by bucket, using the digits of their hash that an earlier deal into `dealt` parts left over."""
+    for shingles, set_ids in _gather(pieces, min(buckets * _ENTRIES_PER_ROW, _ENTRIES_PER_BUCKET)):
         salted = np.where(arrays.among(shingles, common), shingles ^ set_ids, shingles)
-        bucket = (salted % buckets).astype(np.min_scalar_type(buckets))
+        bucket = (salted // dealt % buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         starts, lengths = arrays.runs(bucket[order])
         yield pa.record_batch(
@@ -99,14 +142,16 @@ def _deal_entries(
         )
 
 
-def _merge_columns(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The shared columns of one bucket, equal ones merged into one with a weight."""
-    parts = [[arrays.from_blobs(batch[name])[0] for name in ("shingles", "set_ids")] for batch in batches]
-    if not parts:
-        return
-    shingles, set_ids = (np.concatenate(blobs).view(np.uint64) for blobs in zip(*parts, strict=True))
-    parts.clear()
+def _merge_buckets(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The shared columns of a task's buckets, whose rows arrive bucket by bucket."""
+    pieces = (batch.slice(*run) for batch in batches for run in zip(*arrays.runs(batch["bucket"].to_numpy())))
+    for _, bucket in groupby(pieces, key=lambda piece: piece["bucket"][0].as_py()):
+        yield _merge_columns(bucket, common)
+
 
+def _merge_columns(bucket: Iterable[pa.RecordBatch], common: np.ndarray) -> pa.RecordBatch:
+    """The shared columns of one bucket, equal ones merged into one with a weight."""
+    shingles, set_ids = _drain([_unpack(piece) for piece in bucket])
     order = np.argsort(shingles)
     shingles = shingles[order]
     same = shingles[1:] == shingles[:-1]
@@ -122,7 +167,7 @@ def _merge_columns(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Ite
     columns = np.repeat(levels << HASH_BITS | names >> (64 - HASH_BITS), heights)
     shared = np.repeat(levels > 0, heights)
     set_ids, columns, weights = _count_pairs(set_ids[shared], columns[shared])
-    yield pa.record_batch({"set_id": set_ids.view(np.int64), "column": columns.view(np.int64), "weight": weights})
+    return pa.record_batch({"set_id": set_ids.view(np.int64), "column": columns.view(np.int64), "weight": weights})
 
 
 def _count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from doorward.llm import incidence, jaccard, jobs, statements
 from tests.llm.corpus import assert_keeps_columns, documents, folded_words, in_order, odd_rows, prose
@@ -65,7 +66,9 @@ def test_boundaries_chains_and_odd_rows(spark):
     assert {(1, 100, 1, 1), (2, 80, 1, 1), (4, 79, 4, 0), (20, 100, 9, 1), (34, 1, 33, 1)} <= set(found)
 
 
-def test_a_large_family_split_over_blocks_with_a_passage_that_most_documents_share(spark, monkeypatch):
+@pytest.mark.parametrize("tasks", [pytest.param(1000, id="one bucket a task"), pytest.param(1, id="several")])
+def test_a_large_family_split_over_blocks_with_a_passage_that_most_documents_share(spark, monkeypatch, tasks):
+    monkeypatch.setattr(incidence, "_TASKS", tasks)
     monkeypatch.setattr(incidence, "_PROBE_RATE", 1)
     monkeypatch.setattr(incidence, "_ENTRIES_PER_BUCKET", 1000)
     rng = random.Random(1)
