@@ -15,7 +15,6 @@ from doorward.llm import arrays, texts
 from doorward.plans.lineage import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _FEATURE_BITS = 15
 _LONGEST_GRAM = 4
@@ -35,14 +34,16 @@ class LanguageCentroids:
     idf: np.ndarray
 
 
-def fit_languages(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 2000) -> LanguageCentroids:
+def fit_languages(
+    labelled: DataFrame, centroids: int = 4, sample_per_language: int = 2000, max_languages: int = 256
+) -> LanguageCentroids:
     """Learn up to `centroids` centroids for each value of `lang`.
 
     The classifier is fitted on at most `sample_per_language` distinct whole texts of each language, chosen by
-    hash, so reruns agree. Rows with a null `lang` or without a letter teach nothing. More than `MAX_LANGUAGES`
-    labels are refused, which bounds the model that every task receives.
+    hash, so reruns agree. Rows with a null `lang` or without a letter teach nothing. Every task receives the
+    model, at 128 KB a centroid. `max_languages` bounds that size: more labels are an error, and none is dropped.
     """
-    sample = _sample(labelled, sample_per_language)
+    sample = _sample(labelled, sample_per_language, max_languages)
     counted = materialize(texts.map_texts(sample, _list_grams, "grams array<int>, counts array<int>", ["lang", "draw"]))
     frequencies = counted.select(F.explode("grams").alias("gram")).groupBy("gram").count().toArrow()
     holders = np.zeros(1 << _FEATURE_BITS)
@@ -83,13 +84,13 @@ def identify_languages(docs: DataFrame, model: LanguageCentroids) -> DataFrame:
     return found.withColumn("language", F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("nearest")))
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
+def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
     """`(lang, text, draw)`. Rows are thinned before the shuffle, so a large language costs no more than a small one."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("doc_id", F.col("lang").cast("string").alias("lang"), "text")
     totals = materialize(usable.groupBy("lang").count())
-    if totals.count() > MAX_LANGUAGES:
-        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
+    if totals.count() > max_languages:
+        raise ValueError(f"the column lang has more than {max_languages} values; raise max_languages")
     return (
         usable.join(F.broadcast(totals), "lang")
         .where(F.pmod(F.xxhash64("doc_id", "text"), "count") < 2 * size)

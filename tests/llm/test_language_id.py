@@ -43,6 +43,13 @@ def test_odd_rows_are_undetermined_exactly_when_they_have_no_letter(spark):
     assert all(0 <= row["score"] <= 1 and row["nearest"] in ("en", "", "und") for row in found)
 
 
+def test_more_labels_than_the_model_may_hold_are_an_error(spark):
+    docs = documents(spark, [(number, "some words", f"label{number}", "web") for number in range(3)])
+    with pytest.raises(ValueError, match="max_languages"):
+        language_id.fit_languages(docs, max_languages=2)
+    assert len(language_id.fit_languages(docs, max_languages=3).languages) == 3
+
+
 def test_without_labels_nothing_is_determined(spark):
     docs = documents(spark, [(1, "some words", None, "web")])
     found = language_id.identify_languages(docs, language_id.fit_languages(docs))
