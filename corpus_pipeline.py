@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mix. Part of `doorward.llm`.
 
 Each stage takes `(spark, docs, sf_dir)` and works on everything that the stage before it kept. All but the last
-return the columns they were given, extra ones included. An empty table passes through every stage; the
-operators' docstrings say what becomes of nulls and repeated rows.
+return the columns they were given, extra ones included. Texts of any length are taken whole, and an empty
+table passes through every stage.
 """
 
 from collections.abc import Callable
@@ -16,28 +16,48 @@ from doorward.sources import files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the base rules, null texts among them, or are outliers in their language and source."""
+    """Drop documents that fail the base rules or are outliers in their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, the id plays no part, and
+    repeated rows share a verdict.
+    """
     return quality.keep_good_documents(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines, and drop the documents that have no word left."""
+    """Delete later copies of repeated runs of lines, and drop the documents that have no word left.
+
+    Null and empty texts go, and `n_chars` is counted anew. The least id keeps a run, null ids coming last and a
+    hash of the text breaking ties. Rows with the same id and text are one document, so they all stay or all go.
+    """
     cleaned = line_dedup.remove_repeated_lines(docs, annotate=False)
     return cleaned.where(F.col("text").rlike(texts.WORD)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    Null ids come last, a hash of the text breaks ties, and rows with the same id and text stay once. Null and
+    wordless texts are copies of nothing.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample the sources to their target weights and shuffle them. A document that is used twice has two rows."""
+    """Resample the sources to their target weights and shuffle them. A document that is used twice has two rows.
+
+    Null and wordless texts are never taken. The null source is weighed last, ids may be null, and repeated rows
+    are taken together.
+    """
     return mixing.mix_sources(docs, jobs.training_recipe(docs), annotate=False)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its SentencePiece ids, checking that they decode to it."""
+    """Replace each text with its SentencePiece ids, checking that they decode to it.
+
+    Every row is encoded on its own, repeated or not: a null text has null ids, an empty one no ids. Only
+    `doc_id`, `lang` and `source` are carried along, null or not.
+    """
     model = pieces.load_piece_model(jobs.tokenizer_file(jobs.PIECE_MODEL))
     return pieces.encode_documents(docs, model, keep=("doc_id", "lang", "source"), verify=True)
 
@@ -51,10 +71,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`.
 
-    Each result is written as Parquet to the shared folder, and the stage's scratch tables are then removed.
+    Each result is written as Parquet, and the stage's scratch tables are then removed. Results go to the shared
+    scratch folder, or to `work_dir/<stage>`. There they stay, and a run that is started again with the same input
+    and `work_dir` goes on after the last stage that was finished.
     """
 
     def write(stage: Callable[..., DataFrame], docs: DataFrame, path: str) -> None:
@@ -62,6 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
 
     docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = spark.read.parquet(files.write_scratch(spark, partial(write, stage, docs)))
+    for name, stage in STAGES:
+        if work_dir is None:
+            path = files.write_scratch(spark, partial(write, stage, docs))
+        else:
+            path = f"{work_dir}/{name}"
+            files.write_once(spark, path, partial(write, stage, docs))
+        docs = spark.read.parquet(path)
     return docs

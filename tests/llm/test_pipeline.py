@@ -60,5 +60,26 @@ def test_a_whole_run_encodes_most_of_the_sample(spark, small_dir):
     assert len(uses) > 100 and max(uses.values()) == 2 and all(round_trip for _, round_trip in uses)
 
 
+def test_a_run_that_failed_goes_on_after_its_last_finished_stage(spark, small_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("keep_even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail_once")
+        if calls.count("fail_once") == 1:
+            raise OSError("interrupted")
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep_even", keep_even), ("fail_once", fail_once)])
+    with pytest.raises(OSError, match="interrupted"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    resumed = corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    assert calls == ["keep_even", "fail_once", "fail_once"]
+    assert tuples(resumed) == tuples(jobs.read_documents(spark, small_dir).where("doc_id % 2 = 0"))
+
+
 def test_an_empty_table_passes_through_the_pipeline(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).isEmpty()
