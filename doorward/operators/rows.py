@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from doorward.functions.times import timestamp
 from doorward.plans.joins import lookup
 from doorward.plans.ordered import number_rows
+from doorward.plans.sieve import sieve
 from doorward.schema import SPECS, children_of
 from doorward.tables import Changes, Tables
 
@@ -34,10 +35,11 @@ def append_rows(tables: Tables, name: str, rows: DataFrame, order: Sequence[str]
 
 
 def detach(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """Set `column` to null wherever it is among `ids.id`, keeping every row."""
-    gone = ids.select(F.col("id").alias(column), F.lit(True).alias("gone")).distinct()
-    detached = lookup(rows, gone, [column]).withColumn(column, F.when(F.isnull("gone"), F.col(column)))
-    return detached.select(*rows.columns)
+    """Set `column` to null wherever it is among `ids.id`, keeping every row. Nearly all others stay unshuffled."""
+    gone = ids.select(F.col("id").alias(column), F.lit(True).alias("gone"))
+    candidates, others = sieve(rows, gone, [column])
+    marked = lookup(candidates, gone.distinct(), [column])
+    return others.unionByName(marked.withColumn(column, F.when(F.isnull("gone"), F.col(column))).drop("gone"))
 
 
 def cascade_delete(tables: Tables, name: str, ids: DataFrame) -> Changes:

@@ -29,9 +29,14 @@ def read_daily_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(path)
 
 
+def is_daily_log(spark: SparkSession, path: str) -> bool:
+    """Whether the log at `path` is laid out by day."""
+    return all(name.startswith("day=") for name in files.list_names(spark, path, 1))
+
+
 def read_log_parts(spark: SparkSession, paths: Sequence[str], first_day: date | None = None) -> DataFrame:
     """A log made of daily logs and plain Parquet. Day folders before `first_day`, and undated ones, are skipped."""
-    daily = [path for path in paths if all(name.startswith("day=") for name in files.list_names(spark, path, 1))]
+    daily = [path for path in paths if is_daily_log(spark, path)]
     wanted = F.col("day").try_cast("date") >= first_day if first_day else F.lit(True)
     parts = [read_daily_log(spark, path).where(wanted).select(*LOGIN_LOGS.columns) for path in daily]
     if plain := [path for path in paths if path not in daily]:
@@ -39,9 +44,12 @@ def read_log_parts(spark: SparkSession, paths: Sequence[str], first_day: date |
     return union_all(parts)
 
 
-def create_daily_log(logs: DataFrame, path: str) -> None:
-    """Lay out a log table by day, unless there is a log at `path` already."""
-    files.write_once(logs.sparkSession, path, _day_writer(logs).parquet)
+def create_daily_log(logs: DataFrame, path: str, regroup: bool = True) -> None:
+    """Lay out a log table by day, unless there is a log at `path` already.
+
+    Rows that were read from a daily log lie together by day as it is, and need no shuffle to `regroup` them.
+    """
+    files.write_once(logs.sparkSession, path, _day_writer(logs, regroup).parquet)
 
 
 def logged_for(log: DataFrame, requests: DataFrame) -> DataFrame:
@@ -55,6 +63,7 @@ def append_to_daily_log(rows: DataFrame, path: str) -> None:
     files.add_partitioned_files(rows.sparkSession, path, _day_writer(rows).parquet)
 
 
-def _day_writer(rows: DataFrame) -> DataFrameWriter:
+def _day_writer(rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
+    dated = with_day(rows)
     # Rebalancing gathers each day into few files, yet splits a day that is too large for one task.
-    return with_day(rows).hint("rebalance", "day").write.partitionBy("day")
+    return (dated.hint("rebalance", "day") if regroup else dated).write.partitionBy("day")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorward.plans.concurrency import run_together
 from doorward.schema import ARCHIVES, INCOMING, LOGIN_LOGS, STORED, TableSpec, spec_of
 from doorward.sources import files
-from doorward.sources.daily_log import create_daily_log, read_log_parts
+from doorward.sources.daily_log import create_daily_log, is_daily_log, read_log_parts
 from doorward.sources.documents import is_json, read_requests
 from doorward.sources.parquet import read_table, save_step, save_table
 from doorward.sources.streams import read_stream
@@ -116,13 +116,17 @@ class Snapshot:
                 parts[name] = [*parts[name], _added(name)]
 
             writes = [
-                partial(create_daily_log if part == LOGIN_LOGS.name else save_table, rows, f"{folder}/{part}")
+                partial(self._rewrite_log if part == LOGIN_LOGS.name else save_table, rows, f"{folder}/{part}")
                 for part, rows in outputs.items()
             ]
             last_ids, *_ = run_together(self.spark, [partial(self.tables.last_ids_after, changes), *writes])
             files.write_note(self.spark, f"{folder}/{MANIFEST}", {"tables": parts, "last_ids": last_ids})
         return Snapshot.open(self.spark, folder)
 
+    def _rewrite_log(self, rows: DataFrame, path: str) -> None:
+        earlier = self.parts.get(LOGIN_LOGS.name)
+        create_daily_log(rows, path, regroup=not (earlier and is_daily_log(self.spark, earlier[0])))
+
     def commit(
         self,
         folder: str,

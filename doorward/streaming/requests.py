@@ -53,8 +53,6 @@ def stream_logins(
     """Decide each login attempt once. Every batch publishes a snapshot with its sessions and log rows."""
 
     def decide(tables: Tables, batch: DataFrame) -> DataFrame:
-        if _is_small(batch):
-            tables = tables.replacing(users=find_users(tables.users, batch, "email"))
         return decide_logins(tables, batch, schemes)
 
     return _commit_batches(snapshot, attempts, folder, decide, login_changes, options)

@@ -10,7 +10,9 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from doorward.operators.rows import detach
 from doorward.operators.sql_functions import register_permission_check, register_token_check
+from doorward.plans import sieve
 from doorward.plans.components import connected_components
 from doorward.plans.groups import count_by, first_per_key, last_per_key
 from doorward.plans.joins import lookup, salted_lookup
@@ -78,6 +80,24 @@ def test_salted_lookup_spreads_a_hot_key_and_keeps_every_row_once(spark, skewed)
     assert max(Counter(task for *_, task in found).values()) < 4000
 
 
+@pytest.mark.parametrize(("words", "false_alarms"), [(1, 1.0), (200, 0.02), (sieve.FILTER_WORDS, 0.0)])
+def test_the_sieve_loses_no_row_however_full_its_filter_is(spark, monkeypatch, words, false_alarms):
+    monkeypatch.setattr(sieve, "FILTER_WORDS", words)
+    rows = spark.range(30_000).selectExpr("id", "int(nullif(id, 7)) AS key")
+    parts = sieve.sieve(rows, spark.range(0, 30_000, 30).toDF("key"), ["key"])
+    candidates, others = (tuples(part, "id") for part in parts)
+    assert sorted(candidates + others) == list(zip(range(30_000)))
+    assert all(number % 30 for (number,) in others) and len(candidates) - 1000 <= false_alarms * 29_000
+
+
+def test_detaching_leaves_other_rows_in_their_task_and_order(spark, skewed, eager_to_split):
+    rows = skewed.withColumn("read_by", F.spark_partition_id())
+    found = detach(rows, "key", spark.range(0, 2000)).withColumn("task", F.spark_partition_id()).collect()
+    kept = [row for row in found if row.key is not None]
+    assert len(found) == 30_000 and [row.key for row in kept] == list(range(2001, 30_000, 2))
+    assert all(row.task == row.read_by for row in kept)
+
+
 def test_slices_stay_even_when_one_key_has_half_the_rows(skewed, many_slices):
     sizes = tuples(count_by(slice_rows(skewed, ["key", "id"]), [SLICE], "size"), "size")
     assert len(sizes) == 8 and max(sizes) < (6000,)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from doorward import Changes, Folders, Snapshot, cli, open_tables
 from doorward.jobs import accounts, reports, sessions, storage
@@ -205,6 +206,20 @@ def test_recent_failures_on_a_snapshot_skip_the_folders_of_earlier_days(spark, o
     assert re.search(r"PartitionFilters: \[[^\]]*2024-01-23", capsys.readouterr().out)
 
 
+def test_a_deletion_does_not_regroup_a_log_that_is_laid_out_by_day(spark, one_deletion, tmp_path, monkeypatch, capsys):
+    def explain_and_write(writer, path, write=DataFrameWriter.parquet):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    storage.snapshot_store(spark, one_deletion, tmp_path / "first")
+    assert "hashpartitioning(day" in capsys.readouterr().out
+    accounts.delete_users(spark, Folders(str(tmp_path / "first"), one_deletion), tmp_path / "next")
+    assert "hashpartitioning(day" not in capsys.readouterr().out
+    log = spark.read.parquet(f"{tmp_path}/next/login_logs")
+    assert tuples(log, "day", "user_id") == [("2024-01-10", None), ("2024-01-30", None), ("undated", None)]
+
+
 def upcoming_id(spark, database, table):
     peek = f"SYSCS_UTIL.SYSCS_PEEK_AT_SEQUENCE('APP', '{table.upper()}_ID_SEQ')"
     return spark.read.jdbc(database.url, f"(SELECT {peek} AS upcoming FROM SYSIBM.SYSDUMMY1) counter").first()[0]
