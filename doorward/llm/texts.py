@@ -117,5 +117,6 @@ def split_words(texts: pa.Array) -> Words:
     rest = arrays.sums(hash_pieces(at, np.repeat(ends[long], further) - at), further)
     hashes[long] = arrays.scramble(hashes[long] + rest)
 
-    endings = content[ends - 2].astype(np.uint16) << 8 | content[ends - 1]
+    # A word of one byte is padded with a space, whichever white space stands before it.
+    endings = np.where(lengths > 1, content[ends - 2], 0x20).astype(np.uint16) << 8 | content[ends - 1]
     return Words(hashes, endings, np.diff(np.searchsorted(starts, arrays.offsets_of(sizes))))

@@ -34,6 +34,14 @@ def test_counts_and_the_unigram_score_are_exact_on_odd_rows(spark, tmp_path):
     assert all(-np.inf < row[6] < 0 for row in found)
 
 
+def test_a_one_letter_word_is_the_same_token_after_any_white_space(spark):
+    model = language_model.train_language_model(documents(spark, [(1, "a\nA\ta")]), merges=1)
+    assert (model.train_tokens, model.distinct_tokens) == (4, 2)
+    probes = documents(spark, enumerate(f"{gap}a" for gap in ["", *" \t\n\x0b\x0c\r"]))
+    found = tuples(language_model.score_documents(probes, model), "n_tokens", "n_known", "unigram_score")
+    assert found == [(2, 2, pytest.approx(log10(4 / 7) + log10(2 / 7), rel=1e-9))] * 7
+
+
 def test_scores_are_sums_of_normalized_probabilities_and_reward_word_order(spark):
     rng = random.Random(2)
     parts = [["the", "a"], ["cat", "dog", "owl", "newt"], ["sees", "hears", "likes"], ["fish", "mice"], ["today"]]
