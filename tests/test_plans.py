@@ -90,6 +90,16 @@ def test_the_sieve_loses_no_row_however_full_its_filter_is(spark, monkeypatch, w
     assert all(number % 30 for (number,) in others) and len(candidates) - 1000 <= false_alarms * 29_000
 
 
+@pytest.mark.parametrize("words", [1, sieve.FILTER_WORDS])
+def test_sparse_joins_and_distinct_give_the_rows_of_the_plain_ones(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "FILTER_WORDS", words)
+    rows = spark.range(330).selectExpr("nullif(id % 300, 7) AS key", "id > 320 AS late")
+    table = spark.range(0, 400, 6).selectExpr("nullif(id % 300, 12) AS key", "id AS answer")
+    assert tuples(sieve.sparse_distinct(rows, ["key"])) == tuples(rows.distinct())
+    for how in ("left", "left_anti", "inner"):
+        assert tuples(sieve.sparse_lookup(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
+
+
 def test_detaching_leaves_other_rows_in_their_task_and_order(spark, skewed, eager_to_split):
     rows = skewed.withColumn("read_by", F.spark_partition_id())
     found = detach(rows, "key", spark.range(0, 2000)).withColumn("task", F.spark_partition_id()).collect()
